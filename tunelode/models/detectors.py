@@ -77,7 +77,10 @@ class Detector:
         """Fit every stage of ``recipe``. Each reads ``examples``, so materialize them first."""
         if examples.isEmpty():
             raise ValueError("there are no examples to train on")
-        rows = with_vector(examples).select(RAW, "label").withMetadata("label", TWO_CLASSES)
+        rows = with_vector(examples).select(RAW, "label")
+        # Told of two classes but shown only negatives, logistic regression calls all rows positive.
+        if not isinstance(recipe.getStages()[-1], LogisticRegression):
+            rows = rows.withMetadata("label", TWO_CLASSES)
         return cls(recipe.fit(rows))
 
     @classmethod

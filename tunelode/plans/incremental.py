@@ -13,7 +13,7 @@ from tunelode.operators.examples import binary_label
 from tunelode.plans.base import Output, job, read_examples, read_mismatches
 from tunelode.plans.ratings import INDEX_USERS_AND_SONGS_SQL
 from tunelode.plans.shared_sql import COMPLETE_PLAYS, MISMATCHES, VALID_FEED
-from tunelode.session import materialize
+from tunelode.session import materialize, small_frame
 from tunelode.sources.commits import CommitLog
 from tunelode.sources.tables import read_table
 from tunelode.streaming.deliveries import IdRegistry, PlayTotals, cut_by_date
@@ -31,7 +31,7 @@ from tunelode.streaming.plays import (
     user_activity_table,
 )
 from tunelode.streaming.runner import replay
-from tunelode.streaming.scoring import read_scores, start_scoring
+from tunelode.streaming.scoring import SCORES_SCHEMA, read_scores, start_scoring
 
 FEED_DELIVERIES = 4
 
@@ -168,6 +168,8 @@ def stream_score_tracks(
     The first run fits it on all examples and saves it under ``model``; a restart uses the same one.
     """
     output = Output(spark, output_dir)
+    if read_table(spark, data_dir, "audio_features").isEmpty():
+        return small_frame(spark, [], SCORES_SCHEMA)
 
     def train(path: str) -> None:
         examples = materialize(read_examples(spark, data_dir)).withColumn("label", binary_label())
