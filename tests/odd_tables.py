@@ -79,7 +79,8 @@ def _feed(chance: random.Random) -> list[tuple]:
         f"user{chance.randrange(35)}\t{song(chance.randrange(45))}\t{chance.randrange(4)}"
         for _ in range(150)
     ]
-    counts = ["007", "-1", "+4", "2.5", "n/a", "", " 3", "٣", "999999999", "2147483648", "1\t", "1\tx"]
+    counts = ["007", "-1", "+4", "2.5", "n/a", "", " 3", "٣", "1\t", "1\tx"]
+    counts += ["999999999", "2147483648"]
     texts += [f"user1\t{song(9)}\t{count}" for count in counts]
     texts += [None, "", " \t ", "\t\t1", "user\tsong\tcount", "a,b,1", '"a\t"b\t1', " \t \t2", "😀"]
     delays = [timedelta(hours=hours) for hours in (0, 1, 24, 24.001, 200, -5)]

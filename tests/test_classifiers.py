@@ -83,7 +83,8 @@ def test_comparison_uses_one_split(spark, sample_dir, examples, tmp_path):
 
 @pytest.mark.parametrize("recipe", [logistic, forest, svm])
 def test_training_without_positives_finds_none(spark, recipe):
-    rows = small_frame(spark, [([0.0, 1.0], 0), ([2.0, 1.0], 0)], "features array<double>, label int")
+    negatives = [([0.0, 1.0], 0), ([2.0, 1.0], 0)]
+    rows = small_frame(spark, negatives, "features array<double>, label int")
     assert rows_of(Detector.fit(recipe(), rows).score(rows).select("prediction")) == [(0,), (0,)]
 
 
@@ -131,6 +132,12 @@ def test_a_saved_tagger_gives_the_same_genres(spark, tmp_path):
     assert all(row.predicted_genre == row.genre for row in tagged.collect())
 
 
+def test_without_examples_no_arriving_measurement_is_flagged(spark, tmp_path):
+    data_dir = write_tables(tmp_path, audio_features=[("a", *[1.0] * 60), ("b", *[None] * 60)])
+    expected = [("a", True, 0.0, 0), ("b", False, None, None)]
+    assert_rows(stream_score_tracks(spark, data_dir), expected)
+
+
 def test_arriving_measurements_are_scored(spark, sample_dir, examples):
     result = stream_score_tracks(spark, sample_dir).toPandas()
     assert len(result) == len(run_sql("FROM audio_features", sample_dir))

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
-DECIMAL_PATTERN = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+INTEGER_PATTERN = r"[+-]?[0-9]++"
+DECIMAL_PATTERN = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 
 BANDS_PER_DOUBLING = 256
 DRAW_RESOLUTION = 2**52
@@ -25,9 +25,11 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
-def all_finite(columns: Sequence[str]) -> Column:
-    """True for a row in which each of ``columns`` holds an ordinary number."""
-    return F.expr(" AND ".join(f"abs(double({quoted(name)})) < double('inf')" for name in columns))
+def all_finite(values: Column | str) -> Column:
+    """Whether an array holds only ordinary numbers; never null."""
+    # NaN is the largest double, and a search that meets a null gives null.
+    finite = (F.array_max(values) < math.inf) & ~F.array_contains(values, -math.inf)
+    return F.coalesce(finite, F.lit(False))
 
 
 def as_array(columns: Sequence[str]) -> Column:
@@ -50,14 +52,19 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def matches(text: Column, pattern: str) -> Column:
+    """Whether ``pattern`` matches the whole of ``text``."""
+    return text.rlike(rf"\A(?:{pattern})\z")
+
+
 def parse_integer(text: Column) -> Column:
     """An optional sign and ASCII digits as a 32-bit integer; null for anything else."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
+    return F.when(matches(text, INTEGER_PATTERN), text.try_cast("int"))
 
 
 def parse_decimal(text: Column) -> Column:
     """A decimal number as a double. Unlike a cast, it gives null for ``NaN``, ``inf`` or ``1d``."""
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return F.when(matches(text, DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def magnitude_band(value: Column) -> Column:

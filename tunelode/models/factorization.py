@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelode.functions.ids import KINDS, SONG, USER
-from tunelode.functions.numbers import or_zero
 from tunelode.operators.ratings import Ratings
 from tunelode.session import materialize, small_frame
 
@@ -47,10 +46,8 @@ def factorize(ratings: Ratings, rows: DataFrame, settings: FactorSettings) -> Da
     triples = materialize(triples if stand_ins is None else _deal_out(triples, stand_ins))
     if triples.isEmpty():
         return small_frame(spark, [], "kind string, id_index int, factors array<double>")
-    blocks = max(
-        math.ceil(ratings.row_count / settings.block_ratings),
-        min(math.ceil(ratings.row_count / MIN_BLOCK_RATINGS), spark.sparkContext.defaultParallelism),
-    )
+    useful_cores = min(ratings.row_count / MIN_BLOCK_RATINGS, spark.sparkContext.defaultParallelism)
+    blocks = math.ceil(max(ratings.row_count / settings.block_ratings, useful_cores))
     model = ALS(
         userCol="user_index",
         itemCol="song_index",
@@ -104,7 +101,7 @@ def _deal_out(triples: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _gather(factors: DataFrame, plan: DataFrame, rank: int) -> DataFrame:
-    mean = F.array(*(or_zero(F.avg(F.col("factors")[i])) for i in range(rank)))
+    mean = F.array(*(F.avg(F.col("factors")[i]) for i in range(rank)))
     gathered = (
         factors.withColumnRenamed("id_index", "stand_in")
         .join(F.broadcast(plan), ["kind", "stand_in"])

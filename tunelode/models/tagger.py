@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 from tunelode.models.detectors import TWO_CLASSES
 from tunelode.models.features import SCALED, scaling_stage, with_vector
 from tunelode.operators.examples import binary_label
-from tunelode.session import run_concurrently
+from tunelode.session import materialize, run_concurrently
 
 # Each genre is a model of its own. More than this means that the labels need cleaning.
 MAX_GENRES = 1000
 
+# Fitting takes hundreds of passes, and a smaller task would cost more to start than to run.
+MIN_TASK_EXAMPLES = 100_000
+
 
 @dataclass(frozen=True)
 class GenreTagger:
@@ -33,13 +37,15 @@ class GenreTagger:
 
     @classmethod
     def fit(cls, examples: DataFrame, iterations: int = 5, penalty: float = 0.1) -> GenreTagger:
-        """Fit on ``genre`` and ``features``. Each genre reads ``examples``: materialize them."""
-        genres = sorted(row.genre for row in examples.select("genre").distinct().take(MAX_GENRES + 1))
-        if not 0 < len(genres) <= MAX_GENRES:
+        """Fit on ``genre`` and ``features``. ``examples`` is read three times."""
+        sizes = dict(examples.groupBy("genre").count().take(MAX_GENRES + 1))
+        if not 0 < len(sizes) <= MAX_GENRES:
             raise ValueError(f"the examples must have between 1 and {MAX_GENRES} genres")
+        genres = sorted(sizes)
         rows = with_vector(examples)
         scaling = scaling_stage().fit(rows)
-        scaled = scaling.transform(rows)
+        scaled = materialize(scaling.transform(rows).select("genre", SCALED))
+        scaled = scaled.coalesce(math.ceil(sum(sizes.values()) / MIN_TASK_EXAMPLES))
 
         def fit_genre(number: int, genre: str) -> LinearSVCModel:
             classifier = LinearSVC(

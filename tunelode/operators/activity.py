@@ -7,6 +7,7 @@ function says otherwise.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,7 +18,7 @@ from tunelode.functions.ids import SONG, USER, kind_and_id
 from tunelode.functions.numbers import or_zero
 from tunelode.operators.joins import balanced_join
 from tunelode.operators.quantiles import cumulative_histogram
-from tunelode.session import materialize
+from tunelode.session import materialize, small_frame
 
 USER_PLAYS, USER_SONGS, SONG_PLAYS = "user_plays", "user_songs", "song_plays"
 
@@ -30,9 +31,10 @@ MEASURES = {
 
 SMALLEST_AMOUNT = -(2**63)
 
-# A sketch with 2^bits registers has a standard error of 1.04 / sqrt(2^bits): 0.4% and 1.1%.
-TABLE_SKETCH_BITS = 16
+# A sketch with 2^bits registers has a standard error of 1.04 / sqrt(2^bits): 0.6% and 1.1%.
+TABLE_SKETCH_BITS = 15
 SONG_SKETCH_BITS = 13
+MERGE_GROUPS = 256
 
 
 def total_plays(plays: DataFrame, key: str) -> DataFrame:
@@ -95,31 +97,45 @@ def rank_users(plays: DataFrame) -> DataFrame:
 
 def estimate_distinct_counts(plays: DataFrame) -> DataFrame:
     """``(measure, row_count, estimate)`` for users, songs and pairs without nulls, in one pass."""
-    measures = {"users": ["user_id"], "songs": ["song_id"], "pairs": ["user_id", "song_id"]}
-    rows = []
-    for measure, columns in measures.items():
-        present = reduce(Column.__and__, map(F.isnotnull, columns))
-        estimate = _estimate_distinct(F.when(present, F.xxhash64(*columns)), TABLE_SKETCH_BITS)
-        rows.append(
-            F.struct(
-                F.lit(measure).alias("measure"),
-                F.count_if(present).alias("row_count"),
-                estimate.alias("estimate"),
-            )
-        )
-    return plays.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    hashes = {
+        "users": _hashed("user_id"),
+        "songs": _hashed("song_id"),
+        "pairs": _hashed("user_id", "song_id"),
+    }
+    # Merging in two steps keeps one task from receiving the sketches of every partition.
+    sketches = (
+        plays.withColumns({**hashes, "group": F.spark_partition_id() % MERGE_GROUPS})
+        .groupBy("group")
+        .agg(F.array(*map(_sketch_of, hashes)).alias("sketches"))
+        .select(F.inline("sketches"))
+    )
+    estimates = sketches.groupBy("measure").agg(
+        F.sum("row_count").alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"),
+    )
+    measures = small_frame(plays.sparkSession, zip(hashes), "measure string")
+    return measures.join(estimates, "measure", "left").fillna(0)
 
 
 def estimate_listeners(plays: DataFrame) -> DataFrame:
     """``(song_id, row_count, listeners)`` over the plays that have both ids."""
-    estimate = _estimate_distinct(F.xxhash64("user_id"), SONG_SKETCH_BITS)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("listener", SONG_SKETCH_BITS))
     return (
         plays.dropna(subset=["user_id", "song_id"])
+        .withColumn("listener", _hashed("user_id"))
         .groupBy("song_id")
         .agg(F.count("*").alias("row_count"), F.least(estimate, F.count("*")).alias("listeners"))
     )
 
 
-def _estimate_distinct(hashed: Column, bits: int) -> Column:
-    """HyperLogLog over hashes, because the sketch would skip an id that is the empty string."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, bits))
+def _hashed(*ids: str) -> Column:
+    """Null if any id is. Sketches are given hashes because they would skip an empty string."""
+    return F.when(reduce(operator.and_, map(F.isnotnull, ids)), F.xxhash64(*ids))
+
+
+def _sketch_of(measure: str) -> Column:
+    return F.struct(
+        F.lit(measure).alias("measure"),
+        F.count(measure).alias("row_count"),
+        F.hll_sketch_agg(measure, TABLE_SKETCH_BITS).alias("sketch"),
+    )

@@ -82,7 +82,7 @@ def multiclass_metrics(
 
 
 def binary_metrics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``tp, fp, fn, tn`` and the scores of ``multiclass_metrics`` for 0/1 labels and predictions."""
+    """``tp, fp, fn, tn`` and the overall scores, from the 0/1 ``label`` and ``prediction``."""
     positive, flagged = F.col("label") == 1, F.col("prediction") == 1
     counts = rows.groupBy(*by).agg(
         F.count_if(positive & flagged).alias("tp"),

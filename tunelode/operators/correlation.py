@@ -20,7 +20,7 @@ from tunelode.functions.kernels import (
 )
 from tunelode.operators.joins import balanced_join
 from tunelode.operators.ordering import cut_into_bands, running_total
-from tunelode.session import materialize, small_frame
+from tunelode.session import fill_cores, materialize, small_frame
 
 HIGH_CORRELATION = 0.7
 METHODS = ("pearson", "spearman")
@@ -90,7 +90,7 @@ def correlations(vectors: DataFrame, names: Sequence[str], method: str = "pearso
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}, not {method!r}")
     if method == "spearman":
-        vectors = rank_features(vectors)
+        vectors = rank_features(fill_cores(vectors))
     matrix = correlation_matrix(vectors, len(names))
     rows = [
         (names[a], names[b], None if np.isnan(value) else value)

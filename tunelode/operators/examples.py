@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -27,12 +25,19 @@ def binary_label(genre: str = "genre", positive: str = ELECTRONIC) -> Column:
     return F.col(genre).eqNullSafe(positive).cast("int")
 
 
-def complete_vectors(measurements: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def pack_features(measurements: DataFrame) -> DataFrame:
+    """``(instance_name, features, complete)``: the numeric columns, and whether all are finite."""
+    # Exploding a single element stops Spark from copying every column into each later filter,
+    # which would make the generated method too long for the JVM to compile.
+    features = F.explode(F.array(as_array(numeric_columns(measurements))))
+    packed = measurements.select("instance_name", features.alias("features"))
+    return packed.withColumn("complete", all_finite("features"))
+
+
+def complete_vectors(measurements: DataFrame) -> DataFrame:
     """``(track_id, features)`` for each measurement whose features are all finite."""
-    columns = columns or numeric_columns(measurements)
-    return measurements.where(all_finite(columns)).select(
-        track_id_of().alias("track_id"), as_array(columns).alias("features")
-    )
+    complete = pack_features(measurements).where("complete")
+    return complete.select(track_id_of().alias("track_id"), "features")
 
 
 def usable_labels(genres: DataFrame, mismatches: DataFrame) -> DataFrame:
@@ -80,8 +85,7 @@ def class_balance(example_counts: DataFrame, positive: str = ELECTRONIC) -> Data
 
 def track_coverage(measurements: DataFrame, genres: DataFrame, mismatches: DataFrame) -> DataFrame:
     """Count the tracks by how they are measured, how they are labelled, and whether mismatched."""
-    complete = F.coalesce(all_finite(numeric_columns(measurements)), F.lit(False))
-    measured = measurements.select(track_id_of().alias("track_id"), complete.alias("complete"))
+    measured = pack_features(measurements).select(track_id_of().alias("track_id"), "complete")
     labelled = genres.select("track_id", "genre", F.lit(True).alias("labelled"))
     listed = mismatches.select("track_id", F.lit(True).alias("listed"))
     tracks = (

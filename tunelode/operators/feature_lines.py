@@ -3,47 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelode.functions.numbers import DECIMAL_PATTERN, is_finite, or_zero, parse_decimal, quoted
+from tunelode.functions.numbers import (
+    DECIMAL_PATTERN,
+    is_finite,
+    matches,
+    or_zero,
+    parse_decimal,
+    quoted,
+)
 from tunelode.session import small_frame
 from tunelode.sources.attributes import Attribute, FeatureSets, schema_of
 
 OK = "ok"
 
-# What a numeric field holds when the value wasn't measured.
-MISSING_NUMBERS = ("", "?", "NaN")
+# What a field may hold, by whether it is numeric: a value, or also a mark for "not measured".
+FILLED_FIELD = {True: DECIMAL_PATTERN, False: "[^,]++"}
+READABLE_FIELD = {True: rf"{DECIMAL_PATTERN}|\?|NaN|", False: "[^,]*+"}
 
 
 def add_verdict(lines: DataFrame, feature_sets: FeatureSets) -> DataFrame:
     """Add each line's ``verdict``: the first fault found, or ``'ok'``.
 
     The faults are ``unknown_set``, ``blank``, ``field_count``, ``bad_number`` and
-    ``missing_value``, in that order.
+    ``missing_value``, in that order. A good line costs one pattern match and is never split.
     """
-    layouts = small_frame(
-        lines.sparkSession,
-        [(name, [a.is_numeric for a in attributes]) for name, attributes in feature_sets.items()],
-        "feature_set string, _numeric array<boolean>",
-    )
-    numeric, fields, unread = F.col("_numeric"), F.col("_fields"), F.col("_unread")
-    not_numbers = F.filter(fields, lambda text, i: F.get(numeric, i) & ~text.rlike(DECIMAL_PATTERN))
-    verdict = (
-        F.when(numeric.isNull(), "unknown_set")
-        .when(_is_blank(), "blank")
-        .when(F.size(fields) != F.size(numeric), "field_count")
-        .when(F.exists(unread, lambda text: ~text.isin(*MISSING_NUMBERS)), "bad_number")
-        .when((F.size(unread) > 0) | F.array_contains(fields, ""), "missing_value")
-        .otherwise(OK)
-    )
-    return (
-        lines.join(F.broadcast(layouts), "feature_set", "left")
-        .withColumn("_fields", _fields())
-        .withColumn("_unread", not_numbers)
-        .select(*lines.columns, verdict.alias("verdict"))
-    )
+    verdicts = [
+        F.when(F.col("feature_set") == name, _verdict(attributes))
+        for name, attributes in feature_sets.items()
+    ]
+    return lines.withColumn("verdict", F.coalesce(*verdicts, F.lit("unknown_set")))
 
 
 def to_typed_rows(lines: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
@@ -99,6 +92,22 @@ def profile_attributes(lines: DataFrame, feature_sets: FeatureSets) -> DataFrame
     )
 
 
+def _verdict(attributes: Sequence[Attribute]) -> Column:
+    return (
+        F.when(_is_blank(), "blank")
+        .when(_fields_match(attributes, FILLED_FIELD), OK)
+        .when(_fields_match(attributes, READABLE_FIELD), "missing_value")
+        .when(F.size(_fields()) == len(attributes), "bad_number")
+        .otherwise("field_count")
+    )
+
+
+def _fields_match(attributes: Sequence[Attribute], patterns: dict[bool, str]) -> Column:
+    runs = groupby(attribute.is_numeric for attribute in attributes)
+    line = "".join(f"(?>(?:{patterns[numeric]}),){{{len(list(run))}}}" for numeric, run in runs)
+    return matches(F.concat("line_text", F.lit(",")), line)
+
+
 def _fields() -> Column:
     return F.split("line_text", ",")
 

@@ -6,7 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 from tunelode.functions.ids import KINDS
 from tunelode.functions.numbers import quoted
@@ -66,12 +73,15 @@ def balanced_join(
     return joined.selectExpr(*map(quoted, columns))
 
 
-def join_users_and_songs(plays: DataFrame, by_id: DataFrame, how: str) -> DataFrame:
+def join_users_and_songs(
+    plays: DataFrame, by_id: DataFrame, how: str, known_small: bool = False
+) -> DataFrame:
     """Join plays to a ``(kind, id, ...)`` table twice, by user and by song.
 
-    Each further column ``x`` of that table arrives as ``user_x`` and ``song_x``.
+    Each further column ``x`` of that table arrives as ``user_x`` and ``song_x``. Set
+    ``known_small`` if ``fits_broadcast`` has already approved the table.
     """
-    both_fit = fits_broadcast(by_id)
+    both_fit = known_small or fits_broadcast(by_id)
     joined = plays
     for kind in KINDS:
         side = by_id.where(F.col("kind") == kind).drop("kind")

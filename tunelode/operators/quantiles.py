@@ -66,7 +66,7 @@ def approximate_quantiles(amounts: DataFrame, parts: int, rank_error: float = 0.
 
 
 def cumulative_histogram(amounts: DataFrame) -> DataFrame:
-    """Per measure and non-null amount: its ``population``, the ``running`` sum and the ``total``."""
+    """Per measure and non-null amount: its ``population``, their ``running`` sum and ``total``."""
     histogram = (
         amounts.dropna(subset="amount")
         .groupBy("measure", "amount")

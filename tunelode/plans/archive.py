@@ -1,4 +1,4 @@
-"""What an archive of old deliveries holds. Each job restores the archived tree and then reads it."""
+"""What an archive of old deliveries holds. Each job restores the archived tree and reads it."""
 
 from __future__ import annotations
 

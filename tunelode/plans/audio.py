@@ -1,4 +1,4 @@
-"""What the audio features look like, how they relate to each other, and how well they're labelled."""
+"""What the audio features look like, how they relate, and how well they are labelled."""
 
 from __future__ import annotations
 
@@ -123,7 +123,7 @@ def profile_audio_features(
     output = Output(spark, output_dir)
     measurements = read_table(spark, data_dir, "audio_features")
     features = numeric_columns(measurements)
-    matrix = correlations(complete_vectors(measurements, features), features).coalesce(1)
+    matrix = correlations(complete_vectors(measurements), features).coalesce(1)
     pairs = high_pairs(matrix)
     run_concurrently(
         spark,

@@ -6,6 +6,8 @@ again with the same ``output_dir``, each carries on from where it stopped.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelode.models.detectors import Detector, logistic
@@ -13,7 +15,7 @@ from tunelode.operators.examples import binary_label
 from tunelode.plans.base import Output, job, read_examples, read_mismatches
 from tunelode.plans.ratings import INDEX_USERS_AND_SONGS_SQL
 from tunelode.plans.shared_sql import COMPLETE_PLAYS, MISMATCHES, VALID_FEED
-from tunelode.session import materialize, small_frame
+from tunelode.session import materialize
 from tunelode.sources.commits import CommitLog
 from tunelode.sources.tables import read_table
 from tunelode.streaming.deliveries import IdRegistry, PlayTotals, cut_by_date
@@ -31,7 +33,9 @@ from tunelode.streaming.plays import (
     user_activity_table,
 )
 from tunelode.streaming.runner import replay
-from tunelode.streaming.scoring import SCORES_SCHEMA, read_scores, start_scoring
+from tunelode.streaming.scoring import read_scores, start_scoring
+
+logger = logging.getLogger(__name__)
 
 FEED_DELIVERIES = 4
 
@@ -166,20 +170,24 @@ def stream_score_tracks(
     """Apply a saved classifier for Electronic to audio measurements as they arrive.
 
     The first run fits it on all examples and saves it under ``model``; a restart uses the same one.
+    With no examples there is nothing to fit, and no measurement is taken for Electronic.
     """
     output = Output(spark, output_dir)
-    if read_table(spark, data_dir, "audio_features").isEmpty():
-        return small_frame(spark, [], SCORES_SCHEMA)
-
-    def train(path: str) -> None:
-        examples = materialize(read_examples(spark, data_dir)).withColumn("label", binary_label())
-        Detector.fit(logistic(), examples).save(path)
-
-    model_path = CommitLog(spark, output.path("model")).commit(0, train)
+    model_path = _saved_detector(spark, data_dir, CommitLog(spark, output.path("model")))
     measurements = _replay_table(spark, data_dir, "audio_features", output)
     start_scoring(measurements, model_path, output.folder).awaitTermination()
     return read_scores(spark, output.folder)
 
 
+def _saved_detector(spark: SparkSession, data_dir: str, models: CommitLog) -> str | None:
+    if models.latest() < 0:
+        examples = materialize(read_examples(spark, data_dir)).withColumn("label", binary_label())
+        if examples.isEmpty():
+            logger.warning("%s has no examples to train on, so every score will be 0", data_dir)
+        else:
+            models.commit(0, Detector.fit(logistic(), examples).save)
+    return models.paths().get(0)
+
+
 def _replay_table(spark: SparkSession, data_dir: str, name: str, output: Output) -> DataFrame:
     return replay(read_table(spark, data_dir, name), output.path("inbox"))

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tunelode.session import is_single_machine
 from tunelode.sources.commits import CommitLog, KeyedTable
 from tunelode.sources.filesystem import literal_path
 
 REPLAY_BATCHES = 3
+MAX_BATCH_FILES = 2000
 
 # State grows with the history, so it lives on disk and only its changes are uploaded per batch.
 STATE_SETTINGS = {
@@ -31,7 +33,7 @@ STATE_SETTINGS = {
 
 
 def watch_folder(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = MAX_BATCH_FILES
 ) -> DataFrame:
     """The Parquet files that arrive in ``path``, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -39,7 +41,7 @@ def watch_folder(
 
 
 def replay(table: DataFrame, inbox: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to run a job over past data.
+    """A stored table as a stream of ``batches`` or more batches, to run a job over past data.
 
     The rows are copied to ``inbox`` once; a later call streams the same files again.
     """
@@ -51,7 +53,7 @@ def replay(table: DataFrame, inbox: str, batches: int = REPLAY_BATCHES) -> DataF
     deliveries = CommitLog(spark, inbox)
     path = deliveries.commit(0, deliver)
     files = len(deliveries.read(table.schema).inputFiles())
-    return watch_folder(spark, path, table.schema, max(math.ceil(files / batches), 1))
+    return watch_folder(spark, path, table.schema, min(files // batches or 1, MAX_BATCH_FILES))
 
 
 def drop_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
@@ -109,9 +111,13 @@ def _start(
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the settings it hasn't chosen itself. A query copies them as it starts."""
-    lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Each shuffle partition opens a state store, and by default there are 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    lent = [name for name in settings if spark.conf.get(name, None) is None]
     for name in lent:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -6,26 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelode.functions.numbers import all_finite, as_array
 from tunelode.models.detectors import Detector
-from tunelode.operators.examples import numeric_columns
+from tunelode.operators.examples import pack_features
 from tunelode.streaming.runner import start_appending, table_folder
 
 SCORES_SCHEMA = "instance_name string, complete boolean, score double, prediction int"
 
 
-def score_measurements(measurements: DataFrame, detector: Detector) -> DataFrame:
-    """One row per measurement; ``score`` and ``prediction`` are null unless it is ``complete``."""
-    columns = numeric_columns(measurements)
+def score_measurements(measurements: DataFrame, detector: Detector | None) -> DataFrame:
+    """One row per measurement, with a ``score`` and ``prediction`` if it is ``complete``.
+
+    Without a detector both are 0, as they are from one that has never seen a positive example.
+    """
+    rows = pack_features(measurements)
     complete = F.col("complete")
-    # The model accepts no gaps. Giving it zeros and discarding that score saves a second scan.
-    zeros = F.array_repeat(F.lit(0.0), len(columns))
-    rows = measurements.withColumn("complete", F.coalesce(all_finite(columns), F.lit(False))).select(
-        "instance_name",
-        "complete",
-        F.when(complete, as_array(columns)).otherwise(zeros).alias("features"),
-    )
-    return detector.score(rows).select(
+    if detector is None:
+        scored = rows.withColumns({"score": F.lit(0.0), "prediction": F.lit(0)})
+    else:
+        # The model accepts no gaps. Giving it zeros and discarding that score saves a second scan.
+        zeros = F.array_repeat(F.lit(0.0), F.size("features"))
+        features = F.when(complete, F.col("features")).otherwise(zeros)
+        scored = detector.score(rows.withColumn("features", features))
+    return scored.select(
         "instance_name",
         "complete",
         F.when(complete, F.col("score")).alias("score"),
@@ -34,11 +36,11 @@ def score_measurements(measurements: DataFrame, detector: Detector) -> DataFrame
 
 
 def start_scoring(
-    measurements: DataFrame, model_path: str, folder: str, interval: str | None = None
+    measurements: DataFrame, model_path: str | None, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the scores that the detector saved at ``model_path`` gives each measurement."""
-    scores = score_measurements(measurements, Detector.load(model_path))
-    return start_appending(scores, folder, interval)
+    detector = None if model_path is None else Detector.load(model_path)
+    return start_appending(score_measurements(measurements, detector), folder, interval)
 
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:
