@@ -14,7 +14,9 @@ from tunelode.plans.audio import FEATURE_VECTORS_SQL, GENRE_INDEX_SQL, LABELLED_
 from tunelode.plans.classifiers import (
     classify_genres_one_vs_rest,
     compare_electronic_classifiers,
+    electronic_threshold_curve,
     forest_electronic,
+    genre_classifier_report,
     logistic_electronic,
     svm_electronic,
     svm_electronic_on_pca,
@@ -69,6 +71,13 @@ def test_held_out_tracks_have_no_influence_on_the_model(spark, odd_dir, tmp_path
     assert_rows(svm_electronic_on_pca(spark, write_tables(tmp_path, **tables)), trained, 1e-6)
 
 
+def test_the_threshold_curve_passes_through_the_reported_counts(spark, odd_dir, tmp_path):
+    curve = rows_of(electronic_threshold_curve(spark, odd_dir, str(tmp_path)))
+    reported = report_in(tmp_path)["test"]
+    assert len(curve) == 20
+    assert curve[6][:4] == (0.3, reported["tp"], reported["fp"], reported["fn"])
+
+
 def test_comparison_uses_one_split(spark, sample_dir, examples, tmp_path):
     rows = compare_electronic_classifiers(spark, sample_dir, str(tmp_path)).collect()
     predicted = report_in(tmp_path)["test_tracks_per_predicted_class"]
@@ -101,6 +110,13 @@ def test_all_genres_are_classified_better_than_by_guessing(spark, sample_dir, ex
     assert report_in(tmp_path)["test"]["correct"] == correct
 
 
+def test_the_genre_report_adds_up_to_the_overall_figures(spark, odd_dir, tmp_path):
+    genres = genre_classifier_report(spark, odd_dir, str(tmp_path)).toPandas()
+    overall = report_in(tmp_path)["test"]
+    assert genres.true_rows.sum() == genres.predicted_rows.sum() == overall["row_count"] > 0
+    assert genres.correct.sum() == overall["correct"]
+
+
 def test_proposed_genres_resemble_their_tracks(spark, sample_dir, examples):
     proposals = tag_unlabelled_tracks(spark, sample_dir).toPandas()
     vectors = run_sql(FEATURE_VECTORS_SQL, sample_dir).to_pandas()

@@ -34,9 +34,8 @@ def test_each_line_ends_in_a_typed_table_or_in_quarantine(spark, odd_dir, tmp_pa
 
     table = spark.read.parquet(str(tmp_path / "tables" / "set-..%2Fb"))
     assert table.dtypes == [("name_4", "string"), ("Name_10", "double"), ("std.dev 1", "double")]
-    assert_rows(table, [("x", n, 7.0) for n in (1.0, -2.5, 0.5, 3.0, 0.001, 4.0, math.inf)] + [
-        ("?", 1.0, 2.0)
-    ])
+    numbers = [1.0, -2.5, 0.5, 3.0, 0.001, 4.0, math.inf]
+    assert_rows(table, [("?", 1.0, 2.0), *(("x", number, 7.0) for number in numbers)])
     assert len(list((tmp_path / "tables").iterdir())) == 3
 
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))

@@ -17,7 +17,11 @@ STATEMENTS = {
 }
 
 # Jobs without SQL whose result isn't empty when their input is.
-ROWS_WITHOUT_INPUT = {"approx_distinct_counts": 3, "train_and_evaluate_recommender": 1}
+ROWS_WITHOUT_INPUT = {
+    "approx_distinct_counts": 3,
+    "compare_rating_predictors": 2,
+    "train_and_evaluate_recommender": 1,
+}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -7,7 +7,11 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RankingEval
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from tunelode.operators.classification_metrics import binary_metrics, multiclass_metrics
+from tunelode.operators.classification_metrics import (
+    binary_metrics,
+    multiclass_metrics,
+    threshold_curve,
+)
 from tunelode.operators.ranking import judge, ranked_lists, top_with_ties, usable_scores
 from tunelode.operators.ranking_metrics import (
     average_precision,
@@ -41,6 +45,11 @@ def test_a_class_that_is_never_predicted_has_precision_zero(spark):
     assert_rows(binary_metrics(rows), [(0, 0, 1, 3, 0.75, 0.5625, 0.75)])
 
 
+def test_a_score_exactly_at_a_threshold_is_not_flagged(spark):
+    rows = small_frame(spark, [(0, 0.0), (0, 0.6), (1, 0.5), (1, 1.0)], "label int, score double")
+    assert_rows(threshold_curve(rows, 2), [(0, 2, 1, 0, 2 / 3, 1), (0.5, 1, 1, 1, 0.5, 0.5)])
+
+
 def test_ties_share_a_place_and_nan_takes_none(spark):
     scored = scores_of_one_user(spark, (1, 3), (1, 2), (1, 2), (1, float("nan")), (1, 1))
     assert_rows(top_with_ties(scored, 2).select("prediction", "rank"), [(3, 1), (2, 2), (2, 2)])

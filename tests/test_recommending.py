@@ -18,6 +18,7 @@ from tunelode.plans.base import read_mismatches
 from tunelode.plans.listening import POPULAR_SONGS_BASELINE_SQL
 from tunelode.plans.ratings import UNSPLIT_RATINGS_SQL, read_ratings
 from tunelode.plans.recommending import (
+    compare_rating_predictors,
     predict_ratings,
     rating_factors,
     recommend_for_chosen_users,
@@ -153,6 +154,13 @@ def test_evaluation_of_the_sample(spark, sample_dir, ratings, tmp_path):
     assert judged.count() == 10 * ratings.user_id.nunique()
 
 
+def test_learned_factors_beat_song_means(spark, sample_dir):
+    factors, song_means = compare_rating_predictors(spark, sample_dir).collect()
+    assert factors.test_rows == song_means.test_rows
+    assert factors.rmse < 0.9 * song_means.rmse
+    assert factors.precision_at_5 > song_means.precision_at_5
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_odd_ids_survive_the_whole_chain(spark, odd_dir):
     ratings = run_sql(UNSPLIT_RATINGS_SQL, odd_dir).to_pandas()

@@ -16,6 +16,10 @@ from tunelode.session import materialize, small_frame
 # Below this many ratings per block, another block costs more than it saves.
 MIN_BLOCK_RATINGS = 100_000
 
+# Only an id with more than this share of all ratings is divided, so there are fewer than 400,000
+# stand-ins however many ratings there are.
+MIN_STAND_IN_SHARE = 1e-5
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -41,7 +45,8 @@ def factorize(ratings: Ratings, rows: DataFrame, settings: FactorSettings) -> Da
     their factors. The penalty is per rating, so each stand-in estimates the same vector.
     """
     spark = rows.sparkSession
-    stand_ins = _plan_stand_ins(ratings.mapping, settings.id_ratings)
+    id_ratings = max(settings.id_ratings, math.ceil(ratings.row_count * MIN_STAND_IN_SHARE))
+    stand_ins = _plan_stand_ins(ratings.mapping, id_ratings)
     triples = rows.select("user_index", "song_index", "rating")
     triples = materialize(triples if stand_ins is None else _deal_out(triples, stand_ins))
     if triples.isEmpty():
@@ -71,11 +76,7 @@ def factorize(ratings: Ratings, rows: DataFrame, settings: FactorSettings) -> Da
 
 
 def _plan_stand_ins(mapping: DataFrame, id_ratings: int) -> DataFrame | None:
-    """``(kind, id_index, stand_in, stand_ins)`` with a new, negative index per stand-in.
-
-    There are at most four stand-ins per ``id_ratings`` ratings, so the plan is small. None if no
-    id needs any.
-    """
+    """``(kind, id_index, stand_in, stand_ins)`` with a negative index per stand-in, if any."""
     plan = []
     for hot in sorted(mapping.where(F.col("row_count") > id_ratings).collect()):
         needed = math.ceil(hot.row_count / id_ratings)

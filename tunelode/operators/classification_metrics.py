@@ -100,3 +100,22 @@ def binary_metrics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             "weighted_recall": F.try_divide(tp + tn, total),
         }
     )
+
+
+def threshold_curve(rows: DataFrame, steps: int = 20) -> DataFrame:
+    """``(threshold, tp, fp, fn, precision, recall)`` from a 0/1 ``label`` and a probability.
+
+    A row is flagged where its ``score`` exceeds the threshold, which runs from 0 in equal steps.
+    """
+    bins = rows.groupBy("label", F.ceil(F.col("score") * steps).alias("bin")).count()
+    positive, flagged = F.col("label") == 1, F.col("bin") > F.col("step")
+    cells = {"tp": positive & flagged, "fp": ~positive & flagged, "fn": positive & ~flagged}
+    counts = [or_zero(F.sum(F.when(cell, F.col("count")))).alias(n) for n, cell in cells.items()]
+    tp, fp, fn = map(F.col, cells)
+    return (
+        bins.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
+        .groupBy((F.col("step") / steps).alias("threshold"))
+        .agg(*counts)
+        .withColumn("precision", ratio_or_zero(tp, tp + fp))
+        .withColumn("recall", ratio_or_zero(tp, tp + fn))
+    )

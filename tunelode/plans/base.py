@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelode.operators.cleaning import ACCEPTED_LAYOUT, MISMATCH_LAYOUT, parse_fixed_width
 from tunelode.operators.examples import attach_genres, complete_vectors, usable_labels
 from tunelode.session import scratch_path
-from tunelode.sources.filesystem import create_file
+from tunelode.sources.filesystem import create_file, require_absent
 from tunelode.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -20,6 +20,8 @@ Job = Callable[..., DataFrame]
 
 JOBS: dict[str, Job] = {}
 
+REPORT_FILE = "report.json"
+
 
 def job(function: Job) -> Job:
     """Make a job available to the command line under its own name."""
@@ -28,11 +30,15 @@ def job(function: Job) -> Job:
 
 
 class Output:
-    """The folder in which a job leaves its files; by default a new one in the shared folder."""
+    """The folder in which a job leaves its files; by default a new one in the shared folder.
+
+    A folder that holds the report of a finished run is refused before any work is done.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None) -> None:
         self.spark = spark
         self.folder = folder or scratch_path(spark, "job")
+        require_absent(spark, self.path(REPORT_FILE))
 
     def path(self, name: str) -> str:
         """The place for the output called ``name``."""
@@ -41,7 +47,7 @@ class Output:
     def report(self, **figures: object) -> None:
         """Log the run's key figures and keep them in ``report.json``."""
         logger.info("%s: %s", self.folder, json.dumps(figures, ensure_ascii=False))
-        create_file(self.spark, self.path("report.json"), json.dumps(figures, indent=2) + "\n")
+        create_file(self.spark, self.path(REPORT_FILE), json.dumps(figures, indent=2) + "\n")
 
 
 def read_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from tunelode.models.detectors import Detector, forest, logistic, svm
 from tunelode.models.features import KEPT_COMPONENTS
 from tunelode.models.tagger import GenreTagger
-from tunelode.operators.classification_metrics import binary_metrics, multiclass_metrics
+from tunelode.operators.classification_metrics import (
+    binary_metrics,
+    class_metrics,
+    multiclass_metrics,
+    threshold_curve,
+)
 from tunelode.operators.examples import binary_label, index_genres, without_genre
 from tunelode.operators.joins import balanced_join
 from tunelode.operators.splitting import held_out_rows, split_tracks, training_rows
@@ -46,6 +51,14 @@ def logistic_electronic(
     return _detect_electronic(spark, data_dir, output_dir, logistic())
 
 
+@job
+def electronic_threshold_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Show the held-out precision and recall of logistic regression at twenty thresholds."""
+    return threshold_curve(held_out_rows(logistic_electronic(spark, data_dir, output_dir)))
+
+
 @job
 def forest_electronic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -73,6 +86,7 @@ def compare_electronic_classifiers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train three classifiers for Electronic on one split and score them on its held-out tracks."""
+    output = Output(spark, output_dir)
     examples = _split_examples(spark, data_dir)
     if examples.isEmpty():
         return small_frame(spark, [], COMPARISON_SCHEMA)
@@ -91,7 +105,7 @@ def compare_electronic_classifiers(
         quality = (s.accuracy, s.weighted_precision, s.weighted_recall)
         rows.append((name, train_rows + sum(counts), train_rows, *counts, *quality))
         predicted[name] = {"electronic": s.tp + s.fp, "other": s.tn + s.fn}
-    Output(spark, output_dir).report(test_tracks_per_predicted_class=predicted)
+    output.report(test_tracks_per_predicted_class=predicted)
     return small_frame(spark, rows, COMPARISON_SCHEMA)
 
 
@@ -100,6 +114,7 @@ def classify_genres_one_vs_rest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train a classifier over all genres, and report how often it is right on held-out tracks."""
+    output = Output(spark, output_dir)
     examples = _split_examples(spark, data_dir)
     if examples.isEmpty():
         return small_frame(spark, [], CLASSIFIED_SCHEMA)
@@ -110,12 +125,21 @@ def classify_genres_one_vs_rest(
     )
     tagged = materialize(tagger.tag(examples).drop("features"))
     scores = multiclass_metrics(held_out_rows(tagged), "genre", "predicted_genre").first()
-    Output(spark, output_dir).report(test=scores.asDict())
+    output.report(test=scores.asDict())
     return balanced_join(tagged, genres, ["genre"], "left").select(
         "track_id", "genre", "genre_index", "split", "predicted_genre"
     )
 
 
+@job
+def genre_classifier_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Show which held-out genres the classifier gets right, and what it mistakes them for."""
+    test = held_out_rows(classify_genres_one_vs_rest(spark, data_dir, output_dir))
+    return class_metrics(test, "genre", "predicted_genre").withColumnRenamed("class", "genre")
+
+
 @job
 def tag_unlabelled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all examples and propose a genre for every measured track that has none."""
@@ -136,9 +160,10 @@ def _detect_electronic(
     spark: SparkSession, data_dir: str, output_dir: str | None, recipe: Pipeline
 ) -> DataFrame:
     """Fit on the training examples only, score all examples, and report the held-out quality."""
+    output = Output(spark, output_dir)
     examples = _split_examples(spark, data_dir)
     if examples.isEmpty():
         return small_frame(spark, [], DETECTIONS_SCHEMA)
     scored = Detector.fit(recipe, training_rows(examples)).score(examples).drop("features")
-    Output(spark, output_dir).report(test=binary_metrics(held_out_rows(scored)).first().asDict())
+    output.report(test=binary_metrics(held_out_rows(scored)).first().asDict())
     return scored

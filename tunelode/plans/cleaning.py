@@ -33,21 +33,33 @@ from tunelode.sources.tables import SCHEMAS, read_table
 
 
 def clean_play_files(
-    spark: SparkSession, plays_path: str, mismatch_path: str, output_dir: str | None = None
+    spark: SparkSession,
+    plays_path: str,
+    mismatch_path: str,
+    output_dir: str | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
-    """The plays in tab-separated files whose song isn't in the mismatch files; reports how many."""
-    plays = read_delimited(spark, plays_path, SCHEMAS["plays"], sep=TAB)
+    """The plays in tab-separated files whose song isn't in the mismatch files; reports how many.
+
+    Set ``splittable`` if the plays come in a few very large files; see ``read_delimited``.
+    """
+    output = Output(spark, output_dir)
+    plays = read_delimited(spark, plays_path, SCHEMAS["plays"], TAB, splittable=splittable)
     cleaned = remove_songs(plays, _read_mismatch_files(spark, mismatch_path))
-    Output(spark, output_dir).report(rows_left=cleaned.count())
+    output.report(rows_left=cleaned.count())
     return cleaned
 
 
 def clean_genre_files(
-    spark: SparkSession, genres_path: str, mismatch_path: str, output_dir: str | None = None
+    spark: SparkSession,
+    genres_path: str,
+    mismatch_path: str,
+    output_dir: str | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
     """Export to ``genres`` the tab-separated labels whose track isn't in the mismatch files."""
     output = Output(spark, output_dir)
-    genres = read_delimited(spark, genres_path, SCHEMAS["track_genres"], sep=TAB)
+    genres = read_delimited(spark, genres_path, SCHEMAS["track_genres"], TAB, splittable=splittable)
     cleaned = remove_tracks(genres, _read_mismatch_files(spark, mismatch_path))
     exported = export_csv(cleaned, output.path("genres"))
     output.report(distinct_tracks=exported.agg(F.count_distinct("track_id")).first()[0])

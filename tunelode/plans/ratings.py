@@ -71,10 +71,11 @@ def prune_inactive_plays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Drop the plays of the least active quarter of users and the least played quarter of songs."""
+    output = Output(spark, output_dir)
     plays = read_table(spark, data_dir, "plays")
     active = find_active(plays)
     kept = active.keep(plays)
-    Output(spark, output_dir).report(
+    output.report(
         user_cutoff=active.user_cutoff, song_cutoff=active.song_cutoff, rows_left=kept.count()
     )
     return kept
@@ -136,9 +137,10 @@ FROM ids WHERE id IS NOT NULL
 @job
 def rating_buckets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn play counts into ordinal ratings by up to six quantile buckets; reports the bounds."""
+    output = Output(spark, output_dir)
     plays = read_table(spark, data_dir, "plays")
     boundaries = bucket_boundaries(plays)
-    Output(spark, output_dir).report(boundaries=boundaries)
+    output.report(boundaries=boundaries)
     return add_rating(plays, boundaries)
 
 

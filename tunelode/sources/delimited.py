@@ -22,11 +22,15 @@ DIALECT = {
 # that never occurs, only unquoted empty fields are null.
 UNUSED_NULL_MARKER = "\0null\0"
 
+# A file is read back by one task, so none should be much more work than a task usually does.
+MAX_FILE_ROWS = 2_000_000
+
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False) -> None:
-    """Write one file per partition. A sorted DataFrame stays sorted across files in name order."""
+    """Write a folder of files. A sorted DataFrame stays sorted across them in name order."""
     require_absent(df.sparkSession, path)
-    df.write.options(**DIALECT).csv(path, sep=sep, header=header, lineSep="\n")
+    writer = df.write.options(**DIALECT, maxRecordsPerFile=MAX_FILE_ROWS)
+    writer.csv(path, sep=sep, header=header, lineSep="\n")
 
 
 def read_delimited(
