@@ -12,11 +12,21 @@ from tests.odd_tables import odd_tables, write_tables
 from tests.support import NO_BROADCASTS, session_settings
 from tunelode.session import build_session
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.ui.showConsoleProgress": "false",
+    # With batches this small, streams would spend most of their time on checkpoint files.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[4]", settings)
+    session = build_session("local[4]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

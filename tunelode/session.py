@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Spark discards a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs with many steps would otherwise push each other's generated code out of the cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,14 +12,14 @@ from tunelode.functions.numbers import or_zero
 from tunelode.operators.indexing import index_ids, index_new_ids
 from tunelode.operators.joins import broadcast_if_small
 from tunelode.operators.play_lines import parse_strictly, valid_plays
-from tunelode.session import materialize
-from tunelode.sources.commits import CommitLog, KeyedTable
+from tunelode.session import materialize, run_concurrently
+from tunelode.sources.commits import CommitLog, KeyedTable, read_parquet
 
 UNCHANGED, UPDATED, INSERTED = "unchanged", "updated", "inserted"
 
 PAIR = ["user_id", "song_id"]
 TOTALS_SCHEMA = "user_id string, song_id string, play_count bigint, merge_action string"
-JOURNAL_SCHEMA = "line_id bigint, received_at timestamp_ntz, line_text string"
+LINES_SCHEMA = "line_id bigint, received_at timestamp_ntz, line_text string"
 MAPPING_SCHEMA = "kind string, id string, id_index int, is_new boolean"
 
 
@@ -39,14 +39,15 @@ def cut_by_date(feed: DataFrame, deliveries: int) -> list[DataFrame]:
 class PlayTotals:
     """Total plays per user and song, to which each line of the feed is added exactly once.
 
-    A delivery's unseen lines are first committed to a journal, and then merged into the totals as
-    the version with the same number. After a stop between the two, the next call merges what the
-    journal is ahead by.
+    A delivery's unseen lines are first committed to a journal. The invalid ones then go to
+    quarantine and the others into the totals, under the same number. After a stop in between, the
+    next call finishes whatever the journal is ahead by.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = KeyedTable(spark, f"{folder}/totals", TOTALS_SCHEMA, PAIR)
         self.journal = CommitLog(spark, f"{folder}/journal")
+        self.quarantine = CommitLog(spark, f"{folder}/quarantine")
 
     def create(self, plays: DataFrame) -> None:
         """Start from the complete rows of ``plays``, unless the totals exist."""
@@ -64,8 +65,8 @@ class PlayTotals:
         unseen = materialize(self._unseen_lines(delivery))
         if not unseen.isEmpty():
             self.journal.commit(max(self.journal.latest(), 0) + 1, unseen.write.parquet)
-        if self.journal.latest() > self.table.version():
-            self._merge_journal()
+        for number, path in self.journal.paths(after=self.table.version()).items():
+            self._merge(number, read_parquet(delivery.sparkSession, [path], LINES_SCHEMA))
 
     def read(self) -> DataFrame:
         """The totals; ``merge_action`` tells whether the feed inserted or updated a pair."""
@@ -73,19 +74,23 @@ class PlayTotals:
 
     def read_quarantine(self) -> DataFrame:
         """The invalid lines of all deliveries, each once."""
-        lines = self.journal.read(JOURNAL_SCHEMA)
-        return parse_strictly(lines).where(~F.col("valid")).select(lines.columns)
+        return self.quarantine.read(LINES_SCHEMA)
 
     def _unseen_lines(self, delivery: DataFrame) -> DataFrame:
         lines = delivery.select("line_id", "received_at", "line_text").distinct()
         # A copy keeps its `received_at`, so only that stretch of the journal has to be read.
-        seen = self.journal.read(JOURNAL_SCHEMA).where(_received_between(*_received_span(delivery)))
+        seen = self.journal.read(LINES_SCHEMA).where(_received_between(*_received_span(delivery)))
         return lines.join(seen, "line_id", "left_anti")
 
-    def _merge_journal(self) -> None:
-        lines = self.journal.read(JOURNAL_SCHEMA, after=self.table.version())
-        additions = materialize(
-            valid_plays(lines).groupBy(PAIR).agg(F.sum("play_count").alias("added"))
+    def _merge(self, number: int, lines: DataFrame) -> None:
+        invalid = parse_strictly(lines).where(~F.col("valid")).select(lines.columns)
+        sums = valid_plays(lines).groupBy(PAIR).agg(F.sum("play_count").alias("added"))
+        additions, _ = run_concurrently(
+            lines.sparkSession,
+            [
+                lambda: materialize(sums),
+                lambda: self.quarantine.commit(number, invalid.write.parquet),
+            ],
         )
         stored = self.table.read(only_keys=broadcast_if_small(additions.select(PAIR)))
         was_in_plays = F.col("merge_action") != INSERTED
@@ -94,7 +99,7 @@ class PlayTotals:
             (or_zero("play_count") + F.col("added")).alias("play_count"),
             F.when(was_in_plays, UPDATED).otherwise(INSERTED).alias("merge_action"),
         )
-        self.table.upsert(merged, self.journal.latest())
+        self.table.upsert(merged, number)
 
 
 class IdRegistry:
