@@ -8,13 +8,15 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import odd_tables, planted_tables, write_tables
 from tests.support import NO_BROADCASTS, session_settings
 from tunelode.session import build_session
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
+    # Lets queries share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # With batches this small, streams would spend most of their time on checkpoint files.
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -50,6 +52,16 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session", params=["sample", "planted"])
+def learnable_dir(
+    request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> str:
+    """In turn, the sample and the odd tables with genres and tastes planted among their rows."""
+    if request.param == "sample":
+        return request.getfixturevalue("sample_dir")
+    return write_tables(tmp_path_factory.mktemp("planted"), **planted_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows, apart from the attributes."""

@@ -63,6 +63,23 @@ def odd_tables() -> dict[str, list[tuple]]:
     }
 
 
+def planted_tables() -> dict[str, list[tuple]]:
+    """The odd tables, plus tracks whose genre and users whose taste can be learned."""
+    chance = random.Random(1)
+    tables = odd_tables()
+    for number in range(100, 900):
+        position, genre = chance.choice([(0, "Electronic"), (1, "Folk"), (1, "Folk"), (2, "Polka")])
+        values = [chance.gauss(2 if i % 3 == position else 0, 1) for i in range(len(COMPONENTS))]
+        tables["audio_features"].append((f"'{track(number)}'", *values))
+        if number % 8:
+            tables["track_genres"].append((track(number), genre))
+    for user in range(120):
+        for number in chance.sample(range(100, 160), chance.randint(30, 55)):
+            count = chance.randint(20, 40) if user % 2 == number % 2 else chance.randint(1, 2)
+            tables["plays"].append((f"user{user}", song(number), count))
+    return tables
+
+
 def _plays(chance: random.Random, users: list, songs: list) -> list[tuple]:
     counts = [1] * 12 + [2, 2, 3, 5, 9, 40, 0, -3, None]
     rows = [

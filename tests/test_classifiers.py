@@ -1,4 +1,4 @@
-"""Classifiers learn the genres of the sample, and learn them from training rows only."""
+"""Classifiers learn genres, and learn them from training rows only."""
 
 from __future__ import annotations
 
@@ -27,8 +27,8 @@ from tunelode.session import small_frame
 
 
 @pytest.fixture(scope="module")
-def examples(sample_dir) -> pd.DataFrame:
-    return run_sql(LABELLED_EXAMPLES_SQL, sample_dir).to_pandas()
+def examples(learnable_dir) -> pd.DataFrame:
+    return run_sql(LABELLED_EXAMPLES_SQL, learnable_dir).to_pandas()
 
 
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
@@ -47,9 +47,9 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     ],
 )
 def test_electronic_is_recognised(
-    spark, sample_dir, examples, tmp_path, job, threshold, least_area
+    spark, learnable_dir, examples, tmp_path, job, threshold, least_area
 ):
-    result = job(spark, sample_dir, str(tmp_path)).toPandas()
+    result = job(spark, learnable_dir, str(tmp_path)).toPandas()
     columns = ["track_id", "genre", "label"]
     assert_rows(result[columns].to_numpy(), examples[columns].to_numpy())
     assert (result.prediction == (result.score > threshold)).all()
@@ -78,8 +78,8 @@ def test_the_threshold_curve_passes_through_the_reported_counts(spark, odd_dir,
     assert curve[6][:4] == (0.3, reported["tp"], reported["fp"], reported["fn"])
 
 
-def test_comparison_uses_one_split(spark, sample_dir, examples, tmp_path):
-    rows = compare_electronic_classifiers(spark, sample_dir, str(tmp_path)).collect()
+def test_comparison_uses_one_split(spark, learnable_dir, examples, tmp_path):
+    rows = compare_electronic_classifiers(spark, learnable_dir, str(tmp_path)).collect()
     predicted = report_in(tmp_path)["test_tracks_per_predicted_class"]
     assert [row.classifier for row in rows] == ["logistic", "forest", "svm"]
     assert len({(row.train_rows, row.tp + row.fn) for row in rows}) == 1
@@ -97,9 +97,9 @@ def test_training_without_positives_finds_none(spark, recipe):
     assert rows_of(Detector.fit(recipe(), rows).score(rows).select("prediction")) == [(0,), (0,)]
 
 
-def test_all_genres_are_classified_better_than_by_guessing(spark, sample_dir, examples, tmp_path):
-    result = classify_genres_one_vs_rest(spark, sample_dir, str(tmp_path)).toPandas()
-    indexed = examples.merge(run_sql(GENRE_INDEX_SQL, sample_dir).to_pandas())
+def test_genres_are_classified_better_than_by_guessing(spark, learnable_dir, examples, tmp_path):
+    result = classify_genres_one_vs_rest(spark, learnable_dir, str(tmp_path)).toPandas()
+    indexed = examples.merge(run_sql(GENRE_INDEX_SQL, learnable_dir).to_pandas())
     columns = ["track_id", "genre", "genre_index"]
     assert_rows(result[columns].to_numpy(), indexed[columns].to_numpy())
     assert set(result.predicted_genre) <= set(result[result.split == "train"].genre)
@@ -117,9 +117,9 @@ def test_the_genre_report_adds_up_to_the_overall_figures(spark, odd_dir, tmp_pat
     assert genres.correct.sum() == overall["correct"]
 
 
-def test_proposed_genres_resemble_their_tracks(spark, sample_dir, examples):
-    proposals = tag_unlabelled_tracks(spark, sample_dir).toPandas()
-    vectors = run_sql(FEATURE_VECTORS_SQL, sample_dir).to_pandas()
+def test_proposed_genres_resemble_their_tracks(spark, learnable_dir, examples):
+    proposals = tag_unlabelled_tracks(spark, learnable_dir).toPandas()
+    vectors = run_sql(FEATURE_VECTORS_SQL, learnable_dir).to_pandas()
     proposals = proposals.merge(vectors.drop_duplicates("track_id", keep=False))
     unusual = proposals[proposals.predicted_genre != examples.genre.mode()[0]]
 
@@ -154,10 +154,10 @@ def test_without_examples_no_arriving_measurement_is_flagged(spark, tmp_path):
     assert_rows(stream_score_tracks(spark, data_dir), expected)
 
 
-def test_arriving_measurements_are_scored(spark, sample_dir, examples):
-    result = stream_score_tracks(spark, sample_dir).toPandas()
-    assert len(result) == len(run_sql("FROM audio_features", sample_dir))
-    assert result.complete.sum() == len(run_sql(FEATURE_VECTORS_SQL, sample_dir))
+def test_arriving_measurements_are_scored(spark, learnable_dir, examples):
+    result = stream_score_tracks(spark, learnable_dir).toPandas()
+    assert len(result) == len(run_sql("FROM audio_features", learnable_dir))
+    assert result.complete.sum() == len(run_sql(FEATURE_VECTORS_SQL, learnable_dir))
     assert (result.score.notna() == result.complete).all()
     assert (result.prediction.notna() == result.complete).all()
 

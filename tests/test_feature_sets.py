@@ -6,11 +6,14 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql.types import DoubleType
 
 from tests.odd_tables import write_tables
 from tests.support import assert_rows
+from tunelode.operators.feature_lines import add_verdict
 from tunelode.plans.feature_sets import profile_feature_sets, validate_feature_lines
-from tunelode.sources.attributes import read_with_attributes
+from tunelode.session import small_frame
+from tunelode.sources.attributes import Attribute, read_with_attributes
 from tunelode.sources.delimited import read_delimited
 from tunelode.sources.tables import InvalidInputError
 
@@ -29,6 +32,14 @@ def test_an_unknown_type_stops_the_job(spark, tmp_path):
         profile_feature_sets(spark, data_dir)
 
 
+def test_a_set_may_have_thousands_of_attributes(spark):
+    attributes = [Attribute(n, f"c{n}", DoubleType()) for n in range(5000)]
+    texts = [("wide", "1.5," * 4999 + last) for last in ("2", "?", "x", "2,3")]
+    lines = small_frame(spark, texts, "feature_set string, line_text string")
+    verdicts = [row.verdict for row in add_verdict(lines, {"wide": attributes}).collect()]
+    assert verdicts == ["ok", "missing_value", "bad_number", "field_count"]
+
+
 def test_each_line_ends_in_a_typed_table_or_in_quarantine(spark, odd_dir, tmp_path):
     verdicts = validate_feature_lines(spark, odd_dir, str(tmp_path)).collect()
 

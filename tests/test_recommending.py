@@ -1,4 +1,4 @@
-"""The recommender learns the sample's tastes, and its searches equal brute force."""
+"""The recommender learns tastes, and its searches equal brute force."""
 
 from __future__ import annotations
 
@@ -31,8 +31,8 @@ from tunelode.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
-def ratings(sample_dir) -> pd.DataFrame:
-    return run_sql(UNSPLIT_RATINGS_SQL, sample_dir).to_pandas()
+def ratings(learnable_dir) -> pd.DataFrame:
+    return run_sql(UNSPLIT_RATINGS_SQL, learnable_dir).to_pandas()
 
 
 def rmse(errors: pd.Series) -> float:
@@ -59,17 +59,19 @@ def test_largest_products_equal_brute_force(items, k):
 @pytest.mark.parametrize("shard_songs", [1000, 90, 7])
 def test_best_songs_equal_brute_force_however_they_are_sharded(spark, shard_songs):
     users, songs = random_vectors(60, seed=3), random_vectors(90, seed=4)
-
-    def frame(vectors: np.ndarray):
-        rows = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
-        return small_frame(spark, rows, "id string, factors array<double>")
-
+    rows = [
+        (kind, str(number), vector)
+        for kind, vectors in [("user", users), ("song", songs)]
+        for number, vector in enumerate(vectors.tolist())
+    ]
+    factors = small_frame(spark, rows, "kind string, id string, factors array<double>")
+    sides = factors.where("kind = 'user'"), factors.where("kind = 'song'")
     expected = [
         (str(user), rank + 1, str(song), products[song])
         for user, products in enumerate(users @ songs.T)
         for rank, song in enumerate(np.argsort(-products)[:5])
     ]
-    assert_rows(best_songs(frame(users), frame(songs), 5, shard_songs, group_users=2), expected)
+    assert_rows(best_songs(*sides, 5, shard_songs, group_users=2), expected)
 
 
 @pytest.mark.usefixtures("no_broadcasts")
@@ -81,8 +83,9 @@ def test_users_who_exhaust_the_first_chart_page_get_exact_lists(spark, odd_dir,
     assert_matches_sql(chosen, POPULAR_SONGS_BASELINE_SQL, odd_dir)
 
 
-def test_saved_factors_reproduce_the_ratings(spark, sample_dir, ratings, tmp_path):
-    factors = rating_factors(spark, sample_dir, str(tmp_path)).toPandas().set_index(["kind", "id"])
+def test_saved_factors_reproduce_the_ratings(spark, learnable_dir, ratings, tmp_path):
+    result = rating_factors(spark, learnable_dir, str(tmp_path))
+    factors = result.toPandas().set_index(["kind", "id"])
     for kind in ("user", "song"):
         assert factors.row_count[kind].to_dict() == ratings[f"{kind}_id"].value_counts().to_dict()
     users = np.stack(factors.factors["user"][ratings.user_id])
@@ -98,9 +101,9 @@ def test_saved_factors_reproduce_the_ratings(spark, sample_dir, ratings, tmp_pat
 
 
 def test_held_out_ratings_are_predicted_better_than_by_the_mean(
-    spark, sample_dir, ratings, tmp_path
+    spark, learnable_dir, ratings, tmp_path
 ):
-    result = predict_ratings(spark, sample_dir, str(tmp_path)).toPandas()
+    result = predict_ratings(spark, learnable_dir, str(tmp_path)).toPandas()
     columns = ["user_id", "song_id", "rating"]
     assert_rows(result[columns].to_numpy(), ratings[columns].to_numpy())
     train, test = result[result.split == "train"], result[result.split == "test"]
@@ -114,7 +117,7 @@ def test_held_out_ratings_are_predicted_better_than_by_the_mean(
     assert report_in(tmp_path) == pytest.approx(expected_report)
 
 
-def test_stand_ins_for_hot_ids_cost_no_accuracy(spark, sample_dir):
+def test_stand_ins_for_hot_ids_cost_little_accuracy(spark, sample_dir):
     ratings = read_ratings(spark, sample_dir)
     hot_kinds = ratings.mapping.where("row_count > 500").select("kind").distinct()
     assert hot_kinds.count() == 2
@@ -127,11 +130,13 @@ def test_stand_ins_for_hot_ids_cost_no_accuracy(spark, sample_dir):
 
 
 @pytest.mark.parametrize(("job", "k"), [(recommend_songs, 10), (recommend_for_chosen_users, 3)])
-def test_users_get_personal_lists_of_well_rated_songs(spark, sample_dir, ratings, tmp_path, job, k):
-    result = job(spark, sample_dir, str(tmp_path)).toPandas().sort_values(["user_id", "rank"])
+def test_users_get_personal_lists_of_well_rated_songs(
+    spark, learnable_dir, ratings, tmp_path, job, k
+):
+    result = job(spark, learnable_dir, str(tmp_path)).toPandas().sort_values(["user_id", "rank"])
     users = set(ratings.user_id)
     if job is recommend_for_chosen_users:
-        chosen = set(run_sql("FROM trial_lists", sample_dir)["user_id"].to_pylist())
+        chosen = set(run_sql("FROM trial_lists", learnable_dir)["user_id"].to_pylist())
         assert report_in(tmp_path) == {"unknown_users": len(chosen - users)}
         users &= chosen
     lists = result.groupby("user_id").agg(tuple)
@@ -144,8 +149,8 @@ def test_users_get_personal_lists_of_well_rated_songs(spark, sample_dir, ratings
     assert mean_ratings[result.song_id].mean() > mean_ratings.mean()
 
 
-def test_evaluation_of_the_sample(spark, sample_dir, ratings, tmp_path):
-    [figures] = train_and_evaluate_recommender(spark, sample_dir, str(tmp_path)).collect()
+def test_evaluation_beats_chance(spark, learnable_dir, ratings, tmp_path):
+    [figures] = train_and_evaluate_recommender(spark, learnable_dir, str(tmp_path)).collect()
     assert figures.train_rows + figures.test_rows == len(ratings)
     assert figures.train_rows / len(ratings) == pytest.approx(0.8, abs=0.03)
     assert figures.precision_at_5 > 1.2 * (ratings.rating >= 1.5).mean()
@@ -154,8 +159,8 @@ def test_evaluation_of_the_sample(spark, sample_dir, ratings, tmp_path):
     assert judged.count() == 10 * ratings.user_id.nunique()
 
 
-def test_learned_factors_beat_song_means(spark, sample_dir):
-    factors, song_means = compare_rating_predictors(spark, sample_dir).collect()
+def test_learned_factors_beat_song_means(spark, learnable_dir):
+    factors, song_means = compare_rating_predictors(spark, learnable_dir).collect()
     assert factors.test_rows == song_means.test_rows
     assert factors.rmse < 0.9 * song_means.rmse
     assert factors.precision_at_5 > song_means.precision_at_5

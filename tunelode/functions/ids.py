@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tunelode.functions.text import matches
+
 ID_LENGTH = 18
 
 # Tables that list users and songs together tell them apart by a `kind` column.
@@ -24,7 +26,7 @@ def track_id_of(instance_name: Column | str = "instance_name") -> Column:
 
 def is_well_formed(catalogue_id: Column) -> Column:
     """Whether a song or track id is exactly 18 ASCII capitals or digits; never null."""
-    return F.coalesce(catalogue_id.rlike(rf"\A[A-Z0-9]{{{ID_LENGTH}}}\z"), F.lit(False))
+    return matches(catalogue_id, f"[A-Z0-9]{{{ID_LENGTH}}}")
 
 
 def kind_and_id() -> Column:

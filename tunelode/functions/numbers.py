@@ -8,11 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"[+-]?[0-9]++"
-DECIMAL_PATTERN = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
-
 BANDS_PER_DOUBLING = 256
 DRAW_RESOLUTION = 2**52
+MERGE_GROUPS = 256
 
 
 def quoted(name: str) -> str:
@@ -52,21 +50,6 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Whether ``pattern`` matches the whole of ``text``."""
-    return text.rlike(rf"\A(?:{pattern})\z")
-
-
-def parse_integer(text: Column) -> Column:
-    """An optional sign and ASCII digits as a 32-bit integer; null for anything else."""
-    return F.when(matches(text, INTEGER_PATTERN), text.try_cast("int"))
-
-
-def parse_decimal(text: Column) -> Column:
-    """A decimal number as a double. Unlike a cast, it gives null for ``NaN``, ``inf`` or ``1d``."""
-    return F.when(matches(text, DECIMAL_PATTERN), text.try_cast("double"))
-
-
 def magnitude_band(value: Column) -> Column:
     """A logarithmic band number that never falls as ``value`` rises.
 
@@ -80,3 +63,8 @@ def magnitude_band(value: Column) -> Column:
 def uniform_draw(keys: Sequence[str], seed: int) -> Column:
     """A number in [0, 1) that looks random but depends only on the row's keys and the seed."""
     return F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(DRAW_RESOLUTION)) / DRAW_RESOLUTION
+
+
+def merge_group() -> Column:
+    """A key for merging the partitions' summaries in two steps, so that no task gets them all."""
+    return F.spark_partition_id() % MERGE_GROUPS

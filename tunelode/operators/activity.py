@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelode.functions.ids import SONG, USER, kind_and_id
-from tunelode.functions.numbers import or_zero
+from tunelode.functions.numbers import merge_group, or_zero
 from tunelode.operators.joins import balanced_join
 from tunelode.operators.quantiles import cumulative_histogram
 from tunelode.session import materialize, small_frame
@@ -34,7 +34,6 @@ SMALLEST_AMOUNT = -(2**63)
 # A sketch with 2^bits registers has a standard error of 1.04 / sqrt(2^bits): 0.6% and 1.1%.
 TABLE_SKETCH_BITS = 15
 SONG_SKETCH_BITS = 13
-MERGE_GROUPS = 256
 
 
 def total_plays(plays: DataFrame, key: str) -> DataFrame:
@@ -102,9 +101,8 @@ def estimate_distinct_counts(plays: DataFrame) -> DataFrame:
         "songs": _hashed("song_id"),
         "pairs": _hashed("user_id", "song_id"),
     }
-    # Merging in two steps keeps one task from receiving the sketches of every partition.
     sketches = (
-        plays.withColumns({**hashes, "group": F.spark_partition_id() % MERGE_GROUPS})
+        plays.withColumns({**hashes, "group": merge_group()})
         .groupBy("group")
         .agg(F.array(*map(_sketch_of, hashes)).alias("sketches"))
         .select(F.inline("sketches"))

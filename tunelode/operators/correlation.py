@@ -18,6 +18,7 @@ from tunelode.functions.kernels import (
     to_matrix,
     unpack_moments,
 )
+from tunelode.functions.numbers import merge_group
 from tunelode.operators.joins import balanced_join
 from tunelode.operators.ordering import cut_into_bands, running_total
 from tunelode.session import fill_cores, materialize, small_frame
@@ -27,9 +28,6 @@ METHODS = ("pearson", "spearman")
 
 MOMENTS_SCHEMA = "rows bigint, figures array<double>"
 
-# The partitions' moments are merged into at most this many before any are collected.
-MERGE_GROUPS = 256
-
 
 def collect_moments(vectors: DataFrame, width: int) -> Moments | None:
     """The moments of all rows, from one pass that shuffles no row; None if there are no rows."""
@@ -45,8 +43,8 @@ def collect_moments(vectors: DataFrame, width: int) -> Moments | None:
     merged = (
         vectors.select("features")
         .mapInArrow(summarise, MOMENTS_SCHEMA)
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("merge_group")
+        .withColumn("group", merge_group())
+        .groupBy("group")
         .applyInArrow(merge, MOMENTS_SCHEMA)
         .toArrow()
     )

@@ -8,22 +8,15 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelode.functions.numbers import (
-    DECIMAL_PATTERN,
-    is_finite,
-    matches,
-    or_zero,
-    parse_decimal,
-    quoted,
-)
+from tunelode.functions.numbers import is_finite, or_zero, quoted
+from tunelode.functions.text import DECIMAL_PATTERN, matches, parse_decimal
 from tunelode.session import small_frame
 from tunelode.sources.attributes import Attribute, FeatureSets, schema_of
 
 OK = "ok"
 
-# What a field may hold, by whether it is numeric: a value, or also a mark for "not measured".
-FILLED_FIELD = {True: DECIMAL_PATTERN, False: "[^,]++"}
-READABLE_FIELD = {True: rf"{DECIMAL_PATTERN}|\?|NaN|", False: "[^,]*+"}
+# A number, or one of the three marks for "not measured": a question mark, NaN, or nothing.
+NUMBER_OR_MISSING = rf"{DECIMAL_PATTERN}|\?|NaN|"
 
 
 def add_verdict(lines: DataFrame, feature_sets: FeatureSets) -> DataFrame:
@@ -95,16 +88,18 @@ def profile_attributes(lines: DataFrame, feature_sets: FeatureSets) -> DataFrame
 def _verdict(attributes: Sequence[Attribute]) -> Column:
     return (
         F.when(_is_blank(), "blank")
-        .when(_fields_match(attributes, FILLED_FIELD), OK)
-        .when(_fields_match(attributes, READABLE_FIELD), "missing_value")
+        .when(_fields_match(attributes, number=DECIMAL_PATTERN, text="[^,]+"), OK)
+        .when(_fields_match(attributes, number=NUMBER_OR_MISSING, text="[^,]*"), "missing_value")
         .when(F.size(_fields()) == len(attributes), "bad_number")
         .otherwise("field_count")
     )
 
 
-def _fields_match(attributes: Sequence[Attribute], patterns: dict[bool, str]) -> Column:
-    runs = groupby(attribute.is_numeric for attribute in attributes)
-    line = "".join(f"(?>(?:{patterns[numeric]}),){{{len(list(run))}}}" for numeric, run in runs)
+def _fields_match(attributes: Sequence[Attribute], number: str, text: str) -> Column:
+    """Whether a line has exactly one field per attribute, each matching the pattern of its type."""
+    runs = groupby(number if attribute.is_numeric else text for attribute in attributes)
+    # A run of like fields is one counted group, which keeps the pattern short for wide sets.
+    line = "".join(f"(?>(?:{field}),){{{len(list(run))}}}" for field, run in runs)
     return matches(F.concat("line_text", F.lit(",")), line)
 
 

@@ -49,12 +49,13 @@ def balanced_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    *,
     skew_like: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` without sending all rows of a hot key to one task.
 
-    A small ``right`` is broadcast, so ``left`` isn't shuffled at all. Otherwise each hot key is cut
-    into slices, and the other side's rows for that key are repeated once per slice. ``right`` is
+    A small ``right`` is broadcast, so ``left`` isn't shuffled at all. Otherwise each hot key is
+    salted into slices, and the other side's rows for it are repeated once per slice. ``right`` is
     read more than once, so materialize it first if it is costly.
 
     Hot keys are found by counting ``left``, or ``skew_like`` if that is a cheaper table with the
@@ -74,7 +75,7 @@ def balanced_join(
 
 
 def join_users_and_songs(
-    plays: DataFrame, by_id: DataFrame, how: str, known_small: bool = False
+    plays: DataFrame, by_id: DataFrame, how: str, *, known_small: bool = False
 ) -> DataFrame:
     """Join plays to a ``(kind, id, ...)`` table twice, by user and by song.
 
@@ -122,8 +123,8 @@ def _slice(
     cut: DataFrame, repeated: DataFrame, keys: list[str], skew_like: DataFrame, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of ``cut`` one slice of its key, and each row of ``repeated`` all of them."""
-    # The partition number parts even identical rows. Unlike a random number, it is the same when a
-    # lost task is run again.
+    # The partition number separates even identical rows. Unlike a random number, it is the same
+    # when a lost task is run again.
     scalars = [quoted(f.name) for f in cut.schema if isinstance(f.dataType, AtomicType)]
     lot = F.hash(F.spark_partition_id(), *scalars)
     if skew_like.isStreaming:
