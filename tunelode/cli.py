@@ -30,8 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, function in sorted(jobs.items()):
-            print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(jobs[name]).splitlines()[0] for name in sorted(jobs)}
+        print("".join(f"{name:32}{purpose}\n" for name, purpose in purposes.items()), end="")
         return
     if options.job not in jobs:
         parser.error(f"there is no job {options.job!r}; `list` shows them all")

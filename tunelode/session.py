@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tunelode.sources.tables import read_parquet
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -75,6 +77,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """``materialize`` for a result that a loop feeds back into joins.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies, and after some
+    twenty passes planning stalls on the sheer length of that number. A table has its real size.
+    """
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return read_parquet(df.sparkSession, [path], df.schema)
+
+
 def fill_cores(scan: DataFrame) -> DataFrame:
     """Spread a compact input over all cores ahead of costly work. A large one isn't shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -8,23 +8,19 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunelode.sources.filesystem import create_file, exists, list_names, literal_path
+from tunelode.sources.filesystem import create_file, exists, list_names
+from tunelode.sources.tables import read_parquet
 
 MARKER = "_COMMITTED"
 ATTEMPT_NAME = re.compile(r"(\d+)-[0-9a-f]+")
 
 
-def read_parquet(spark: SparkSession, paths: Iterable[str], schema: StructType | str) -> DataFrame:
-    """The rows of any number of Parquet folders, none included."""
-    return spark.read.schema(schema).parquet(*map(literal_path, paths))
-
-
 class CommitLog:
     """A folder of numbered outputs, each of which is either complete or invisible."""
 

@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tunelode.sources.filesystem import literal_path
+
 COMPONENTS = tuple(f"component_{number}" for number in range(1, 61))
 
 SCHEMAS = {
@@ -37,9 +39,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, paths: Iterable[str], schema: StructType | str) -> DataFrame:
+    """The rows of any number of Parquet files or folders, none included."""
+    return spark.read.schema(schema).parquet(*map(literal_path, paths))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, [table_path(data_dir, name)], SCHEMAS[name])
 
 
 def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
@@ -51,7 +58,7 @@ def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
 
 def _schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     try:
-        stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
+        stored = dict(spark.read.parquet(literal_path(table_path(data_dir, name))).dtypes)
     except AnalysisException as error:
         return [f"{name} can't be read ({error.getCondition()})"]
     declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}

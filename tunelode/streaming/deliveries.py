@@ -13,7 +13,8 @@ from tunelode.operators.indexing import index_ids, index_new_ids
 from tunelode.operators.joins import broadcast_if_small
 from tunelode.operators.play_lines import parse_strictly, valid_plays
 from tunelode.session import materialize, run_concurrently
-from tunelode.sources.commits import CommitLog, KeyedTable, read_parquet
+from tunelode.sources.commits import CommitLog, KeyedTable
+from tunelode.sources.tables import read_parquet
 
 UNCHANGED, UPDATED, INSERTED = "unchanged", "updated", "inserted"
 
