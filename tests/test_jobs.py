@@ -46,3 +46,9 @@ def test_empty_tables(spark, empty_dir, name):
         assert_matches_sql(result, STATEMENTS[name], empty_dir)
     else:
         assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
+    plan = plan_of(JOBS["top_songs_after_cleaning"](spark, sample_dir))
+    assert "PushedFilters: [IsNotNull(song_id), IsNotNull(play_count)]" in plan
+    assert "ReadSchema: struct<song_id:string,play_count:int>" in plan

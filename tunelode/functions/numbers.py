@@ -1,4 +1,4 @@
-"""Numeric column expressions that give the same result with ANSI mode on or off."""
+"""Column expressions on numbers and nulls that give the same result with ANSI mode on or off."""
 
 from __future__ import annotations
 
@@ -18,6 +18,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def present(*columns: str) -> Column:
+    """True where none of ``columns`` is null. Unlike ``dropna``, Parquet scans can apply it."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+
+
 def is_finite(value: Column | str) -> Column:
     """True for an ordinary number, false for NaN and the infinities, null for null."""
     return F.abs(value) < math.inf

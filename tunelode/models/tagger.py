@@ -29,8 +29,8 @@ MIN_TASK_EXAMPLES = 100_000
 class GenreTagger:
     """The fitted scaling, a classifier per genre, and the genres' names, as one saveable model.
 
-    Spark's ``OneVsRestModel`` would pass every row through Python once per genre. These stages all
-    score inside the JVM.
+    PySpark's ``OneVsRestModel`` would pass every row through Python once per genre. These stages
+    all score inside the JVM.
     """
 
     model: PipelineModel

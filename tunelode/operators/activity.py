@@ -7,7 +7,6 @@ function says otherwise.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelode.functions.ids import SONG, USER, kind_and_id
-from tunelode.functions.numbers import merge_group, or_zero
+from tunelode.functions.numbers import merge_group, or_zero, present
 from tunelode.operators.joins import balanced_join
 from tunelode.operators.quantiles import cumulative_histogram
 from tunelode.session import materialize, small_frame
@@ -119,7 +118,7 @@ def estimate_listeners(plays: DataFrame) -> DataFrame:
     """``(song_id, row_count, listeners)`` over the plays that have both ids."""
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("listener", SONG_SKETCH_BITS))
     return (
-        plays.dropna(subset=["user_id", "song_id"])
+        plays.where(present("user_id", "song_id"))
         .withColumn("listener", _hashed("user_id"))
         .groupBy("song_id")
         .agg(F.count("*").alias("row_count"), F.least(estimate, F.count("*")).alias("listeners"))
@@ -128,7 +127,7 @@ def estimate_listeners(plays: DataFrame) -> DataFrame:
 
 def _hashed(*ids: str) -> Column:
     """Null if any id is. Sketches are given hashes because they would skip an empty string."""
-    return F.when(reduce(operator.and_, map(F.isnotnull, ids)), F.xxhash64(*ids))
+    return F.when(present(*ids), F.xxhash64(*ids))
 
 
 def _sketch_of(measure: str) -> Column:

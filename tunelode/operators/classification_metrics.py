@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelode.functions.numbers import or_zero, ratio_or_zero
+from tunelode.functions.numbers import or_zero, present, ratio_or_zero
 
 
 def tracks_per_prediction(rows: DataFrame, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     """The number of ``tracks`` given each non-null class; rows without a track id count as none."""
     return (
-        rows.dropna(subset=predicted)
+        rows.where(present(predicted))
         .groupBy(*by, predicted)
         .agg(F.count("track_id").alias("tracks"))
     )
@@ -24,7 +24,7 @@ def confusion_matrix(
 ) -> DataFrame:
     """``row_count`` and ``share_of_true`` for each pair of non-null classes that occurs."""
     cells = (
-        rows.dropna(subset=[truth, predicted])
+        rows.where(present(truth, predicted))
         .groupBy(*by, truth, predicted)
         .agg(F.count("*").alias("row_count"))
     )

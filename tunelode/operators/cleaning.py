@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelode.functions.ids import id_at
-from tunelode.functions.numbers import or_zero
+from tunelode.functions.numbers import or_zero, present
 from tunelode.operators.joins import balanced_join
 
 # The character, counted from 1, at which each id begins in a line of each list.
@@ -30,6 +30,11 @@ def unaccepted(mismatches: DataFrame, accepted: DataFrame) -> DataFrame:
     return set_difference(mismatches.select(pair), accepted.select(pair))
 
 
+def complete_plays(plays: DataFrame) -> DataFrame:
+    """The plays that have a user, a song and a count."""
+    return plays.where(present("user_id", "song_id", "play_count"))
+
+
 def remove_songs(plays: DataFrame, listed: DataFrame) -> DataFrame:
     """The plays whose ``song_id`` isn't listed, repeated rows included."""
     return balanced_join(plays, listed, ["song_id"], "left_anti")
@@ -83,7 +88,7 @@ def removal_impact(plays: DataFrame, listed: DataFrame) -> DataFrame:
     """For each user who played a listed song, how many of their rows and plays are on the list."""
     mismatched = F.col("mismatched")
     return (
-        flag_songs(plays.dropna(subset="user_id"), listed)
+        flag_songs(plays.where(present("user_id")), listed)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("row_count"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tunelode.functions.ids import track_id_of
-from tunelode.functions.numbers import all_finite, as_array
+from tunelode.functions.numbers import all_finite, as_array, present
 from tunelode.operators.cleaning import remove_tracks
 from tunelode.operators.joins import balanced_join
 from tunelode.operators.ordering import number_rows
@@ -42,7 +42,8 @@ def complete_vectors(measurements: DataFrame) -> DataFrame:
 
 def usable_labels(genres: DataFrame, mismatches: DataFrame) -> DataFrame:
     """The ``(track_id, genre)`` rows that have both values and a well-matched track."""
-    return remove_tracks(genres.select("track_id", "genre").dropna(), mismatches)
+    labels = genres.select("track_id", "genre").where(present("track_id", "genre"))
+    return remove_tracks(labels, mismatches)
 
 
 def attach_genres(vectors: DataFrame, labels: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def attach_genres(vectors: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_genre(vectors: DataFrame, genres: DataFrame) -> DataFrame:
     """The measurements of named tracks to which nobody has given a genre."""
-    return remove_tracks(vectors.dropna(subset="track_id"), genres.dropna(subset="genre"))
+    return remove_tracks(vectors.where(present("track_id")), genres.where(present("genre")))
 
 
 def count_examples(vectors: DataFrame, labels: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def track_coverage(measurements: DataFrame, genres: DataFrame, mismatches: DataF
     tracks = (
         measured.unionByName(labelled, allowMissingColumns=True)
         .unionByName(listed, allowMissingColumns=True)
-        .dropna(subset="track_id")
+        .where(present("track_id"))
         .groupBy("track_id")
         .agg(
             F.max("complete").alias("complete"),

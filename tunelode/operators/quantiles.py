@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tunelode.functions.numbers import magnitude_band
+from tunelode.functions.numbers import magnitude_band, present
 from tunelode.operators.ordering import running_total
 from tunelode.session import materialize
 
@@ -34,7 +34,7 @@ def exact_quantiles(amounts: DataFrame, shares: Sequence[Fraction]) -> dict[str,
     """
     if not all(0 <= share <= 1 for share in shares):
         raise ValueError("quantile shares must lie between 0 and 1")
-    amounts = amounts.dropna(subset="amount")
+    amounts = amounts.where(present("amount"))
     quantiles = {}
     for measure, bands in _count_bands(amounts, origin=0).items():
         own_amounts = amounts.where(F.col("measure") == measure)
@@ -53,7 +53,7 @@ def approximate_quantiles(amounts: DataFrame, parts: int, rank_error: float = 0.
     """
     shares = [part / parts for part in range(1, parts)]
     sketched = (
-        amounts.dropna(subset="amount")
+        amounts.where(present("amount"))
         .groupBy("measure")
         .agg(
             F.count("*").alias("population"),
@@ -68,7 +68,7 @@ def approximate_quantiles(amounts: DataFrame, parts: int, rank_error: float = 0.
 def cumulative_histogram(amounts: DataFrame) -> DataFrame:
     """Per measure and non-null amount: its ``population``, their ``running`` sum and ``total``."""
     histogram = (
-        amounts.dropna(subset="amount")
+        amounts.where(present("amount"))
         .groupBy("measure", "amount")
         .agg(F.count("*").alias("population"))
         .withColumn("_band", magnitude_band(F.col("amount")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelode.functions.numbers import is_finite, or_zero
+from tunelode.functions.numbers import is_finite, or_zero, present
 from tunelode.operators.joins import balanced_join
 from tunelode.operators.ordering import number_rows, top_rows_per_key
 from tunelode.session import materialize
@@ -26,7 +26,7 @@ def usable_scores(scored: DataFrame) -> DataFrame:
     """The scored rows that have both ids, a finite rating and a finite prediction."""
     return (
         scored.select("user_id", "song_id", F.col("rating").cast("double"), "prediction")
-        .dropna(subset=["user_id", "song_id"])
+        .where(present("user_id", "song_id"))
         .where(is_finite("rating") & is_finite("prediction"))
     )
 

@@ -8,6 +8,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tunelode.functions.numbers import present
 from tunelode.models.detectors import Detector, forest, logistic, svm
 from tunelode.models.features import KEPT_COMPONENTS
 from tunelode.models.tagger import GenreTagger
@@ -40,7 +41,8 @@ PROPOSALS_SCHEMA = "track_id string, predicted_genre string"
 @job
 def stratified_genre_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign about 70% of each genre's tracks to training and the rest to testing."""
-    return split_tracks(read_table(spark, data_dir, "track_genres").dropna())
+    genres = read_table(spark, data_dir, "track_genres")
+    return split_tracks(genres.where(present("track_id", "genre")))
 
 
 @job

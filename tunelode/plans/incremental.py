@@ -15,7 +15,7 @@ from tunelode.operators.examples import binary_label
 from tunelode.plans.base import Output, job, read_examples, read_mismatches
 from tunelode.plans.ratings import INDEX_USERS_AND_SONGS_SQL
 from tunelode.plans.shared_sql import COMPLETE_PLAYS, MISMATCHES, VALID_FEED
-from tunelode.session import materialize
+from tunelode.session import materialize, run_concurrently
 from tunelode.sources.commits import CommitLog
 from tunelode.sources.tables import read_table
 from tunelode.streaming.deliveries import IdRegistry, PlayTotals, cut_by_date
@@ -173,13 +173,19 @@ def stream_score_tracks(
     With no examples there is nothing to fit, and no measurement is taken for Electronic.
     """
     output = Output(spark, output_dir)
-    model_path = _saved_detector(spark, data_dir, CommitLog(spark, output.path("model")))
-    measurements = _replay_table(spark, data_dir, "audio_features", output)
+    model_path, measurements = run_concurrently(
+        spark,
+        [
+            lambda: _saved_detector(spark, data_dir, output),
+            lambda: _replay_table(spark, data_dir, "audio_features", output),
+        ],
+    )
     start_scoring(measurements, model_path, output.folder).awaitTermination()
     return read_scores(spark, output.folder)
 
 
-def _saved_detector(spark: SparkSession, data_dir: str, models: CommitLog) -> str | None:
+def _saved_detector(spark: SparkSession, data_dir: str, output: Output) -> str | None:
+    models = CommitLog(spark, output.path("model"))
     if models.latest() < 0:
         examples = materialize(read_examples(spark, data_dir)).withColumn("label", binary_label())
         if examples.isEmpty():

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelode.functions.ids import KINDS
+from tunelode.functions.numbers import present
 from tunelode.operators.activity import (
     MEASURES,
     activity_amounts,
@@ -17,7 +18,7 @@ from tunelode.operators.activity import (
     rank_users,
     total_plays,
 )
-from tunelode.operators.cleaning import remove_songs
+from tunelode.operators.cleaning import complete_plays, remove_songs
 from tunelode.operators.ordering import top_rows
 from tunelode.operators.popularity import most_played_first, most_played_unheard
 from tunelode.operators.pruning import PRUNING_MEASURES
@@ -66,7 +67,7 @@ FROM users
 @job
 def top_songs_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five most played songs once mismatched songs are removed."""
-    plays = read_table(spark, data_dir, "plays").dropna(subset=["song_id", "play_count"])
+    plays = read_table(spark, data_dir, "plays").where(present("song_id", "play_count"))
     # Summing first leaves one row per song to compare with the list.
     listed = read_mismatches(spark, data_dir).select("song_id").distinct()
     totals = total_plays(plays, "song_id").join(listed, "song_id", "left_anti")
@@ -118,7 +119,8 @@ UNION ALL SELECT 'song', song_id, sum(play_count)::BIGINT FROM plays GROUP BY so
 @job
 def activity_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact distributions of user activity and song popularity, ready for plotting."""
-    amounts = activity_amounts(read_table(spark, data_dir, "plays").dropna(), list(MEASURES))
+    plays = complete_plays(read_table(spark, data_dir, "plays"))
+    amounts = activity_amounts(plays, list(MEASURES))
     share = F.col("running") / F.col("total")
     return cumulative_histogram(amounts).select(
         "measure", "amount", "population", share.alias("cumulative_share")
@@ -140,7 +142,7 @@ FROM amounts
 @job
 def popular_songs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user the ten most played songs they haven't played, as a yardstick for models."""
-    complete = read_table(spark, data_dir, "plays").dropna()
+    complete = complete_plays(read_table(spark, data_dir, "plays"))
     return most_played_unheard(remove_songs(complete, read_mismatches(spark, data_dir)))
 
 
@@ -177,7 +179,7 @@ def approx_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each twelfth of the amounts behind the pruning cut-offs and the rating buckets."""
-    plays = read_table(spark, data_dir, "plays").dropna()
+    plays = complete_plays(read_table(spark, data_dir, "plays"))
     per_id = activity_amounts(plays, PRUNING_MEASURES).drop("id")
     estimates = approximate_quantiles(per_id.unionByName(play_count_amounts(plays)), parts=12)
     return estimates.withColumnRenamed("part", "twelfth")

@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelode.functions.numbers import present
 from tunelode.operators.activity import total_plays
 from tunelode.operators.cleaning import remove_songs, remove_tracks
 from tunelode.operators.examples import attach_genres, complete_vectors
@@ -57,7 +58,8 @@ def run_data_preparation(
     }
     results = run_concurrently(spark, [partial(finish, *stage) for stage in independent.items()])
     stages = dict(zip(independent, results, strict=True))
-    vectors, labels = complete_vectors(stages["features"]), stages["clean_genres"].dropna()
+    vectors = complete_vectors(stages["features"])
+    labels = stages["clean_genres"].where(present("genre"))
     stages["labelled"] = finish("labelled", lambda: attach_genres(vectors, labels))
     counts = [
         rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("row_count"))

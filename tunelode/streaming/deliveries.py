@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelode.functions.numbers import or_zero
+from tunelode.operators.cleaning import complete_plays
 from tunelode.operators.indexing import index_ids, index_new_ids
 from tunelode.operators.joins import broadcast_if_small
 from tunelode.operators.play_lines import parse_strictly, valid_plays
@@ -53,7 +54,7 @@ class PlayTotals:
     def create(self, plays: DataFrame) -> None:
         """Start from the complete rows of ``plays``, unless the totals exist."""
         totals = (
-            plays.dropna(subset=[*PAIR, "play_count"])
+            complete_plays(plays)
             .groupBy(PAIR)
             .agg(F.sum("play_count").alias("play_count"), F.lit(UNCHANGED).alias("merge_action"))
         )

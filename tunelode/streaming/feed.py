@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tunelode.functions.numbers import present
 from tunelode.operators.cleaning import flag_songs
 from tunelode.operators.play_lines import parse_strictly, valid_plays
 from tunelode.sources.commits import KeyedTable
@@ -63,7 +64,7 @@ def daily_plays_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def start_daily_plays(feed: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Total each song's valid lines by the day played. A late line corrects its earlier day."""
-    plays = valid_plays(feed.dropna(subset="played_at")).select(
+    plays = valid_plays(feed.where(present("played_at"))).select(
         "line_id",
         F.col("played_at").cast("date").alias("play_date"),
         "song_id",

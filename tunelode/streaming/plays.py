@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelode.operators.cleaning import remove_songs
+from tunelode.functions.numbers import present
+from tunelode.operators.cleaning import complete_plays, remove_songs
 from tunelode.operators.pruning import USER_SONG_LIMIT
 from tunelode.sources.commits import KeyedTable
 from tunelode.streaming.runner import drop_copies, start_upserting, table_folder
@@ -22,7 +23,7 @@ def start_song_totals(
     plays: DataFrame, mismatches: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Count the rows and sum the plays of every song that isn't mismatched."""
-    counted = plays.select("song_id", "play_count").dropna()
+    counted = plays.select("song_id", "play_count").where(present("song_id", "play_count"))
     totals = (
         remove_songs(counted, mismatches)
         .groupBy("song_id")
@@ -45,11 +46,11 @@ def start_user_activity(
     The state has an entry per user and song rather than a set per user, so the history of a shared
     account is spread over all tasks and a batch touches only the pairs that it contains.
     """
-    complete = plays.select("user_id", "song_id", "play_count").dropna()
+    complete = complete_plays(plays)
     pair = ["user_id", "song_id"]
     first_listens = drop_copies(complete.select(pair), pair)
     users = (
-        complete.drop("song_id")
+        complete.select("user_id", "play_count")
         .unionByName(first_listens, allowMissingColumns=True)
         .groupBy("user_id")
         .agg(F.sum("play_count").alias("total_plays"), F.count("song_id").alias("distinct_songs"))
