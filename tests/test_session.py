@@ -6,9 +6,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_matches_sql, report_in, session_settings
+from tests.support import assert_matches_sql, file_states, report_in, session_settings
 from tunelode.cli import all_jobs, main
-from tunelode.plans.ratings import RATING_BUCKETS_SQL
+from tunelode.plans.ratings import RATING_BUCKETS_SQL, rating_buckets
 from tunelode.session import SHARED_FOLDER_SETTING, scratch_path, shared_folder
 
 
@@ -41,6 +41,14 @@ def test_run_saves_the_result_and_the_report(spark, odd_dir, tmp_path):
     assert report_in(tmp_path)["boundaries"]
 
 
+def test_the_folder_of_a_finished_run_is_refused(spark, odd_dir, tmp_path):
+    rating_buckets(spark, odd_dir, str(tmp_path))
+    finished = file_states(tmp_path)
+    with pytest.raises(FileExistsError):
+        rating_buckets(spark, odd_dir, str(tmp_path))
+    assert file_states(tmp_path) == finished
+
+
 @pytest.mark.parametrize("arguments", [["no_such_job"], ["map_at_5", "--output", "unused"]])
 def test_mistakes_are_caught_before_anything_runs(arguments):
     with pytest.raises(SystemExit):

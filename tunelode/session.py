@@ -38,7 +38,7 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. The library also runs on any other session."""
+    """A session with the recommended settings. No result depends on them."""
     builder = SparkSession.builder.appName("tunelode")
     if master:
         builder = builder.master(master)
