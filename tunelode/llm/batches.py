@@ -18,6 +18,8 @@ from pyspark.sql import SparkSession
 # Arrays with an entry per byte or word of this much text stay in the processor's cache.
 SLICE_BYTES = 2**19
 
+PACKED_SCHEMA = "group long, records binary"
+
 
 class Shared:
     """An object that is broadcast once, and that each Python worker keeps from task to task."""
@@ -95,6 +97,23 @@ def binary_array(flat: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 
+def pack_by_group(groups: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """One row of ``PACKED_SCHEMA`` per group, which Spark shuffles far faster than a row each."""
+    order = np.argsort(groups, kind="stable")
+    bounds = run_bounds(groups[order])
+    return pa.record_batch(
+        {
+            "group": groups[order[bounds[:-1]]].astype(np.int64),
+            "records": binary_array(records.take(order), bounds),
+        }
+    )
+
+
+def unpack(packed: pa.Table | pa.RecordBatch, record: np.dtype) -> np.ndarray:
+    """The records in some rows of ``PACKED_SCHEMA``."""
+    return raw_bytes(packed["records"])[0].view(record)
+
+
 def raw_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """An Arrow column of strings or binaries without nulls as a ragged array of bytes."""
     values = values.cast(pa.large_binary())

@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelode.llm.capture_index import capture_histories
 from tunelode.llm.corpus import read_corpus_table
+from tunelode.llm.decontamination import find_leaks
 from tunelode.llm.exact_dedup import mark_copies, text_digest
+from tunelode.llm.jaccard_join import jaccard_join
+from tunelode.llm.language_id import fit_languages, identify_languages
+from tunelode.llm.line_dedup import dedup_lines
 from tunelode.llm.packing import cut_pieces, pack_pieces
 from tunelode.llm.secret_scan import RULES, RandomnessModel, labelled_samples, scan_secrets
+from tunelode.llm.substring_dedup import dedup_substrings
 from tunelode.llm.token_counts import count_tokens
 from tunelode.llm.tokenizer import tokenizer_path
+from tunelode.llm.warc import read_archives, write_archives
 from tunelode.session import scratch_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -18,6 +25,78 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 1024
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 50 words or more that an earlier document already has."""
+    cleaned = dedup_substrings(read_corpus_table(spark, data_dir, "documents"))
+    kept_sha256 = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", kept_sha256)
+
+
+SUBSTRING_DEDUP_SQL = r"""
+WITH split AS MATERIALIZED (
+    SELECT row_number() OVER () AS serial, doc_id,
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS MATERIALIZED (
+    SELECT serial, doc_id, len(words) AS n_words, unnest(words) AS word,
+        unnest(range(len(words))) AS place
+    FROM split
+), windows AS (
+    SELECT *, md5(string_agg(word, ' ') OVER (
+        PARTITION BY serial ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING
+    )) AS content
+    FROM placed
+), judged AS (
+    SELECT *, place + 50 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY content) AS repeats
+    FROM windows
+), kept AS (
+    SELECT serial, place, word FROM judged
+    QUALIFY bool_or(repeats) OVER (PARTITION BY serial ORDER BY place ROWS 49 PRECEDING) IS NOT TRUE
+), joined AS (
+    SELECT serial, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM kept GROUP BY serial
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM split LEFT JOIN joined USING (serial)
+"""
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from four fifths of the documents and identify all of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    # A row without an id has no fold, and isn't learned from either.
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    held_out = F.coalesce(fold == 0, F.lit(True))
+    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        F.array_join("mixture.lang", ",").alias("languages"),
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document which benchmark items have leaked into it."""
+    found = find_leaks(
+        read_corpus_table(spark, data_dir, "documents"),
+        read_corpus_table(spark, data_dir, "benchmark"),
+    )
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("leaks.containment"), F.lit(0.0)).alias("containment"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class of near duplicates and its number of links."""
+    return jaccard_join(read_corpus_table(spark, data_dir, "documents"))
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in the packed sequences, with a checksum of its ids."""
     pieces = cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
@@ -51,6 +130,11 @@ WINDOW ranked AS (PARTITION BY text_sha256 ORDER BY code_points DESC, doc_id NUL
 """
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep only the first occurrence of each line and of its near copies."""
+    return dedup_lines(read_corpus_table(spark, data_dir, "documents"))
+
+
 def token_counts(
     spark: SparkSession,
     data_dir: str,
@@ -86,3 +170,20 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages in a new folder, read the archives back, and index the captures."""
+    folder = output_dir or scratch_path(spark, "warc")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    return capture_histories(read_archives(spark, folder)).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "position",
+        "capture_number",
+        "n_captures",
+    )

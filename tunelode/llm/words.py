@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tunelode.llm.batches import bounds_of, ranges, raw_bytes
+from tunelode.llm.batches import binary_array, bounds_of, list_array, ranges, raw_bytes
 
 # The multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -62,13 +62,15 @@ def fold_words(texts: pa.Array) -> Words:
     return _find_words(np.frombuffer(content.translate(BLANK_PUNCTUATION), np.uint8), bounds)
 
 
+def word_strings(words: Words, chosen: np.ndarray) -> pa.Array:
+    """The ``chosen`` words as an Arrow column."""
+    edges = np.append(np.column_stack([words.starts, words.ends]), len(words.data))
+    return binary_array(words.data, edges).view(pa.string()).take(2 * chosen)
+
+
 def join_words(words: Words, chosen: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """For each item of the ragged array ``chosen``, those words joined by one space."""
-    edges = np.append(np.column_stack([words.starts, words.ends]), len(words.data))
-    buffers = [None, pa.py_buffer(edges), pa.py_buffer(words.data)]
-    words_and_gaps = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers)
-    lists = pa.LargeListArray.from_arrays(bounds, words_and_gaps.take(2 * chosen))
-    return pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
+    return pc.binary_join(list_array(word_strings(words, chosen), bounds), " ")
 
 
 def mix(values: np.ndarray) -> np.ndarray:
