@@ -7,6 +7,7 @@ import importlib
 import importlib.metadata
 import json
 import os
+import re
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -14,15 +15,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from tunelode.llm.batches import binary_array, bounds_of, ranges, raw_bytes, text_slices
+from tunelode.llm.batches import binary_array, bounds_of, raw_bytes, text_slices
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
 # The remembered words are hashed anew for each slice of texts, so slices should be large.
-ENCODING_SLICE_BYTES = 6 * 2**20
-REMEMBERED_WORDS = 500_000
-LIBRARY_CALL_BYTES = 2**15
+ENCODING_SLICE_BYTES = 5 * 2**20
+REMEMBERED_WORDS = 750_000
+LIBRARY_CALL_BYTES = 2**13
 
 # The steps of a tokenizer file that never look across the end of a word.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -77,8 +78,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text as a ragged array. None may be null."""
         ids, unit_bounds, units, bounds = self._units(texts)
-        sizes = np.diff(unit_bounds)[units]
-        return ids[ranges(unit_bounds[units], sizes)], bounds_of(sizes)[bounds]
+        gathered, byte_bounds = raw_bytes(binary_array(ids, unit_bounds).take(units))
+        return gathered.view(ids.dtype), byte_bounds[bounds] // ids.itemsize
 
     def _units(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Two ragged arrays: the ids of each unit, a word or a text, and the units of each text."""
@@ -124,13 +125,15 @@ class Encoder:
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts, losing no byte, where a space or newline follows what is surely no white space."""
+    """Cut texts, losing no byte, where a word surely ends: before a space, newline or stop."""
     data, text_bounds = raw_bytes(texts)
-    after_ascii = (data[1:-1] > ord(" ")) & (data[1:-1] <= ord("~"))
-    # Two-byte characters from U+00C0 on include no white space.
-    after_letter = (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    second_last, last, following = data[:-2], data[1:-1], data[2:]
+    # Neither printable ASCII nor the two-byte characters from U+00C0 on include any white space.
+    is_solid = (last > ord(" ")) & (last <= ord("~")) | (second_last >= 0xC3) & (second_last <= 0xDF)
+    is_letter = (last >= ord("a")) & (last <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[2:-1] = ((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) & (after_ascii | after_letter)
+    is_cut[2:-1] = is_solid & ((following == ord(" ")) | (following == ord("\n")))
+    is_cut[2:-1] |= is_letter & ((following == ord(".")) | (following == ord(",")))
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, text_bounds)
@@ -148,7 +151,8 @@ def _is_word_local(definition: dict) -> bool:
         and any(is_among(step, WORD_SPLITTERS) for step in _steps(definition["pre_tokenizer"])[:1])
         and not definition["model"].get("dropout")
         and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            re.search(r"[\s.,]", token["content"])
+            or any(token[option] for option in ("lstrip", "rstrip", "single_word"))
             for token in definition["added_tokens"]
         )
     )
