@@ -200,6 +200,8 @@ def _verify_tile(tile: pa.Table, measure: Measure, diagonal: bool) -> pa.Table:
     payloads, is_left = tile["payload"].to_numpy(), tile["is_left"].to_numpy()
     left = np.flatnonzero(is_left)
     right = left if diagonal else np.flatnonzero(~is_left)
+    if not (len(left) and len(right)):
+        return pa.table({})
     linked = measure.links(payloads[left], payloads[right], measure.threshold)
     linked &= left[:, None] != right
     links = np.zeros(len(nodes), np.int64)
