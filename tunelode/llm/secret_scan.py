@@ -129,6 +129,7 @@ def labelled_samples(
             F.upper(F.translate(phrase, " ", "_")),
             camel,
             F.concat(camel, number % 100),
+            *(F.concat(F.repeat(F.lit(sign), (number % 9).cast("int")), camel) for sign in "-_/+"),
             F.concat_ws("_", F.translate(phrase, " ", "_"), number),
         ],
         True: [
