@@ -73,11 +73,12 @@ class LanguageModel:
         has_letter = pc.match_substring_regex(texts, LETTER).fill_null(False)
         judged = np.flatnonzero(has_letter)
         if self.languages and len(judged):
-            likelihoods, sizes = self._word_likelihoods(texts.filter(has_letter))
+            likelihoods, sizes, familiar = self._word_likelihoods(texts.filter(has_letter))
             everything = np.ones((len(self.languages), len(sizes)), bool)
             shares, best_fit = estimate_mixtures(likelihoods, sizes, everything)
             proportions[judged] = select_languages(likelihoods, sizes, shares, best_fit).T
-            scores[judged] = shares[proportions[judged].argmax(axis=1), np.arange(len(judged))]
+            leading = proportions[judged].argmax(axis=1)
+            scores[judged] = familiar * shares[leading, np.arange(len(judged))]
         rows, languages = np.nonzero(proportions)
         languages = languages[np.lexsort((-proportions[rows, languages], rows))]
         bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
@@ -89,15 +90,23 @@ class LanguageModel:
             ["lang_pred", "score", "mixture"],
         )
 
-    def _word_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A row per language with each word's likelihood, relative to its best; words per text."""
+    def _word_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A row per language with each word's likelihood relative to its best.
+
+        Also gives each text's number of words, and the share of them that some language explains
+        better than chance does. Words with a digit belong to all languages alike.
+        """
         vocabulary, codes, bounds = _coded_words(texts)
         buckets, ngram_bounds = _ngram_buckets(vocabulary, len(self.log_probabilities))
         of_ngrams = sum(self.log_probabilities.take(row, axis=0) for row in buckets)
-        # A byte is seen in one n-gram per length and offset, but is only one piece of evidence.
-        of_words = np.add.reduceat(of_ngrams, ngram_bounds[:-1]).T / len(NGRAM_BYTES)
-        relative = np.exp(of_words - of_words.max(axis=0)).clip(LEAST_WORD_LIKELIHOOD)
-        return np.ascontiguousarray(relative).take(codes, axis=1), np.diff(bounds)
+        # A byte ends one n-gram of each length, but is only one piece of evidence.
+        of_words = np.add.reduceat(of_ngrams, ngram_bounds[:-1]).T.copy() / len(NGRAM_BYTES)
+        of_words[:, np.flatnonzero(pc.match_substring_regex(vocabulary, "[0-9]"))] = 0
+        best, sizes = of_words.max(axis=0), np.diff(bounds)
+        is_familiar = best > -np.log(len(self.log_probabilities)) * np.diff(ngram_bounds)
+        familiar = np.diff(bounds_of(is_familiar[codes])[bounds]) / sizes
+        relative = np.exp(of_words - best).clip(LEAST_WORD_LIKELIHOOD)
+        return relative.take(codes, axis=1), sizes, familiar
 
 
 def fit_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
@@ -136,8 +145,8 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
     """The struct ``(lang_pred, score, mixture)`` for a text.
 
     ``mixture`` lists the accepted languages with their proportions, largest first, and
-    ``lang_pred`` is the first. ``score`` is its share when all languages may take part, which is
-    low both for mixed texts and for those in a language that the model doesn't know.
+    ``lang_pred`` is the first. ``score`` is its share when all languages may take part, times the
+    share of words that any language explains. It is low for mixed texts and for unknown scripts.
     """
     shared = Shared(spark, model)
     slice_bytes = max(8 * SLICE_BYTES // max(len(model.languages), 4), 1)
