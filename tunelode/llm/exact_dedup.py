@@ -44,7 +44,7 @@ def mark_copies(
     ``extras`` are named expressions over ``docs``. Other columns are ignored, and no text is
     shuffled.
     """
-    suspects, unique = _refine(docs, prefix_characters)
+    suspects, unique = refine(docs, prefix_characters)
     carried = F.struct(*extras).alias("extras")
     claim = F.struct(*_precedence(), F.monotonically_increasing_id().alias("serial"))
     hashed = materialize(
@@ -72,19 +72,11 @@ def mark_copies(
 
 def drop_copies(docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS) -> DataFrame:
     """The rows that stay, with all their columns. Rows that were ruled out early aren't shuffled."""
-    suspects, unique = _refine(docs, prefix_characters)
+    suspects, unique = refine(docs, prefix_characters)
     return unique.union(first_per_key(suspects, text_digest(), _precedence()))
 
 
-def _precedence() -> list[Column]:
-    return [
-        (-F.length(text_or_empty())).alias("brevity"),
-        F.isnull("doc_id").alias("anonymous"),
-        doc_id(),
-    ]
-
-
-def _refine(docs: DataFrame, prefix_characters: int) -> tuple[DataFrame, DataFrame]:
+def refine(docs: DataFrame, prefix_characters: int) -> tuple[DataFrame, DataFrame]:
     """The rows that need their full hash, and those that length or beginning proves unique."""
     outlines = docs.select(doc_id(), normalized_text().alias("text")).select(
         "doc_id",
@@ -96,3 +88,11 @@ def _refine(docs: DataFrame, prefix_characters: int) -> tuple[DataFrame, DataFra
         shared = survivors.groupBy(keys).count().where(F.col("count") > 1)
         survivors = lookup(survivors, shared.select(keys), keys, "left_semi")
     return split_by_ids(docs, survivors)
+
+
+def _precedence() -> list[Column]:
+    return [
+        (-F.length(text_or_empty())).alias("brevity"),
+        F.isnull("doc_id").alias("anonymous"),
+        doc_id(),
+    ]
