@@ -32,11 +32,14 @@ JOIN_TYPES = ("inner", "left", *FILTERING_JOINS)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure whether ``df`` may be broadcast. Never so in a session with broadcasts turned off."""
-    if df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    """Measure whether ``df`` is within the session's broadcast threshold, or 64 MB if it set none."""
+    spark, limit = df.sparkSession, BROADCAST_BYTES
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
+        limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if limit < 0:
         return False
     row_bytes = " + ".join(["16L", *map(_field_bytes, df.schema)])
-    return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
+    return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def read_ratings(spark: SparkSession, data_dir: str) -> Ratings:
 @job
 def activity_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact lower quartiles of songs per user and of plays per song."""
-    amounts = activity_amounts(read_table(spark, data_dir, "plays"), PRUNING_MEASURES)
+    amounts = materialize(activity_amounts(read_table(spark, data_dir, "plays"), PRUNING_MEASURES))
     return small_frame(
         spark,
         [(measure, q.population, q.value, q.above) for measure, q in find_cutoffs(amounts).items()],

@@ -49,6 +49,22 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def read_file(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below ``folder``."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in absolute form with its scheme, as in ``hdfs://host/data`` or ``file:/data``."""
     system, location = _locate(spark, path)
