@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import DataFrame
 
-from tests.support import assert_matches_sql, assert_rows, report_in, run_sql
+from tests.odd_tables import write_tables
+from tests.support import assert_matches_sql, assert_rows, report_in, run_sql, session_settings
 from tunelode.functions.kernels import largest_products
 from tunelode.models.factorization import FactorSettings
 from tunelode.models.recommender import Recommender
@@ -18,13 +22,17 @@ from tunelode.plans.base import read_mismatches
 from tunelode.plans.listening import POPULAR_SONGS_BASELINE_SQL
 from tunelode.plans.ratings import UNSPLIT_RATINGS_SQL, read_ratings
 from tunelode.plans.recommending import (
+    backtest_recommenders,
     compare_rating_predictors,
     predict_ratings,
     rating_factors,
     recommend_for_chosen_users,
+    recommend_for_new_users,
     recommend_songs,
+    recommend_unheard_songs,
     train_and_evaluate_recommender,
 )
+from tunelode.plans.shared_sql import VALID_FEED
 from tunelode.session import small_frame
 from tunelode.sources.delimited import read_delimited
 from tunelode.sources.tables import read_table
@@ -44,6 +52,44 @@ def random_vectors(count: int, seed: int) -> np.ndarray:
     return chance.normal(size=(count, 4)) * chance.uniform(0.1, 2, size=(count, 1))
 
 
+@pytest.fixture(scope="module")
+def factors(spark, sample_dir) -> pd.Series:
+    return vectors_by_id(rating_factors(spark, sample_dir))
+
+
+def vectors_by_id(factors: DataFrame) -> pd.Series:
+    return factors.toPandas().set_index(["kind", "id"]).factors.sort_index()
+
+
+def ridge_solution(songs: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+    return np.linalg.solve(songs.T @ songs + 0.1 * len(songs) * np.eye(10), songs.T @ ratings)
+
+
+def best_unheard(taste: np.ndarray, factors: pd.Series, heard: set[str]) -> np.ndarray:
+    unheard = factors["song"].drop(heard)
+    return np.sort(np.array(unheard.tolist()) @ taste)[:-11:-1]
+
+
+def feed_plays(data_dir: str, factors: pd.Series) -> pd.DataFrame:
+    lines = run_sql(f"WITH {VALID_FEED} FROM valid_feed", data_dir).to_pandas()
+    return lines[lines.song_id.isin(factors["song"].index)]
+
+
+def ranking_quality(test: pd.DataFrame) -> np.ndarray:
+    """Pooled precision at 5, pooled NDCG at 10 and textbook MAP at 5."""
+    places = test.groupby("user_id").prediction.rank(method="min", ascending=False)
+    precision = (test[(places <= 5) & (test.prediction >= 1.5)].rating >= 1.5).mean()
+    ordered = test.sort_values(["prediction", "song_id", "rating"], ascending=[False, True, False])
+    gain, ideal, averages = 0, 0, []
+    for _, own in ordered.groupby("user_id").rating:
+        top, liked = own.to_numpy()[:10], own.to_numpy() >= 1.5
+        discounts = 1 / np.log2(np.arange(len(top)) + 2)
+        gain, ideal = gain + top @ discounts, ideal + np.sort(top)[::-1] @ discounts
+        precisions = [liked[: place + 1].mean() for place in np.flatnonzero(liked[:5])]
+        averages.append(sum(precisions) / np.clip(liked.sum(), 1, 5))
+    return np.array([precision, gain / ideal, np.mean(averages)])
+
+
 @pytest.mark.parametrize(("items", "k"), [(1, 3), (5, 5), (3000, 1), (3000, 10), (3000, 300)])
 def test_largest_products_equal_brute_force(items, k):
     queries, vectors = random_vectors(1500, seed=1), random_vectors(items, seed=2)
@@ -73,6 +119,17 @@ def test_best_songs_equal_brute_force_however_they_are_sharded(spark, shard_song
     ]
     assert_rows(best_songs(*sides, 5, shard_songs, group_users=2), expected)
 
+    # Each user has heard twice as many of their best songs as their number, some of them all.
+    orders = np.argsort(-users @ songs.T)
+    pairs = [(str(user), str(song)) for user, order in enumerate(orders) for song in order[: 2 * user]]
+    heard = small_frame(spark, [*pairs, *pairs, ("0", "unknown")], "user_id string, song_id string")
+    expected = [
+        (str(user), rank + 1, str(song), users[user] @ songs[song])
+        for user, order in enumerate(orders)
+        for rank, song in enumerate(order[2 * user :][:5])
+    ]
+    assert_rows(best_songs(*sides, 5, shard_songs, group_users=20, heard=heard), expected)
+
 
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("page_songs", [4, 20])
@@ -117,16 +174,62 @@ def test_held_out_ratings_are_predicted_better_than_by_the_mean(
     assert report_in(tmp_path) == pytest.approx(expected_report)
 
 
-def test_stand_ins_for_hot_ids_cost_little_accuracy(spark, sample_dir):
-    ratings = read_ratings(spark, sample_dir)
-    hot_kinds = ratings.mapping.where("row_count > 500").select("kind").distinct()
-    assert hot_kinds.count() == 2
-    errors = []
-    for settings in (FactorSettings(), FactorSettings(id_ratings=500)):
-        recommender = Recommender.fit(ratings, hold_out=True, settings=settings)
-        test = recommender.predict(ratings.rows.where("split = 'test'")).toPandas()
-        errors.append((test.prediction.count(), rmse(test.prediction - test.rating)))
-    assert errors[1] == (errors[0][0], pytest.approx(errors[0][1], rel=0.02))
+def test_hot_ids_get_the_same_exact_factors_however_ratings_are_cut(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    ids = chance.integers(1, 60, (6000, 2)) * (chance.random((6000, 2)) > 1 / 3)
+    plays = [(f"u{user}", f"s{song}", int(chance.integers(1, 30))) for user, song in ids]
+    ratings = read_ratings(spark, write_tables(tmp_path, plays=plays))
+    rows = ratings.rows.toPandas()
+    assert min((rows.user_id == "u0").mean(), (rows.song_id == "s0").mean()) > 0.33
+
+    whole = Recommender.fit(ratings).factors
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        scattered = replace(ratings, rows=ratings.rows.repartition(5))
+        split = Recommender.fit(scattered, settings=FactorSettings(block_ratings=500)).factors
+    assert_rows(split, whole, tolerance=1e-8)
+
+    factors = vectors_by_id(split)
+    for user, own in rows.groupby("user_id"):
+        solution = ridge_solution(np.stack(factors["song"][own.song_id]), own.rating)
+        assert_allclose(factors["user"][user], solution, atol=1e-9)
+
+
+def test_unheard_songs_and_their_backtest_equal_brute_force(spark, sample_dir, factors, tmp_path):
+    ratings = run_sql(UNSPLIT_RATINGS_SQL, sample_dir).to_pandas()
+    heard = ratings.groupby("user_id").song_id.agg(set)
+    best = {user: best_unheard(factors["user"][user], factors, own) for user, own in heard.items()}
+    assert_rows(
+        recommend_unheard_songs(spark, sample_dir).drop("song_id"),
+        [(user, rank, score) for user in best for rank, score in enumerate(best[user], 1)],
+    )
+
+    plays = run_sql("FROM plays", sample_dir).to_pandas().dropna()
+    totals = plays[plays.song_id.isin(ratings.song_id)].groupby("song_id").play_count.sum()
+    chart = totals.sort_values(ascending=False, kind="stable").index
+    later = feed_plays(sample_dir, factors).groupby("user_id").song_id.agg(set)
+    targets = {user: later[user] - own for user, own in heard.items() if user in later}
+    compared = backtest_recommenders(spark, sample_dir, str(tmp_path)).collect()
+    assert {row.user_id for row in compared} == {user for user in targets if targets[user]}
+    for user, count, songs, model_hits, popular_hits in compared:
+        assert_allclose(np.stack(factors["song"][songs]) @ factors["user"][user], best[user])
+        assert not heard[user] & set(songs)
+        assert (count, model_hits) == (len(targets[user]), len(targets[user] & set(songs)))
+        assert popular_hits == len(targets[user] & set(chart[~chart.isin(heard[user])][:10]))
+    share = sum(row.popular_hits for row in compared) / sum(row.targets for row in compared)
+    assert report_in(tmp_path)["popular_hits_share"] == pytest.approx(share)
+
+
+def test_new_users_are_fitted_to_the_saved_songs(spark, sample_dir, factors, tmp_path):
+    result = recommend_for_new_users(spark, sample_dir, str(tmp_path)).toPandas()
+    boundaries = Recommender.load(spark, str(tmp_path / "model")).boundaries
+    lines, expected = feed_plays(sample_dir, factors), []
+    for user, own in lines[~lines.user_id.isin(factors["user"].index)].groupby("user_id"):
+        rated = np.searchsorted(boundaries, own.play_count, side="right")
+        taste = ridge_solution(np.stack(factors["song"][own.song_id]), rated)
+        best = best_unheard(taste, factors, set(own.song_id))
+        expected += [(user, rank, score, rated.mean()) for rank, score in enumerate(best, 1)]
+    assert_rows(result.drop(columns="song_id").to_numpy(), expected)
+    assert result.score.corr(result.mean_rating) > 0.5
 
 
 @pytest.mark.parametrize(("job", "k"), [(recommend_songs, 10), (recommend_for_chosen_users, 3)])
@@ -149,14 +252,22 @@ def test_users_get_personal_lists_of_well_rated_songs(
     assert mean_ratings[result.song_id].mean() > mean_ratings.mean()
 
 
-def test_evaluation_beats_chance(spark, learnable_dir, ratings, tmp_path):
+def test_evaluation_equals_its_definitions_and_beats_chance(spark, learnable_dir, ratings, tmp_path):
     [figures] = train_and_evaluate_recommender(spark, learnable_dir, str(tmp_path)).collect()
     assert figures.train_rows + figures.test_rows == len(ratings)
     assert figures.train_rows / len(ratings) == pytest.approx(0.8, abs=0.03)
     assert figures.precision_at_5 > 1.2 * (ratings.rating >= 1.5).mean()
-    assert all(0 < figures[name] <= 1 for name in ("ndcg_at_10", "map_at_5", "prefix_map_at_5"))
+
+    test = predict_ratings(spark, learnable_dir).where("split = 'test'").dropna().toPandas()
+    reported = [figures.precision_at_5, figures.ndcg_at_10, figures.map_at_5]
+    assert_allclose(reported, ranking_quality(test))
+    for seed in range(3):
+        shuffled = test.assign(prediction=np.random.default_rng(seed).permutation(test.prediction))
+        assert (reported > ranking_quality(shuffled) + 0.02).all()
+
     judged = read_delimited(spark, str(tmp_path / "judged"), header=True)
     assert judged.count() == 10 * ratings.user_id.nunique()
+    assert judged.where("rated = 'true'").count() == figures.catalogue_rated_rows
 
 
 def test_learned_factors_beat_song_means(spark, learnable_dir):

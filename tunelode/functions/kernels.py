@@ -1,4 +1,4 @@
-"""Matrix arithmetic on one Arrow batch at a time, for the two jobs that are bound by it."""
+"""Matrix arithmetic on one Arrow batch at a time, for the jobs that are bound by it."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks carry this module with them, so executors need no copy of the package.
@@ -15,6 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Scores are computed in tiles that stay in the processor's cache.
 TILE_QUERIES = 1024
 TILE_ITEMS = 256
+NO_PAIRS = np.zeros((2, 0), int)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -24,6 +26,29 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow column of lists."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def hinge_sums(features: np.ndarray, classes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The summed gradient, hinge loss and row count of each linear classifier, in one last axis.
+
+    ``weights`` is indexed by trial and class, and ends with the intercept. A row is positive for the
+    class that ``classes`` gives it, and negative for all others.
+    """
+    trials, known, width = weights.shape
+    flat, own = weights.reshape(-1, width), np.tile(np.arange(known), trials)
+    sums = np.zeros((len(flat), width + 1))
+    for first in range(0, len(features), TILE_QUERIES):
+        rows = np.insert(features[first : first + TILE_QUERIES], width - 1, 1, axis=1)
+        signs = np.where(classes[first : first + TILE_QUERIES, None] == own, 1.0, -1.0)
+        losses = np.maximum(1 - signs * (rows @ flat.T), 0)
+        sums += np.column_stack([-(signs * (losses > 0)).T @ rows, losses.sum(axis=0)])
+    return np.insert(sums, width + 1, len(features), axis=1).reshape(trials, known, -1)
+
+
 class Moments(NamedTuple):
     """Count, column ranges and means, and centred cross products of some rows of a matrix."""
 
@@ -69,18 +94,22 @@ def unpack_moments(table: pa.Table, width: int) -> list[Moments]:
 
 
 def largest_products(
-    queries: np.ndarray, items: np.ndarray, k: int
+    queries: np.ndarray, items: np.ndarray, k: int, barred: np.ndarray = NO_PAIRS
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the positions of its ``k`` best items and their dot products, best first.
 
     ``items`` must be sorted from the longest vector to the shortest. No product exceeds the two
     lengths multiplied, so a query is finished once the remaining items are too short to beat its
     k-th score (Teflioudi, Gemulla and Mykytiuk, 2015).
+
+    Each column of ``barred`` is a query and an item whose product counts as minus infinity.
     """
     k = min(k, len(items))
     query_lengths = np.linalg.norm(queries, axis=1)
     scores = np.full((len(queries), k), -np.inf)
     positions = np.zeros((len(queries), k), dtype=np.int64)
+    tiles = barred[0] // TILE_QUERIES * len(items) + barred[1]
+    barred, tiles = barred[:, np.argsort(tiles)], np.sort(tiles)
     for first in range(0, len(queries), TILE_QUERIES):
         searching = np.arange(first, min(first + TILE_QUERIES, len(queries)))
         for start in range(0, len(items), TILE_ITEMS):
@@ -89,6 +118,10 @@ def largest_products(
             if not len(searching):
                 break
             tile = queries[searching] @ items[start : start + TILE_ITEMS].T
+            corner = first // TILE_QUERIES * len(items) + start
+            inside = barred[:, slice(*tiles.searchsorted([corner, corner + tile.shape[1]]))]
+            inside = inside[:, np.isin(inside[0], searching)]
+            tile[searching.searchsorted(inside[0]), inside[1] - start] = -np.inf
             improves = tile.max(axis=1) > scores[searching, 0]
             rows = searching[improves]
             contenders = np.hstack([scores[rows], tile[improves]])
@@ -102,16 +135,21 @@ def largest_products(
 
 
 def rank_songs(users: pa.Table | pa.RecordBatch, songs: pa.Table, k: int) -> pa.Table:
-    """``(user_id, rank, song_id, score)`` for each user's best ``songs``, given longest first."""
+    """``(user_id, rank, song_id, score)`` for each user's best ``songs`` outside their ``heard``.
+
+    The songs are given longest first.
+    """
+    heard = pc.index_in(pc.list_flatten(users["heard"]), songs["id"])
+    barred = np.array([pc.list_parent_indices(users["heard"]), heard], int)
     positions, scores = largest_products(
-        to_matrix(users["factors"]), to_matrix(songs["factors"]), k
+        to_matrix(users["factors"]), to_matrix(songs["factors"]), k, barred
     )
-    user_rows, ranks = np.indices(scores.shape, dtype=np.int32)
+    user_rows, ranks = filled = np.nonzero(scores > -np.inf)
     return pa.table(
         {
-            "user_id": users["id"].take(user_rows.ravel()),
-            "rank": ranks.ravel() + 1,
-            "song_id": songs["id"].take(positions.ravel()),
-            "score": scores.ravel(),
+            "user_id": users["id"].take(user_rows),
+            "rank": ranks.astype(np.int32) + 1,
+            "song_id": songs["id"].take(positions[filled]),
+            "score": scores[filled],
         }
     )

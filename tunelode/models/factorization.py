@@ -1,112 +1,153 @@
-"""Taste factors from explicit ratings, by Spark's alternating least squares."""
+"""Taste factors from explicit ratings, by alternating least squares.
+
+The ratings are laid out twice, in blocks by user and in blocks by song. In each step, every block of
+one side solves its ids and sends the factors to the blocks of the other side that need them.
+
+``pyspark.ml``'s ALS keeps all ratings of an id in one task, which a hit song would overwhelm, and
+seeds its factors per block. Here a hot id is spread over blocks, which send their parts of its
+normal equations instead of factors. The result is the same, rounding aside, however the ratings are
+cut and however many cores there are.
+"""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
+from itertools import combinations_with_replacement
 
-from pyspark.ml.recommendation import ALS
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelode.functions.ids import KINDS, SONG, USER
+from tunelode.functions.kernels import to_lists, to_matrix
+from tunelode.functions.least_squares import (
+    BLOCK_SCHEMA,
+    MESSAGE_SCHEMA,
+    SolvedBlock,
+    lay_out,
+    settle,
+    solve,
+)
+from tunelode.operators.joins import join_users_and_songs
 from tunelode.operators.ratings import Ratings
-from tunelode.session import materialize, small_frame
+from tunelode.session import materialize, run_concurrently, small_frame
 
 # Below this many ratings per block, another block costs more than it saves.
 MIN_BLOCK_RATINGS = 100_000
-
-# Only an id with more than this share of all ratings is divided, so there are fewer than 400,000
-# stand-ins however many ratings there are.
-MIN_STAND_IN_SHARE = 1e-5
+# An id is split once it would fill this share of a block.
+SLICE_SHARE = 1 / 2
+CHECKPOINT_ITERATIONS = 4
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """How ratings are factorized.
-
-    ``block_ratings`` is the number of ratings that one task should hold. ``id_ratings`` is the
-    most that are solved as a single user or song.
-    """
+    """How ratings are factorized. ``block_ratings`` sizes the tasks and doesn't affect the model."""
 
     rank: int = 10
     iterations: int = 10
     penalty: float = 0.1
     seed: int = 1
-    block_ratings: int = 20_000_000
-    id_ratings: int = 1_000_000
+    block_ratings: int = 2_000_000
+
+    def __post_init__(self) -> None:
+        if min(self.rank, self.iterations, self.penalty, self.block_ratings) <= 0:
+            raise ValueError("rank, iterations, penalty and block size must be positive")
 
 
 def factorize(ratings: Ratings, rows: DataFrame, settings: FactorSettings) -> DataFrame:
     """``(kind, id_index, factors)`` for each user and song in ``rows``, a part of ``ratings.rows``.
 
-    The solver keeps all ratings of an id in one task, which a hit song would overwhelm. An id with
-    more than ``id_ratings`` therefore deals them out to several stand-ins, and gets the mean of
-    their factors. The penalty is per rating, so each stand-in estimates the same vector.
+    Users start from a hash of their id and the seed, and are solved last.
     """
     spark = rows.sparkSession
-    id_ratings = max(settings.id_ratings, math.ceil(ratings.row_count * MIN_STAND_IN_SHARE))
-    stand_ins = _plan_stand_ins(ratings.mapping, id_ratings)
-    triples = rows.select("user_index", "song_index", "rating")
-    triples = materialize(triples if stand_ins is None else _deal_out(triples, stand_ins))
-    if triples.isEmpty():
-        return small_frame(spark, [], "kind string, id_index int, factors array<double>")
     useful_cores = min(ratings.row_count / MIN_BLOCK_RATINGS, spark.sparkContext.defaultParallelism)
-    blocks = math.ceil(max(ratings.row_count / settings.block_ratings, useful_cores))
-    model = ALS(
-        userCol="user_index",
-        itemCol="song_index",
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.penalty,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(triples)
-    users, songs = (
-        side.select(
-            F.lit(kind).alias("kind"),
-            F.col("id").alias("id_index"),
-            F.col("features").cast("array<double>").alias("factors"),
+    blocks = math.ceil(max(ratings.row_count / settings.block_ratings, useful_cores, 1))
+    placed = materialize(_place_in_blocks(ratings, rows, blocks, settings.seed))
+    by_user, by_song = run_concurrently(
+        spark, [partial(_lay_out, placed, blocks, *sides) for sides in (KINDS, KINDS[::-1])]
+    )
+    from_users = small_frame(spark, [], MESSAGE_SCHEMA)
+    for iteration in range(1, settings.iterations):
+        from_users = _step(by_user, _step(by_song, from_users, settings), settings)
+        if iteration % CHECKPOINT_ITERATIONS == 0:
+            from_users = materialize(from_users)
+    from_songs = materialize(_step(by_song, from_users, settings, collectors=blocks))
+    from_users = _step(by_user, from_songs, settings, collectors=blocks)
+    return _collect(from_users, USER, settings).union(_collect(from_songs, SONG, settings))
+
+
+def fit_users(rated: DataFrame, settings: FactorSettings) -> DataFrame:
+    """``(id, factors)`` that best explain rows of ``(user_id, rating, factors)`` of fixed songs."""
+    rank, penalty = settings.rank, settings.penalty
+
+    @F.arrow_udf("array<double>")
+    def solution(sums: pa.Array) -> pa.Array:
+        return to_lists(solve(to_matrix(sums), rank, penalty))
+
+    pairs = combinations_with_replacement(range(rank), 2)
+    terms = [f"factors[{a}] * factors[{b}]" for a, b in pairs]
+    terms += [*(f"factors[{a}] * rating" for a in range(rank)), "1d"]
+    sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
+    totals = rated.groupBy(F.col("user_id").alias("id")).agg(sums.alias("sums"))
+    return totals.select("id", solution("sums").alias("factors"))
+
+
+def _place_in_blocks(ratings: Ratings, rows: DataFrame, blocks: int, seed: int) -> DataFrame:
+    """Give each rating its block on either side. Each side has under two hot ids per block."""
+    slices = F.ceil(F.col("row_count") / max(SLICE_SHARE * ratings.row_count / blocks, 1))
+    hot = ratings.mapping.where(slices > 1).select("kind", "id", slices.alias("slices"))
+    columns = [F.col("rating").cast("double")]
+    for kind in KINDS:
+        index, slices = F.col(f"{kind}_index"), F.col(f"{kind}_slices")
+        own_slice = F.coalesce(F.pmod(F.hash(F.monotonically_increasing_id()), slices), F.lit(0))
+        side = F.struct(
+            index.alias("id"),
+            F.pmod(F.hash(index) + own_slice, F.lit(blocks)).cast("int").alias("block"),
+            slices.isNotNull().alias("is_split"),
+            F.xxhash64(F.lit(seed), f"{kind}_id").alias("seed"),
         )
-        for kind, side in [(USER, model.userFactors), (SONG, model.itemFactors)]
+        columns.append(side.alias(kind))
+    return join_users_and_songs(rows, hot, "left", known_small=True).select(columns)
+
+
+def _lay_out(placed: DataFrame, blocks: int, own: str, other: str) -> DataFrame:
+    ratings = placed.select(
+        f"{own}.*",
+        "rating",
+        F.col(f"{other}.id").alias("partner"),
+        F.col(f"{other}.block").alias("partner_block"),
+        F.col(f"{other}.seed").alias("partner_seed"),
     )
-    factors = users.unionByName(songs)
-    return factors if stand_ins is None else _gather(factors, stand_ins, settings.rank)
+    grouped = ratings.drop("seed").groupBy("block")
+    return materialize(grouped.applyInArrow(lambda block: lay_out(block, blocks), BLOCK_SCHEMA))
 
 
-def _plan_stand_ins(mapping: DataFrame, id_ratings: int) -> DataFrame | None:
-    """``(kind, id_index, stand_in, stand_ins)`` with a negative index per stand-in, if any."""
-    plan = []
-    for hot in sorted(mapping.where(F.col("row_count") > id_ratings).collect()):
-        needed = math.ceil(hot.row_count / id_ratings)
-        first = -len(plan) - needed
-        plan += [(hot.kind, hot.id_index, first + offset, needed) for offset in range(needed)]
-    schema = "kind string, id_index int, stand_in int, stand_ins int"
-    return small_frame(mapping.sparkSession, plan, schema) if plan else None
+def _step(
+    blocks: DataFrame, messages: DataFrame, settings: FactorSettings, collectors: int = 0
+) -> DataFrame:
+    """The messages of one side's ``blocks``, given those of the other side."""
+    rank, penalty = settings.rank, settings.penalty
 
+    def solve_block(block: pa.Table, received: pa.Table) -> pa.Table:
+        if not block.num_rows:
+            return pa.table({})
+        solved = SolvedBlock(block, received, rank, penalty)
+        results = solved.to_collectors(collectors) if collectors else ()
+        return pa.concat_tables([*solved.to_readers(), *results]).combine_chunks()
 
-def _deal_out(triples: DataFrame, plan: DataFrame) -> DataFrame:
-    ranges = plan.groupBy("kind", "id_index", "stand_ins").agg(F.min("stand_in").alias("first"))
-    dealt = triples.withColumn("_lot", F.hash("user_index", "song_index", F.spark_partition_id()))
-    for kind in KINDS:
-        index = f"{kind}_index"
-        own = ranges.where(F.col("kind") == kind).withColumnRenamed("id_index", index)
-        stand_in = F.col("first") + F.pmod("_lot", "stand_ins")
-        dealt = (
-            dealt.join(F.broadcast(own), index, "left")
-            .withColumn(index, F.coalesce(stand_in, F.col(index)))
-            .select(*triples.columns, "_lot")
-        )
-    return dealt.drop("_lot")
+    pairs = blocks.groupBy("block").cogroup(messages.groupBy("block"))
+    return pairs.applyInArrow(solve_block, MESSAGE_SCHEMA)
 
 
-def _gather(factors: DataFrame, plan: DataFrame, rank: int) -> DataFrame:
-    mean = F.array(*(F.avg(F.col("factors")[i]) for i in range(rank)))
-    gathered = (
-        factors.withColumnRenamed("id_index", "stand_in")
-        .join(F.broadcast(plan), ["kind", "stand_in"])
-        .groupBy("kind", "id_index")
-        .agg(mean.alias("factors"))
-    )
-    return factors.where(F.col("id_index") >= 0).unionByName(gathered)
+def _collect(messages: DataFrame, kind: str, settings: FactorSettings) -> DataFrame:
+    rank, penalty = settings.rank, settings.penalty
+
+    def to_rows(received: pa.Table) -> pa.Table:
+        ids, factors = settle(received, rank, penalty)
+        return pa.table({"id_index": ids, "factors": to_lists(factors)})
+
+    collected = messages.where(F.col("block") < 0).groupBy("block")
+    rows = collected.applyInArrow(to_rows, "id_index int, factors array<double>")
+    return rows.select(F.lit(kind).alias("kind"), "*")

@@ -20,6 +20,7 @@ LIKED = 1.5
 TOP_PREDICTIONS = 5
 TOP_RECOMMENDATIONS = 10
 PAGE_ENTRIES = 100
+STRETCH_ENTRIES = 10_000
 
 
 def usable_scores(scored: DataFrame) -> DataFrame:
@@ -74,10 +75,25 @@ def add_liked_labels(scored: DataFrame, threshold: float = LIKED) -> DataFrame:
 def ranked_lists(scored: DataFrame) -> DataFrame:
     """``(user_id, entries, songs, ratings)`` with all of a user's scored rows, best first.
 
-    A list is a single value, so the longest must fit in a task. ``ranked_pages`` has no such limit.
+    Many tasks sort and pack a long list in stretches, which are then only joined end to end. Still,
+    a list is a single value, so the longest must fit in a task. ``ranked_pages`` has no such limit.
     """
-    entry = F.struct(-F.col("prediction"), "song_id", -F.col("rating"), "rating")
-    return _collect_entries(scored, ["user_id"], entry)
+    order = ["user_id", *best_first()]
+    ordered = (
+        scored.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order)
+        .withColumn("_serial", F.monotonically_increasing_id())
+        .withColumn("_stretch", F.expr(f"_serial DIV {STRETCH_ENTRIES}"))
+    )
+    entry = F.struct("_serial", "song_id", "rating")
+    stretches = _collect_entries(ordered, ["user_id", "_stretch"], entry)
+    in_order = F.sort_array(F.collect_list(F.struct("_stretch", "songs", "ratings")))
+    return stretches.groupBy("user_id").agg(
+        F.sum("entries").cast("int").alias("entries"),
+        F.flatten(in_order["songs"]).alias("songs"),
+        F.flatten(in_order["ratings"]).alias("ratings"),
+    )
 
 
 def ranked_pages(scored: DataFrame, page_entries: int = PAGE_ENTRIES) -> DataFrame:
@@ -130,6 +146,13 @@ def judge(recommendations: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def judge_own_ranking(scored: DataFrame, k: int = TOP_RECOMMENDATIONS) -> DataFrame:
+    """Each user's ``k`` best predictions among their scored rows, as judged recommendations."""
+    return top_rows_per_key(scored, "user_id", best_first(), k).withColumnsRenamed(
+        {"prediction": "pred_rating", "rating": "true_rating"}
+    )
+
+
 def _collect_entries(rows: DataFrame, keys: list[str], entry: Column) -> DataFrame:
     lists = rows.groupBy(keys).agg(F.sort_array(F.collect_list(entry)).alias("list"))
     return lists.select(
