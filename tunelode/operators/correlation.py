@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tunelode.functions.kernels import (
@@ -18,13 +19,12 @@ from tunelode.functions.kernels import (
     to_matrix,
     unpack_moments,
 )
-from tunelode.functions.numbers import merge_group
-from tunelode.operators.joins import balanced_join
-from tunelode.operators.ordering import cut_into_bands, running_total
+from tunelode.functions.numbers import merge_group, or_zero
 from tunelode.session import fill_cores, materialize, small_frame
 
 HIGH_CORRELATION = 0.7
 METHODS = ("pearson", "spearman")
+BAND_CELLS = 3_000_000
 
 MOMENTS_SCHEMA = "rows bigint, figures array<double>"
 
@@ -63,20 +63,51 @@ def correlation_matrix(vectors: DataFrame, width: int) -> np.ndarray:
     return matrix
 
 
-def rank_features(vectors: DataFrame) -> DataFrame:
+def rank_features(vectors: DataFrame, band_cells: int = BAND_CELLS) -> DataFrame:
     """Replace each value by its rank within its feature; equal values share their mean position.
 
-    Only a feature's distinct values are sorted, so a value that fills much of a column is one row.
+    The values are shuffled twice: into sorted bands of about ``band_cells``, and back to their rows.
+    A value that fills much of a column spans several bands, and only the two runs of equal values at
+    the ends of each band are collected to settle such ties.
     """
     numbered = materialize(vectors.select(F.monotonically_increasing_id().alias("row"), "features"))
-    cells = numbered.select("row", F.posexplode("features").alias("feature", "value"))
-    values = cut_into_bands(cells.groupBy("feature", "value").count(), ["feature", "value"])
-    ranks = running_total(values, "feature", "value", "count").select(
-        "feature", "value", (F.col("running") - (F.col("count") - 1) / 2).alias("rank")
+    rows, cell_count = numbered.agg(F.count("*"), or_zero(F.sum(F.size("features")))).first()
+    bands = max(math.ceil(cell_count / band_cells), vectors.sparkSession.sparkContext.defaultParallelism)
+    cells = materialize(
+        numbered.select("row", F.posexplode("features").alias("feature", "value"))
+        .repartitionByRange(bands, "feature", "value", "row")
+        .sortWithinPartitions("feature", "value")
+        .withColumn("band", F.spark_partition_id())
     )
+
+    def runs_of(band: pa.Table) -> np.ndarray:
+        feature, value = band["feature"].to_numpy(), band["value"].to_numpy()
+        changes = (feature[1:] != feature[:-1]) | (value[1:] != value[:-1])
+        return np.flatnonzero(np.concatenate([[True], changes, [True]]))
+
+    def outer_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            bounds = runs_of(band := pa.Table.from_batches(parts))
+            starts, ends = bounds[[0, -2]], bounds[[1, -1]]
+            runs = band.take(starts).select(["band", "feature", "value"])
+            yield from runs.append_column("start", [starts]).append_column("end", [ends]).to_batches()
+
+    schema = "band int, feature int, value double, start long, end long"
+    placing = _place_bands(cells.mapInArrow(outer_runs, schema).collect())
+
+    def add_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            bounds = runs_of(band := pa.Table.from_batches(parts))
+            offset, *outer_positions = placing[band["band"][0].as_py()]
+            positions = offset + (bounds[:-1] + bounds[1:] + 1) / 2
+            positions[[0, -1]] = outer_positions
+            ranks = np.repeat(positions, np.diff(bounds)) - band["feature"].to_numpy() * float(rows)
+            yield from band.select(["row", "feature"]).append_column("rank", [ranks]).to_batches()
+
     in_feature_order = F.sort_array(F.collect_list(F.struct("feature", "rank")))
     return (
-        balanced_join(cells, materialize(ranks), ["feature", "value"], "left")
+        cells.mapInArrow(add_ranks, "row long, feature int, rank double")
+        .repartition("row")
         .groupBy("row")
         .agg(in_feature_order["rank"].alias("features"))
         .select("features")
@@ -111,3 +142,20 @@ def high_pairs(
     strength = F.round(F.abs("correlation") if absolute else "correlation", 9)
     a, b = F.col("feature_a"), F.col("feature_b")
     return pairs.where((a < b if unique else a != b) & (strength > threshold) & (strength < 1))
+
+
+def _place_bands(outer_runs: list[Row]) -> dict[int, list[float]]:
+    """Per band, the cells before it and the mean positions of its first and its last value."""
+    outer_runs = sorted(outer_runs, key=lambda run: (run.band, run.start))
+    pairs = list(zip(outer_runs[0::2], outer_runs[1::2], strict=True))
+    placing, starts, ends, offset = {}, {}, {}, 0
+    for first, last in pairs:
+        for run in (first, last):
+            starts.setdefault((run.feature, run.value), offset + run.start)
+            ends[run.feature, run.value] = offset + run.end
+        placing[first.band] = [offset]
+        offset += last.end
+    for run in outer_runs:
+        key = run.feature, run.value
+        placing[run.band].append((starts[key] + ends[key] + 1) / 2)
+    return placing
