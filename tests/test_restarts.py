@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from tunelode.plans.preparation import RUN_DATA_PREPARATION_SQL, read_stage, run
 from tunelode.session import small_frame
 from tunelode.sources import commits
 from tunelode.sources.commits import KeyedTable
-from tunelode.sources.filesystem import create_file
+from tunelode.sources.filesystem import create_file, list_names
 from tunelode.sources.tables import SCHEMAS, InvalidInputError, read_table
 from tunelode.streaming.deliveries import IdRegistry, PlayTotals
 from tunelode.streaming.feed import read_quarantine
@@ -45,9 +46,9 @@ def forget_last_batch(folder: Path) -> None:
     batches[-1].with_name(f".{batches[-1].name}.crc").unlink(missing_ok=True)
 
 
-def test_keyed_table_across_snapshots(spark, tmp_path):
+def test_keyed_table_across_folds(spark, tmp_path):
     schema = "key int, value string"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], buckets=2, max_layers=2)
     expected = {}
     for version in range(5):
         changes = {version: "new", version // 2: None if version == 3 else f"v{version}"}
@@ -56,10 +57,36 @@ def test_keyed_table_across_snapshots(spark, tmp_path):
         assert_rows(table.read(), expected.items())
     assert not table.upsert(small_frame(spark, [(0, "replayed")], schema), 3)
 
-    assert len(table.superseded_paths()) == 5
-    used = table.read().inputFiles()
-    assert not any(path in file for path in table.superseded_paths() for file in used)
-    assert_rows(table.read(only_keys=small_frame(spark, [(2,), (9,)], "key int")), [(2, "v4")])
+    superseded, used = table.superseded_paths(), table.read().inputFiles()
+    assert len(superseded) + len(used) == len(list(tmp_path.rglob("*.parquet"))) > len(used)
+    assert not any(path in file for path in superseded for file in used)
+    reopened = KeyedTable(spark, str(tmp_path), schema, ["key"], buckets=7)
+    assert_rows(reopened.read(only_keys=small_frame(spark, [(2,), (9,)], "key int")), [(2, "v4")])
+
+
+def test_small_updates_touch_only_their_partition_and_never_slow_down(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "id long, value long", ["id"], buckets=4, max_layers=2)
+    table.create(spark.range(40_000).withColumn("value", F.xxhash64("id")))
+    one_key = spark.range(1)
+    assert len(table.read(only_keys=one_key).inputFiles()) == 1
+
+    listed = []
+
+    def list_and_count(spark, folder):
+        names = list_names(spark, folder)
+        listed[-1] += 1 + len(names)
+        return names
+
+    monkeypatch.setattr(commits, "list_names", list_and_count)
+    created = set(tmp_path.rglob("*.parquet"))
+    for version in range(1, 7):
+        listed.append(0)
+        table.upsert(one_key.withColumn("value", F.lit(version).cast("long")), version)
+    assert len(set(listed[1:])) == 1
+    written = set(tmp_path.rglob("*.parquet")) - created
+    assert len({file.parent.name for file in written}) == 1
+    assert {pq.read_metadata(file).num_rows for file in written} == {1}
+    assert_rows(table.read(only_keys=one_key), [(0, 6)])
 
 
 def test_preparation_redoes_only_what_is_unfinished(spark, odd_dir, tmp_path):
@@ -87,7 +114,7 @@ def test_preparation_writes_nothing_for_faulty_inputs(spark, tmp_path):
 
 
 def test_merging_survives_a_stop_at_every_kind_of_commit(spark, odd_dir, tmp_path):
-    for commit in ("/snapshots/00000000", "/journal/00000002", "/changes/00000003"):
+    for commit in ("/totals/00000000", "/journal/00000002", "/totals/00000003"):
         with stop_before_commit(commit):
             incremental.merge_play_feed(spark, odd_dir, str(tmp_path))
     merged = incremental.merge_play_feed(spark, odd_dir, str(tmp_path))
@@ -133,7 +160,7 @@ def test_a_second_application_adds_no_ids(spark, odd_dir, tmp_path):
     ids=["songs", "users", "days"],
 )
 def test_streamed_totals_survive_stops(spark, odd_dir, tmp_path, job, statement):
-    with stop_before_commit("/changes/00000001"):
+    with stop_before_commit("/table/00000001"):
         job(spark, odd_dir, str(tmp_path))
     job(spark, odd_dir, str(tmp_path))
     forget_last_batch(tmp_path)

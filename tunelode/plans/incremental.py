@@ -17,6 +17,7 @@ from tunelode.plans.ratings import INDEX_USERS_AND_SONGS_SQL
 from tunelode.plans.shared_sql import COMPLETE_PLAYS, MISMATCHES, VALID_FEED
 from tunelode.session import materialize, run_concurrently
 from tunelode.sources.commits import CommitLog
+from tunelode.sources.filesystem import exists
 from tunelode.sources.tables import read_table
 from tunelode.streaming.deliveries import IdRegistry, PlayTotals, cut_by_date
 from tunelode.streaming.feed import (
@@ -185,14 +186,17 @@ def stream_score_tracks(
 
 
 def _saved_detector(spark: SparkSession, data_dir: str, output: Output) -> str | None:
-    models = CommitLog(spark, output.path("model"))
-    if models.latest() < 0:
+    """Where the model is. That there is none is committed too, so a restart can't mix scores."""
+
+    def fit(folder: str) -> None:
         examples = materialize(read_examples(spark, data_dir)).withColumn("label", binary_label())
         if examples.isEmpty():
             logger.warning("%s has no examples to train on, so every score will be 0", data_dir)
         else:
-            models.commit(0, Detector.fit(logistic(), examples).save)
-    return models.paths().get(0)
+            Detector.fit(logistic(), examples).save(f"{folder}/detector")
+
+    path = f"{CommitLog(spark, output.path('model')).commit(0, fit)}/detector"
+    return path if exists(spark, path) else None
 
 
 def _replay_table(spark: SparkSession, data_dir: str, name: str, output: Output) -> DataFrame:

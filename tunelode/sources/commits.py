@@ -6,68 +6,80 @@ a marker file is there, so it is safe on object stores too. Each output must hav
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunelode.sources.filesystem import create_file, exists, list_names
+from tunelode.sources.filesystem import create_file, exists, folder_bytes, list_names, read_file
 from tunelode.sources.tables import read_parquet
 
 MARKER = "_COMMITTED"
-ATTEMPT_NAME = re.compile(r"(\d+)-[0-9a-f]+")
+LAYERS_FILE = "layers.json"
 
 
 class CommitLog:
-    """A folder of numbered outputs, each of which is either complete or invisible."""
+    """A folder of consecutively numbered outputs, each of which is either complete or invisible."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self._latest = -1
 
     def commit(self, number: int, write: Callable[[str], object]) -> str:
         """Call ``write`` with a new folder unless ``number`` is committed; return its folder."""
-        path = self.paths(after=number - 1).get(number)
+        path = self.path(number)
         if path is None:
-            path = f"{self.root}/{number:08d}-{uuid.uuid4().hex[:12]}"
+            path = f"{self.root}/{number:08d}/{uuid.uuid4().hex[:12]}"
             write(path)
             create_file(self.spark, f"{path}/{MARKER}")
+        self._latest = max(self._latest, number)
         return path
 
-    def paths(self, after: int = -1) -> dict[int, str]:
-        """The folder of each commit numbered above ``after``, in order."""
-        return {
-            number: path
-            for number, path in self.attempts()
-            if number > after and self._is_committed(path)
-        }
+    def path(self, number: int) -> str | None:
+        """The folder of the commit ``number``, if there is one."""
+        folder = f"{self.root}/{number:08d}"
+        attempts = (f"{folder}/{name}" for name in list_names(self.spark, folder))
+        return next((path for path in attempts if exists(self.spark, f"{path}/{MARKER}")), None)
+
+    def paths(self) -> dict[int, str]:
+        """The folder of each commit, in order."""
+        return {n: path for n in range(self.latest() + 1) if (path := self.path(n))}
 
     def latest(self) -> int:
-        """The highest committed number, or -1 before the first commit."""
-        newest_first = reversed(self.attempts())
-        return next((number for number, path in newest_first if self._is_committed(path)), -1)
+        """The highest committed number, or -1. Once one is known, only later ones are looked for."""
+        if self._latest < 0:
+            numbers = map(int, filter(str.isdigit, reversed(list_names(self.spark, self.root))))
+            self._latest = next(filter(self.path, numbers), -1)
+        while self.path(self._latest + 1):
+            self._latest += 1
+        return self._latest
 
-    def read(self, schema: StructType | str, after: int = -1) -> DataFrame:
-        """The Parquet rows of all commits numbered above ``after``."""
-        return read_parquet(self.spark, self.paths(after).values(), schema)
+    def read(self, schema: StructType | str) -> DataFrame:
+        """The Parquet rows of all commits."""
+        return read_parquet(self.spark, self.paths().values(), schema)
 
-    def attempts(self) -> list[tuple[int, str]]:
-        """The number and folder of every write that was begun, in order."""
-        matches = map(ATTEMPT_NAME.fullmatch, list_names(self.spark, self.root))
-        return sorted((int(match[1]), f"{self.root}/{match[0]}") for match in matches if match)
 
-    def _is_committed(self, path: str) -> bool:
-        return exists(self.spark, f"{path}/{MARKER}")
+class Layer(NamedTuple):
+    """A Parquet folder, below the table's root, with at most one row per key."""
+
+    folder: str
+    bytes: int
 
 
 class KeyedTable:
-    """A stored table with one row per key, updated in numbered versions. Keys are never null.
+    """A partitioned table with one row per key, updated in numbered versions. Keys are never null.
+
+    Rows are partitioned by the date ``partition_by``, which a key must never change, or else into
+    ``buckets`` by a hash of the key. That number, by default one per core, is fixed at creation.
 
-    An update writes only the rows that changed, and readers lay those over the last snapshot.
-    Every ``snapshot_every`` updates are folded into a new snapshot, which keeps reading cheap.
+    An update adds a layer of changed rows to the partitions that it touches, and leaves all others
+    alone. A partition with over ``max_layers`` folds its newest ones, down to the first that is much
+    larger than they are, so what is rewritten follows the size of the changes and not of the table.
     """
 
     def __init__(
@@ -76,53 +88,111 @@ class KeyedTable:
         root: str,
         schema: str,
         keys: Sequence[str],
-        snapshot_every: int = 16,
+        partition_by: Column | None = None,
+        buckets: int | None = None,
+        max_layers: int = 8,
     ) -> None:
         self.schema = schema
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._snapshots = CommitLog(spark, f"{root}/snapshots")
-        self._changes = CommitLog(spark, f"{root}/changes")
+        self._partition_by = partition_by
+        self._buckets = buckets or spark.sparkContext.defaultParallelism
+        self._max_layers = max_layers
+        self._log = CommitLog(spark, root)
 
     def version(self) -> int:
         """The last version written, or -1 for a table that doesn't exist yet."""
-        return max(self._snapshots.latest(), self._changes.latest())
+        return self._log.latest()
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0, unless the table exists."""
-        if self.version() < 0:
-            self._snapshots.commit(0, rows.write.parquet)
+        self.upsert(rows, 0)
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Replace or insert ``rows`` as ``version``. False if that version was written before."""
         if version <= self.version():
             return False
-        stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        self._changes.commit(version, stamped.write.parquet)
-        if version - self._snapshots.latest() >= self.snapshot_every:
-            self._snapshots.commit(version, self.read().write.parquet)
+        buckets, partitions = self._state()
+
+        def write(path: str) -> None:
+            stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
+            for name, layer in self._write(stamped, f"{path}/changed", buckets).items():
+                partitions.setdefault(name, []).append(layer)
+            deep = [layers for layers in partitions.values() if len(layers) > self._max_layers]
+            if folding := [layer for layers in deep for layer in _pop_small_layers(layers)]:
+                folded = self._newest(self._scan(folding))
+                for name, layer in self._write(folded, f"{path}/folded", buckets).items():
+                    partitions[name].append(layer)
+            create_file(self._log.spark, f"{path}/{LAYERS_FILE}", json.dumps([buckets, partitions]))
+
+        self._log.commit(version, write)
         return True
 
     def read(self, only_keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only_keys``, other rows are dropped before any is compared."""
-        base = self._snapshots.latest()
-        snapshot = self._snapshots.read(self.schema, after=base - 1)
-        changes = self._changes.read(f"{self.schema}, _version bigint", after=base)
-        if only_keys is not None:
-            history = snapshot.withColumn("_version", F.lit(base)).unionByName(changes)
-            return self._newest(history.join(only_keys, self.keys, "left_semi"))
-        untouched = snapshot.join(changes, self.keys, "left_anti")
-        return untouched.unionByName(self._newest(changes)).select(snapshot.columns)
+        """The current rows, or those of ``only_keys``, for which only their partitions are read."""
+        buckets, partitions = self._state()
+        if only_keys is None:
+            bases = self._scan(layers[0] for layers in partitions.values())
+            changes = self._scan(layer for layers in partitions.values() for layer in layers[1:])
+            rows = bases.join(changes, self.keys, "left_anti").unionByName(self._newest(changes))
+        else:
+            touched = only_keys.select(self._partition(buckets)).distinct().collect()
+            layers = [layer for (name,) in touched for layer in partitions.get(f"_part={name}", [])]
+            rows = self._newest(self._scan(layers).join(only_keys, self.keys, "left_semi"))
+        return rows.select(StructType.fromDDL(self.schema).names)
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that were written as ``version``."""
+        folder = f"{self._log.path(version)}/changed"
+        return read_parquet(self._log.spark, [folder], self.schema).drop("_part")
 
     def superseded_paths(self) -> list[str]:
         """Folders that no later read will use, for the owner's retention policy to remove."""
-        base = self._snapshots.latest()
-        old_snapshots = [path for number, path in self._snapshots.attempts() if number < base]
-        old_changes = [path for number, path in self._changes.attempts() if number <= base]
-        return old_snapshots + old_changes
+        live = {layer for layers in self._state()[1].values() for layer in layers}
+        *earlier, _ = self._log.paths().values() or [None]
+        folders = [f"{path}/{kind}" for path in earlier for kind in ("changed", "folded")]
+        stored = [layer for folder in folders for layer in self._layers_in(folder).values()]
+        return [f"{self._log.root}/{layer.folder}" for layer in stored if layer not in live]
+
+    def _state(self) -> tuple[int, dict[str, list[Layer]]]:
+        """The number of buckets, and each partition's layers from the oldest to the newest."""
+        if (version := self.version()) < 0:
+            return self._buckets, {}
+        stored = read_file(self._log.spark, f"{self._log.path(version)}/{LAYERS_FILE}")
+        buckets, partitions = json.loads(stored)
+        return buckets, {name: list(map(Layer._make, layers)) for name, layers in partitions.items()}
+
+    def _partition(self, buckets: int) -> Column:
+        if self._partition_by is not None:
+            return F.unix_date(self._partition_by.cast("date"))
+        return F.pmod(F.hash(*self.keys), F.lit(buckets))
+
+    def _write(self, rows: DataFrame, folder: str, buckets: int) -> dict[str, Layer]:
+        parted = rows.withColumn("_part", self._partition(buckets)).hint("rebalance", "_part")
+        parted.write.partitionBy("_part").parquet(folder)
+        return self._layers_in(folder)
+
+    def _layers_in(self, folder: str) -> dict[str, Layer]:
+        spark, below_root = self._log.spark, folder.removeprefix(f"{self._log.root}/")
+        return {
+            name: Layer(f"{below_root}/{name}", folder_bytes(spark, f"{folder}/{name}"))
+            for name in list_names(spark, folder)
+            if name.startswith("_part=")
+        }
+
+    def _scan(self, layers: Iterable[Layer]) -> DataFrame:
+        folders = [f"{self._log.root}/{layer.folder}" for layer in layers]
+        return read_parquet(self._log.spark, folders, f"{self.schema}, _version bigint")
 
     def _newest(self, history: DataFrame) -> DataFrame:
-        values = [name for name in history.columns if name not in (*self.keys, "_version")]
+        values = [name for name in history.columns if name not in self.keys]
         return history.groupBy(self.keys).agg(
             *(F.max_by(name, "_version").alias(name) for name in values)
         )
+
+
+def _pop_small_layers(layers: list[Layer]) -> list[Layer]:
+    """Remove the two newest layers, and each further one of at most twice their total size."""
+    taken = [layers.pop(), layers.pop()]
+    while layers and layers[-1].bytes <= 2 * sum(layer.bytes for layer in taken):
+        taken.append(layers.pop())
+    return taken

@@ -43,12 +43,15 @@ class PlayTotals:
 
     A delivery's unseen lines are first committed to a journal. The invalid ones then go to
     quarantine and the others into the totals, under the same number. After a stop in between, the
-    next call finishes whatever the journal is ahead by.
+    next call first finishes the delivery that the journal is ahead by.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = KeyedTable(spark, f"{folder}/totals", TOTALS_SCHEMA, PAIR)
-        self.journal = CommitLog(spark, f"{folder}/journal")
+        # A copy keeps its `received_at`, so a delivery is compared only with the days that it covers.
+        self.journal = KeyedTable(
+            spark, f"{folder}/journal", LINES_SCHEMA, ["line_id"], partition_by=F.col("received_at")
+        )
         self.quarantine = CommitLog(spark, f"{folder}/quarantine")
 
     def create(self, plays: DataFrame) -> None:
@@ -64,11 +67,12 @@ class PlayTotals:
         """Add the valid lines that no earlier delivery had, and quarantine the invalid ones."""
         if self.table.version() < 0:
             raise RuntimeError("create the totals before applying a delivery")
-        unseen = materialize(self._unseen_lines(delivery))
+        self._catch_up()
+        lines = materialize(delivery.select("line_id", "received_at", "line_text").distinct())
+        unseen = materialize(lines.join(self.journal.read(only_keys=lines), "line_id", "left_anti"))
         if not unseen.isEmpty():
-            self.journal.commit(max(self.journal.latest(), 0) + 1, unseen.write.parquet)
-        for number, path in self.journal.paths(after=self.table.version()).items():
-            self._merge(number, read_parquet(delivery.sparkSession, [path], LINES_SCHEMA))
+            self.journal.upsert(unseen, self.table.version() + 1)
+            self._catch_up()
 
     def read(self) -> DataFrame:
         """The totals; ``merge_action`` tells whether the feed inserted or updated a pair."""
@@ -78,11 +82,9 @@ class PlayTotals:
         """The invalid lines of all deliveries, each once."""
         return self.quarantine.read(LINES_SCHEMA)
 
-    def _unseen_lines(self, delivery: DataFrame) -> DataFrame:
-        lines = delivery.select("line_id", "received_at", "line_text").distinct()
-        # A copy keeps its `received_at`, so only that stretch of the journal has to be read.
-        seen = self.journal.read(LINES_SCHEMA).where(_received_between(*_received_span(delivery)))
-        return lines.join(seen, "line_id", "left_anti")
+    def _catch_up(self) -> None:
+        if (number := self.journal.version()) > self.table.version():
+            self._merge(number, self.journal.changes(number))
 
     def _merge(self, number: int, lines: DataFrame) -> None:
         invalid = parse_strictly(lines).where(~F.col("valid")).select(lines.columns)

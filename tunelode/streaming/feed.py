@@ -59,7 +59,8 @@ def daily_plays_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = (
         "play_date date, song_id string, line_count bigint, total_plays bigint, late_lines bigint"
     )
-    return KeyedTable(spark, table_folder(folder), schema, ["play_date", "song_id"])
+    keys = ["play_date", "song_id"]
+    return KeyedTable(spark, table_folder(folder), schema, keys, partition_by=F.col("play_date"))
 
 
 def start_daily_plays(feed: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
