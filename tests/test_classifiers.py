@@ -10,6 +10,7 @@ from tests.odd_tables import odd_tables, track, write_tables
 from tests.support import assert_rows, report_in, rows_of, run_sql
 from tunelode.models.detectors import Detector, forest, logistic, svm
 from tunelode.models.tagger import GenreTagger
+from tunelode.operators import classification_metrics
 from tunelode.plans.audio import FEATURE_VECTORS_SQL, GENRE_INDEX_SQL, LABELLED_EXAMPLES_SQL
 from tunelode.plans.classifiers import (
     classify_genres_one_vs_rest,
@@ -21,6 +22,7 @@ from tunelode.plans.classifiers import (
     svm_electronic,
     svm_electronic_on_pca,
     tag_unlabelled_tracks,
+    tune_electronic_classifier,
 )
 from tunelode.plans.incremental import stream_score_tracks
 from tunelode.session import small_frame
@@ -58,7 +60,11 @@ def test_electronic_is_recognised(
     test = result[result.split == "test"]
     assert area_under_roc(test.label, test.score) >= least_area
     accuracy = (test.label == test.prediction).mean()
-    assert report_in(tmp_path)["test"]["accuracy"] == pytest.approx(accuracy)
+    precisions = (test.label == test.prediction).groupby(test.prediction).mean()
+    reported = report_in(tmp_path)["test"]
+    assert reported["accuracy"] == pytest.approx(accuracy)
+    assert reported["weighted_recall"] == pytest.approx(accuracy)
+    assert reported["weighted_precision"] == pytest.approx(test.label.map(precisions).fillna(0).mean())
 
 
 def test_held_out_tracks_have_no_influence_on_the_model(spark, odd_dir, tmp_path):
@@ -144,14 +150,60 @@ def test_a_saved_tagger_gives_the_same_genres(spark, tmp_path):
     corners = {"a,b": [9.0, 0.0], "é": [0.0, 9.0], "": [-9.0, -9.0]}
     rows = small_frame(spark, [*corners.items()] * 3, "genre string, features array<double>")
     GenreTagger.fit(rows).save(str(tmp_path / "tagger"))
-    tagged = GenreTagger.load(str(tmp_path / "tagger")).tag(rows)
+    tagged = GenreTagger.load(spark, str(tmp_path / "tagger")).tag(rows)
     assert all(row.predicted_genre == row.genre for row in tagged.collect())
 
 
-def test_without_examples_no_arriving_measurement_is_flagged(spark, tmp_path):
+def test_any_number_of_rare_spellings_leaves_the_common_genres_recognisable(spark):
+    chance = np.random.default_rng(0)
+    corners = {"left": [-5.0, 0.0], "right": [5.0, 0.0]}
+    rows = [*corners.items()] * 1500 + [(f"typo {n}", chance.normal(size=2)) for n in range(1100)]
+    examples = small_frame(spark, rows, "genre string, features array<double>")
+    tagger = GenreTagger.fit(examples)
+    assert tagger.classifiers.count() == 1102
+    tagged = tagger.tag(examples).toPandas()
+    common = tagged[tagged.genre.isin(corners)]
+    assert (common.predicted_genre == common.genre).all()
+    assert tagged.predicted_genre.isin(tagged.genre).all()
+
+
+def test_a_lone_example_is_trained_on_even_if_it_was_drawn_for_testing(spark, odd_dir, tmp_path):
+    held_out = logistic_electronic(spark, odd_dir).where("split = 'test'").first().track_id
+    data_dir = write_tables(
+        tmp_path, audio_features=[(f"'{held_out}", *[1.0] * 60)], track_genres=[(held_out, "Pop")]
+    )
+    assert_rows(classify_genres_one_vs_rest(spark, data_dir), [(held_out, "Pop", 0, "train", "Pop")])
+    assert_rows(logistic_electronic(spark, data_dir), [(held_out, "Pop", 0, "train", 0.0, 0)])
+    untested = [(penalty, 1, 1, 0, None, penalty == 0.001) for penalty in (0.001, 0.01, 0.1)]
+    assert_rows(tune_electronic_classifier(spark, data_dir), untested)
+
+
+def test_tied_scores_count_half_in_the_area_under_the_curve(spark):
+    rows = [(1, 1, 0.9), (1, 1, 0.5), (1, 0, 0.5), (1, 0, 0.1), (2, 1, 0.5)]
+    scored = small_frame(spark, rows, "trial int, label int, score double")
+    assert_rows(classification_metrics.area_under_roc(scored, "trial"), [(1, 3.5 / 4), (2, None)])
+
+
+def test_tuning_deals_tracks_to_folds_and_saves_the_best_penalty(spark, sample_dir, tmp_path):
+    examples = run_sql(LABELLED_EXAMPLES_SQL, sample_dir).to_pandas()
+    folds = examples.label.groupby((examples.track_id.rank(method="dense") - 1) % 5 + 1)
+    result = tune_electronic_classifier(spark, sample_dir, str(tmp_path)).toPandas()
+    sizes = [(fold, len(labels), labels.sum()) for fold, labels in folds]
+    assert_rows(result[["fold", "test_rows", "positives"]].to_numpy(), sizes * 3)
+    means = result.groupby("penalty").auc.mean()
+    assert result.auc.min() > 0.7
+    assert means.max() > 0.85
+    assert (result.chosen == (result.penalty == means.idxmax())).all()
+    assert Detector.load(str(tmp_path / "model")).model.stages[-1].getRegParam() == means.idxmax()
+
+
+def test_without_examples_no_arriving_measurement_is_flagged(spark, odd_dir, tmp_path):
     data_dir = write_tables(tmp_path, audio_features=[("a", *[1.0] * 60), ("b", *[None] * 60)])
     expected = [("a", True, 0.0, 0), ("b", False, None, None)]
-    assert_rows(stream_score_tracks(spark, data_dir), expected)
+    assert_rows(stream_score_tracks(spark, data_dir, str(tmp_path / "job")), expected)
+    committed = file_states(tmp_path / "job" / "model")
+    assert_rows(stream_score_tracks(spark, odd_dir, str(tmp_path / "job")), expected)
+    assert file_states(tmp_path / "job" / "model") == committed
 
 
 def test_arriving_measurements_are_scored(spark, learnable_dir, examples):

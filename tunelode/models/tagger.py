@@ -1,82 +1,167 @@
-"""A classifier over all genres: one linear support vector classifier per genre against the rest."""
+"""A classifier over all genres: one linear support vector classifier per genre against the rest.
+
+``pyspark.ml``'s ``OneVsRest`` scans the examples a dozen times or more for each genre. Here one scan
+per iteration serves a whole block of genres, and tries every step length of their line searches too.
+Only one block is ever held outside the executors, so there may be any number of genres.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LinearSVC, LinearSVCModel
-from pyspark.ml.feature import IndexToString
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelode.models.detectors import TWO_CLASSES
-from tunelode.models.features import SCALED, scaling_stage, with_vector
-from tunelode.operators.examples import binary_label
-from tunelode.session import materialize, run_concurrently
+from tunelode.functions.kernels import Moments, hinge_sums, to_matrix
+from tunelode.operators.correlation import collect_moments
+from tunelode.session import materialize, run_concurrently, small_frame
+from tunelode.sources.tables import read_parquet
 
-# Each genre is a model of its own. More than this means that the labels need cleaning.
-MAX_GENRES = 1000
+BLOCK_GENRES = 512
+STEP_LENGTHS = np.array([0, 1 / 64, 1 / 16, 1 / 4, 1 / 2, 1, 2, 4])
 
-# Fitting takes hundreds of passes, and a smaller task would cost more to start than to run.
-MIN_TASK_EXAMPLES = 100_000
+# The weights apply to unscaled features, and end with the intercept.
+CLASSIFIER_SCHEMA = "block int, genre string, weights array<double>"
 
 
 @dataclass(frozen=True)
 class GenreTagger:
-    """The fitted scaling, a classifier per genre, and the genres' names, as one saveable model.
-
-    PySpark's ``OneVsRestModel`` would pass every row through Python once per genre. These stages
-    all score inside the JVM.
-    """
+    """A table of ``CLASSIFIER_SCHEMA`` with a row per genre."""
 
-    model: PipelineModel
+    classifiers: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame, iterations: int = 5, penalty: float = 0.1) -> GenreTagger:
-        """Fit on ``genre`` and ``features``. ``examples`` is read three times."""
-        sizes = dict(examples.groupBy("genre").count().take(MAX_GENRES + 1))
-        if not 0 < len(sizes) <= MAX_GENRES:
-            raise ValueError(f"the examples must have between 1 and {MAX_GENRES} genres")
-        genres = sorted(sizes)
-        rows = with_vector(examples)
-        scaling = scaling_stage().fit(rows)
-        scaled = materialize(scaling.transform(rows).select("genre", SCALED))
-        scaled = scaled.coalesce(math.ceil(sum(sizes.values()) / MIN_TASK_EXAMPLES))
-
-        def fit_genre(number: int, genre: str) -> LinearSVCModel:
-            classifier = LinearSVC(
-                featuresCol=SCALED,
-                rawPredictionCol=f"_margins_{number}",
-                predictionCol=f"_is_genre_{number}",
-                maxIter=iterations,
-                regParam=penalty,
-            )
-            label = binary_label(positive=genre).alias("label", metadata=TWO_CLASSES)
-            return classifier.fit(scaled.select(SCALED, label))
-
-        fits = [partial(fit_genre, *numbered) for numbered in enumerate(genres)]
-        classifiers = run_concurrently(examples.sparkSession, fits)
-        naming = IndexToString(inputCol="_winner", outputCol="predicted_genre", labels=genres)
-        return cls(PipelineModel([scaling, *classifiers, naming]))
+        """Minimize the mean hinge loss plus an L2 ``penalty`` on the standardized ``features``.
+
+        ``examples`` is read in every iteration, so materialize it first.
+        """
+        spark, examples = examples.sparkSession, examples.select("genre", "features")
+        if not (example := examples.first()):
+            raise ValueError("there are no examples to train on")
+        genres, moments = run_concurrently(
+            spark,
+            [
+                lambda: materialize(examples.select("genre").distinct()),
+                lambda: collect_moments(examples, len(example.features)),
+            ],
+        )
+        blocks = math.ceil(genres.count() / BLOCK_GENRES)
+
+        def fit_block(block: int) -> DataFrame:
+            own = genres.where(F.pmod(F.hash("genre"), F.lit(blocks)) == block)
+            names = sorted(row.genre for row in own.collect())
+            weights = _fit_genres(examples, names, moments, iterations, penalty).tolist()
+            rows = [(block, *classifier) for classifier in zip(names, weights, strict=True)]
+            return materialize(small_frame(spark, rows, CLASSIFIER_SCHEMA).coalesce(1))
+
+        return cls(reduce(DataFrame.union, map(fit_block, range(blocks))))
 
     @classmethod
-    def load(cls, path: str) -> GenreTagger:
+    def load(cls, spark: SparkSession, path: str) -> GenreTagger:
         """The tagger saved at ``path``."""
-        return cls(PipelineModel.load(path))
+        return cls(read_parquet(spark, [path], CLASSIFIER_SCHEMA))
 
     def save(self, path: str) -> None:
-        """Save to a folder that doesn't exist yet."""
-        self.model.save(path)
+        """Save as Parquet, to a folder that doesn't exist yet."""
+        self.classifiers.write.parquet(path)
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_genre``, the genre whose classifier gives the largest margin."""
-        scaling, *classifiers, naming = self.model.stages
-        scored = PipelineModel([scaling, *classifiers]).transform(with_vector(rows))
-        margins = F.array(*(vector_to_array(c.getRawPredictionCol())[1] for c in classifiers))
-        winner = F.array_position("_margins", F.array_max("_margins")) - 1
-        decided = scored.withColumn("_margins", margins).withColumn("_winner", winner)
-        return naming.transform(decided).select(*rows.columns, "predicted_genre")
+        tagged = rows.withColumn("_best", self._best_of_block(0))
+        for block in range(self.classifiers.agg(F.max("block")).first()[0]):
+            best = F.greatest("_best", self._best_of_block(block + 1))
+            tagged = materialize(tagged).withColumn("_best", best)
+        return tagged.select(*rows.columns, F.col("_best.genre").alias("predicted_genre"))
+
+    def _best_of_block(self, block: int) -> Column:
+        classifiers = self.classifiers.where(F.col("block") == block).toArrow().sort_by("genre")
+        genres, weights = classifiers["genre"].combine_chunks(), to_matrix(classifiers["weights"])
+
+        @F.arrow_udf("margin double, genre string")
+        def best(features: pa.Array) -> pa.Array:
+            margins = to_matrix(features) @ weights[:, :-1].T + weights[:, -1]
+            # Rounding keeps the last bits of a matrix product from deciding between equal genres.
+            margins = margins.round(9)
+            winners = [margins.max(axis=1), genres.take(margins.argmax(axis=1))]
+            return pa.StructArray.from_arrays(winners, ["margin", "genre"])
+
+        return best("features")
+
+
+def _fit_genres(
+    examples: DataFrame, genres: list[str], moments: Moments, iterations: int, penalty: float
+) -> np.ndarray:
+    """A row of weights per genre, with the scaling folded in. A constant feature gets none."""
+    deviations = np.sqrt(np.diag(moments.products) / max(moments.rows - 1, 1))
+    scales = 1 / np.where(moments.low < moments.high, deviations, np.inf)
+    evaluate = partial(_objective, examples, genres, moments.mean, scales, penalty)
+    scaled = _minimize(evaluate, np.zeros((len(genres), len(scales) + 1)), iterations)
+    weights = scaled[:, :-1] * scales
+    return np.column_stack([weights, scaled[:, -1] - weights @ moments.mean])
+
+
+def _objective(
+    examples: DataFrame,
+    genres: list[str],
+    means: np.ndarray,
+    scales: np.ndarray,
+    penalty: float,
+    trials: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Losses and gradients, from one scan, of weights that are indexed by trial and genre."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((*trials.shape[:2], trials.shape[2] + 2))
+        for batch in filter(len, batches):
+            own = pc.index_in(batch["genre"], pa.array(genres, pa.string())).fill_null(-1)
+            scaled = (to_matrix(batch["features"]) - means) * scales
+            totals += hinge_sums(scaled, own.to_numpy(), trials)
+        yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
+
+    parts = examples.mapInArrow(add_up, "cell long, total double")
+    cells = parts.groupBy("cell").agg(F.sum("total").alias("total")).toArrow().sort_by("cell")
+    totals = cells["total"].to_numpy().reshape(*trials.shape[:2], -1)
+    averages, penalized = totals[..., :-1] / totals[..., -1:], trials.copy()
+    penalized[..., -1] = 0
+    losses = averages[..., -1] + penalty / 2 * np.vecdot(penalized, penalized)
+    return losses, averages[..., :-1] + penalty * penalized
+
+
+def _minimize(
+    evaluate: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+    weights: np.ndarray,
+    iterations: int,
+) -> np.ndarray:
+    """L-BFGS for each row of ``weights`` on its own, taking the best of ``STEP_LENGTHS``."""
+    (_, (gradients,)), history, rows = evaluate(weights[None]), [], np.arange(len(weights))
+    for _ in range(iterations):
+        trials = weights - STEP_LENGTHS[:, None, None] * _newton_steps(gradients, history)
+        losses, trial_gradients = evaluate(trials)
+        best = losses.argmin(axis=0), rows
+        history.append((trials[best] - weights, trial_gradients[best] - gradients))
+        weights, gradients = trials[best], trial_gradients[best]
+    return weights
+
+
+def _newton_steps(gradients: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The two-loop recursion over earlier moves and changes of gradient."""
+
+    def ratio(above: np.ndarray, below: np.ndarray, otherwise: float = 0) -> np.ndarray:
+        return np.divide(above, below, np.full(len(above), otherwise, float), where=below > 0)[:, None]
+
+    steps, shares = gradients, []
+    for move, change in reversed(history):
+        shares.append(ratio(np.vecdot(move, steps), np.vecdot(move, change)))
+        steps = steps - shares[-1] * change
+    for move, change in history[-1:]:
+        steps = steps * ratio(np.vecdot(move, change), np.vecdot(change, change), otherwise=1)
+    for move, change in history:
+        steps = steps + (shares.pop() - ratio(np.vecdot(change, steps), np.vecdot(move, change))) * move
+    return steps

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelode.functions.numbers import or_zero, present, ratio_or_zero
+from tunelode.operators.ordering import cut_into_bands, running_total
 
 
 def tracks_per_prediction(rows: DataFrame, predicted: str, by: Sequence[str] = ()) -> DataFrame:
@@ -119,3 +120,18 @@ def threshold_curve(rows: DataFrame, steps: int = 20) -> DataFrame:
         .withColumn("precision", ratio_or_zero(tp, tp + fp))
         .withColumn("recall", ratio_or_zero(tp, tp + fn))
     )
+
+
+def area_under_roc(rows: DataFrame, by: str) -> DataFrame:
+    """The exact ``auc`` of ``score`` for the 0/1 ``label``, per value of ``by``, which has only a few.
+
+    It is the share of pairs of a positive and a negative row in which the positive scores higher,
+    with ties counting half, and null where a class is missing.
+    """
+    levels = rows.groupBy(by, "score").agg(
+        F.sum("label").cast("double").alias("positives"),
+        F.sum(1 - F.col("label")).alias("negatives"),
+    )
+    ranked = running_total(cut_into_bands(levels, [by, "score"]), by, "score", "negatives")
+    won = F.sum(F.col("positives") * (F.col("running") - F.col("negatives") / 2))
+    return ranked.groupBy(by).agg(F.try_divide(won, F.sum("positives") * F.max("total")).alias("auc"))

@@ -12,6 +12,7 @@ from tunelode.functions.numbers import present
 from tunelode.models.detectors import Detector, forest, logistic, svm
 from tunelode.models.features import KEPT_COMPONENTS
 from tunelode.models.tagger import GenreTagger
+from tunelode.models.tuning import best_penalty, cross_validate
 from tunelode.operators.classification_metrics import (
     binary_metrics,
     class_metrics,
@@ -20,7 +21,7 @@ from tunelode.operators.classification_metrics import (
 )
 from tunelode.operators.examples import binary_label, index_genres, without_genre
 from tunelode.operators.joins import balanced_join
-from tunelode.operators.splitting import held_out_rows, split_tracks, training_rows
+from tunelode.operators.splitting import TRAIN, held_out_rows, split_tracks, training_rows
 from tunelode.plans.base import Output, job, read_examples, read_vectors
 from tunelode.session import materialize, run_concurrently, small_frame
 from tunelode.sources.tables import read_table
@@ -36,6 +37,9 @@ CLASSIFIED_SCHEMA = (
     "track_id string, genre string, genre_index int, split string, predicted_genre string"
 )
 PROPOSALS_SCHEMA = "track_id string, predicted_genre string"
+TUNING_SCHEMA = (
+    "penalty double, fold int, test_rows bigint, positives bigint, auc double, chosen boolean"
+)
 
 
 @job
@@ -111,6 +115,24 @@ def compare_electronic_classifiers(
     return small_frame(spark, rows, COMPARISON_SCHEMA)
 
 
+@job
+def tune_electronic_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Choose logistic regression's penalty by five-fold cross-validation, and save the winner.
+
+    It is fitted on all examples and saved in ``model``, from which ``Detector.load`` scores tracks.
+    """
+    output = Output(spark, output_dir)
+    examples = materialize(read_examples(spark, data_dir)).withColumn("label", binary_label())
+    if not (trials := cross_validate(examples)):
+        return small_frame(spark, [], TUNING_SCHEMA)
+    chosen = best_penalty(trials)
+    Detector.fit(logistic(penalty=chosen), examples).save(output.path("model"))
+    output.report(penalty=chosen)
+    return small_frame(spark, [(*trial, trial.penalty == chosen) for trial in trials], TUNING_SCHEMA)
+
+
 @job
 def classify_genres_one_vs_rest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -154,8 +176,10 @@ def tag_unlabelled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled and split examples. If the draw would hold out every one, none is held out."""
     examples = materialize(read_examples(spark, data_dir))
-    return split_tracks(examples.withColumn("label", binary_label()))
+    split = split_tracks(examples.withColumn("label", binary_label()))
+    return split.withColumn("split", F.lit(TRAIN)) if training_rows(split).isEmpty() else split
 
 
 def _detect_electronic(
