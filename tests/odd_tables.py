@@ -207,6 +207,8 @@ def _archive() -> list[tuple]:
         ("a/.part.tmp", b"x"),
         ("a/_staging/part.csv", b"x\n"),
         ("a/_metadata", b"x\n"),
+        ("a/half.tsv._COPYING_", b"x\ny"),
+        ("upload._COPYING_/part.txt", b"x\n"),
         ("hollow/no-text.gz", gzip.compress(b"")),
         ("hidden-only/_log", b"x\n"),
         ("blank/newline.txt", b"\n"),

@@ -10,7 +10,7 @@ import pytest
 from tests.support import assert_rows, rows_of, run_sql
 from tunelode.plans.archive import archive_inventory, dataset_line_counts
 from tunelode.session import small_frame
-from tunelode.sources.file_tree import restore_tree
+from tunelode.sources.file_tree import count_lines, read_delivered_lines, restore_tree, walk_tree
 from tunelode.sources.tables import SCHEMAS
 
 
@@ -42,6 +42,26 @@ def test_dataset_totals_include_files_without_text(spark, odd_dir):
     assert_rows(dataset_line_counts(spark, odd_dir), expected)
 
 
+def test_tasks_hand_the_rest_of_a_large_tree_on(spark, tmp_path):
+    for path in ("a/b/c/d", "a/e/f", "g/h"):
+        (tmp_path / path).mkdir(parents=True)
+        (tmp_path / path / "file").write_text(path)
+    expected = [
+        (str(path.relative_to(tmp_path)), "file" if path.is_file() else "folder")
+        for path in tmp_path.rglob("*")
+    ]
+    assert_rows(walk_tree(spark, str(tmp_path), task_entries=1).drop("bytes"), expected)
+
+
+@pytest.mark.parametrize("range_bytes", [1, 2, 7])
+def test_each_line_belongs_to_one_range_of_a_large_file(spark, tmp_path, range_bytes):
+    content = "é1\r\n\r\n\n\r22\r\r\na long line\n\ufeff3\r\nlast".encode()
+    (tmp_path / "file").write_bytes(content)
+    root, lines = str(tmp_path), [line.decode() for line in content.splitlines()]
+    assert_rows(read_delivered_lines(spark, root, range_bytes).select("line_text"), zip(lines))
+    assert count_lines(walk_tree(spark, root), root, range_bytes).first().line_count == len(lines)
+
+
 def test_a_path_cannot_leave_the_tree(spark, tmp_path):
     files = small_frame(spark, [("../escaped.txt", b"x")], SCHEMAS["archive_files"])
     with pytest.raises(Exception, match="not a path inside the tree"):

@@ -8,9 +8,9 @@ import itertools
 
 import pytest
 
-from tests.odd_tables import AWKWARD_NUMBERS, AWKWARD_TEXT
+from tests.odd_tables import AWKWARD_NUMBERS, AWKWARD_TEXT, song, write_tables
 from tests.support import assert_rows, file_states, report_in, session_settings
-from tunelode.plans.cleaning import clean_genres, clean_plays
+from tunelode.plans.cleaning import clean_genres, clean_plays, load_play_lines
 from tunelode.plans.listening import export_listening_activity
 from tunelode.session import small_frame
 from tunelode.sources.delimited import TAB, read_delimited, read_lines, write_delimited
@@ -25,7 +25,23 @@ def test_nothing_is_lost_in_files(spark, tmp_path, sep, header):
     df = small_frame(spark, rows, "a string, b string, c double")
     path = str(tmp_path / "odd [name]*")
     write_delimited(df, path, sep, header)
-    assert_rows(read_delimited(spark, path, df.schema, sep, header), rows, tolerance=0)
+    assert_rows(read_delimited(spark, path, df.schema, sep, header, multiline=True), rows, tolerance=0)
+
+
+def test_a_first_value_keeps_what_looks_like_a_byte_order_mark(spark, tmp_path):
+    play, label = ("\ufeffu", "\ufeffs", 1), ("\ufefft", "Rock")
+    data_dir = write_tables(
+        tmp_path,
+        plays=[play, ("\ufeffu", song(1), 0)],
+        track_genres=[label],
+        mismatch_lines=[(1, f"\ufeff.......{song(1)}")],
+        play_feed=[(number, None, None, "\ufeffu\t\ufeffs\t1") for number in range(8)],
+    )
+    assert_rows(clean_plays(spark, data_dir), [play])
+    assert_rows(clean_genres(spark, data_dir), [label])
+    assert_rows(load_play_lines(spark, data_dir), [play] * 8)
+    totals = [("user", "\ufeffu", 1), ("song", "\ufeffs", 1), ("song", song(1), 0)]
+    assert_rows(export_listening_activity(spark, data_dir), totals)
 
 
 def test_a_header_alone_gives_text_columns(spark, tmp_path):
@@ -44,7 +60,7 @@ def test_a_header_that_disagrees_with_the_schema_is_an_error(spark, tmp_path):
 
 def test_files_from_elsewhere_may_have_any_line_ending(spark, tmp_path):
     (tmp_path / "part.tsv").write_bytes(b"a\t1\r\nb\t?\r\n\r\nc\t3")
-    rows = read_delimited(spark, str(tmp_path), "id string, n int", TAB, splittable=True)
+    rows = read_delimited(spark, str(tmp_path), "id string, n int", TAB)
     assert_rows(rows, [("a", 1), ("b", None), ("c", 3)])
 
 

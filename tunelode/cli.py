@@ -1,4 +1,4 @@
-"""Command line: list the jobs, or run one on a folder of tables."""
+"""Command line: run a job on a folder of tables, or take in files that others have delivered."""
 
 from __future__ import annotations
 
@@ -10,12 +10,32 @@ import pkgutil
 from collections.abc import Sequence
 
 from tunelode import plans
+from tunelode.plans.archive import inventory_folder
 from tunelode.plans.base import JOBS, Job
+from tunelode.plans.cleaning import clean_genre_files
+from tunelode.plans.deliveries import import_plays, import_tracks
 from tunelode.session import build_session
 from tunelode.sources.filesystem import require_absent
 
 PREVIEW_ROWS = 20
 
+# The commands that start from files, each with its options in the order of its parameters.
+FILE_COMMANDS = {
+    "inventory": (inventory_folder, ["folder"]),
+    "import-plays": (import_plays, ["plays", "mismatches"]),
+    "import-tracks": (import_tracks, ["features", "attributes", "genres", "mismatches"]),
+    "clean-genres": (clean_genre_files, ["genres", "mismatches"]),
+}
+INPUT_HELP = {
+    "data": "folder that holds <table>.parquet",
+    "folder": "the folder to inspect; it is left untouched",
+    "plays": "folder of tab-separated lines with a user, a song and a count",
+    "features": "folder of comma-separated measurements",
+    "attributes": "file with the name and type of each feature column",
+    "genres": "folder of tab-separated lines with a track and a genre",
+    "mismatches": "file or folder with the fixed-width list of wrongly matched songs",
+}
+
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name."""
@@ -30,38 +50,49 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        purposes = {name: inspect.getdoc(jobs[name]).splitlines()[0] for name in sorted(jobs)}
-        print("".join(f"{name:32}{purpose}\n" for name, purpose in purposes.items()), end="")
-        return
-    if options.job not in jobs:
+        print("".join(f"{name:32}{_purpose(jobs[name])}\n" for name in sorted(jobs)), end="")
+    elif options.command in FILE_COMMANDS:
+        _run(*FILE_COMMANDS[options.command], options)
+    elif options.job not in jobs:
         parser.error(f"there is no job {options.job!r}; `list` shows them all")
-    function = jobs[options.job]
-    if options.output and "output_dir" not in inspect.signature(function).parameters:
+    elif options.output and "output_dir" not in inspect.signature(jobs[options.job]).parameters:
         parser.error(f"{options.job} leaves no files; use --save to keep its result")
-    _run(function, options)
+    else:
+        _run(jobs[options.job], ["data"], options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tunelode", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job and what it does")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job")
-    run.add_argument("--data", required=True, help="folder that holds <table>.parquet")
-    run.add_argument("--output", help="folder for the job's exports, models, state and report")
-    run.add_argument("--save", help="new folder for the result as Parquet, instead of a preview")
-    run.add_argument("--master", help="Spark master, if not left to spark-submit")
+
+    def add_command(name: str, purpose: str, inputs: list[str]) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose)
+        for option in inputs:
+            command.add_argument(f"--{option}", required=True, help=INPUT_HELP[option])
+        command.add_argument("--output", help="folder for exports, models, state and the report")
+        command.add_argument("--save", help="new folder for the result, instead of a preview")
+        command.add_argument("--master", help="Spark master, if not left to spark-submit")
+        return command
+
+    add_command("run", "run one job", ["data"]).add_argument("job")
+    for name, (function, inputs) in FILE_COMMANDS.items():
+        add_command(name, _purpose(function), inputs)
     return parser
 
 
-def _run(function: Job, options: argparse.Namespace) -> None:
+def _purpose(function: Job) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _run(function: Job, inputs: list[str], options: argparse.Namespace) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(options.master)
     if options.save:
         require_absent(spark, options.save)
     outputs = {"output_dir": options.output} if options.output else {}
-    result = function(spark, options.data, **outputs)
+    result = function(spark, *(getattr(options, name) for name in inputs), **outputs)
     if options.save:
         result.write.parquet(options.save)
     else:

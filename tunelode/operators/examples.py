@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tunelode.functions.ids import track_id_of
-from tunelode.functions.numbers import all_finite, as_array, present
+from tunelode.functions.numbers import all_finite, as_array, present, quoted
 from tunelode.operators.cleaning import remove_tracks
 from tunelode.operators.joins import balanced_join
 from tunelode.operators.ordering import number_rows
@@ -25,12 +27,12 @@ def binary_label(genre: str = "genre", positive: str = ELECTRONIC) -> Column:
     return F.col(genre).eqNullSafe(positive).cast("int")
 
 
-def pack_features(measurements: DataFrame) -> DataFrame:
-    """``(instance_name, features, complete)``: the numeric columns, and whether all are finite."""
+def pack_features(measurements: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``(*keep, instance_name, features, complete)``: all numbers, and whether they are finite."""
     # Exploding a single element stops Spark from copying every column into each later filter,
     # which would make the generated method too long for the JVM to compile.
     features = F.explode(F.array(as_array(numeric_columns(measurements))))
-    packed = measurements.select("instance_name", features.alias("features"))
+    packed = measurements.select(*map(quoted, keep), "instance_name", features.alias("features"))
     return packed.withColumn("complete", all_finite("features"))
 
 

@@ -5,13 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelode.functions.numbers import is_finite, or_zero, quoted
 from tunelode.functions.text import DECIMAL_PATTERN, matches, parse_decimal
-from tunelode.session import small_frame
-from tunelode.sources.attributes import Attribute, FeatureSets, schema_of
+from tunelode.sources.attributes import (
+    COLUMN_TYPES,
+    Attribute,
+    FeatureSets,
+    load_feature_sets,
+    schema_of,
+)
 
 OK = "ok"
 
@@ -32,35 +37,35 @@ def add_verdict(lines: DataFrame, feature_sets: FeatureSets) -> DataFrame:
     return lines.withColumn("verdict", F.coalesce(*verdicts, F.lit("unknown_set")))
 
 
-def to_typed_rows(lines: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
-    """Checked lines of one set as a table with a typed column per attribute."""
+def to_typed_rows(
+    lines: DataFrame, attributes: Sequence[Attribute], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Checked lines of one set as the columns in ``keep`` and a typed column per attribute."""
     columns = [
         f"try_cast(get(_fields, {i}) AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
         for i, field in enumerate(schema_of(attributes))
     ]
-    return lines.select(_fields().alias("_fields")).selectExpr(*columns)
+    return lines.select(*keep, _fields().alias("_fields")).selectExpr(*keep, *columns)
 
 
-def profile_attributes(lines: DataFrame, feature_sets: FeatureSets) -> DataFrame:
+def profile_attributes(lines: DataFrame, attributes: DataFrame) -> DataFrame:
     """Per attribute: its type, its set's non-blank lines, its usable fields and their range.
 
     A usable field is non-empty text or a finite number. All sets are profiled in one pass.
     """
-    attributes = small_frame(
-        lines.sparkSession,
-        [
-            (name, position, a.line_no, a.name, a.column_type.simpleString(), a.is_numeric)
-            for name, own_attributes in feature_sets.items()
-            for position, a in enumerate(own_attributes)
-        ],
-        "feature_set string, position int, line_no bigint, attr_name string, column_type string, "
-        "is_numeric boolean",
-    )
-    width = max(map(len, feature_sets.values()), default=1)
+    types = [
+        F.when(F.upper("attr_type") == name, column_type.simpleString())
+        for name, column_type in COLUMN_TYPES.items()
+    ]
+    position = F.row_number().over(Window.partitionBy("feature_set").orderBy("line_no")) - 1
+    attributes = attributes.withColumn("column_type", F.coalesce(*types))
+    # Loading the first attribute of an unknown type raises the error that names it.
+    load_feature_sets(attributes.where(F.isnull("column_type")).limit(1))
+    attributes = attributes.withColumn("position", position)
     number = F.when(is_finite("number"), F.col("number"))
     by_position = (
-        lines.where(F.col("feature_set").isin(list(feature_sets)) & ~_is_blank())
-        .select("feature_set", F.posexplode(F.slice(_fields(), 1, width)).alias("position", "text"))
+        lines.where(~_is_blank())
+        .select("feature_set", F.posexplode(_fields()).alias("position", "text"))
         .withColumn("number", parse_decimal(F.col("text")))
         .groupBy("feature_set", "position")
         .agg(
@@ -71,7 +76,7 @@ def profile_attributes(lines: DataFrame, feature_sets: FeatureSets) -> DataFrame
             F.max(number).alias("maximum"),
         )
     )
-    numeric = F.col("is_numeric")
+    numeric = F.col("column_type") == "double"
     return attributes.join(by_position, ["feature_set", "position"], "left").select(
         "feature_set",
         "line_no",

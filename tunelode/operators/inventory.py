@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelode.session import small_frame
+from tunelode.sources.file_tree import FILE, FOLDER, HIDDEN_SEGMENT
+
 ROOT_FOLDER = "."
 
 
@@ -21,6 +24,30 @@ def folder_totals(files: DataFrame) -> DataFrame:
     )
 
 
+def tree_totals(entries: DataFrame) -> DataFrame:
+    """``(path, kind, depth, hidden, files, bytes, line_count)`` for each entry and for the root.
+
+    ``entries`` is a listing with line counts. A folder's figures cover all files beneath it.
+    """
+    segments = F.split("file_path", "/")
+    is_file = F.col("kind") == FILE
+    credited = entries.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(segments)))).select(
+        F.array_join(F.slice(segments, 1, F.col("depth")), "/").alias("path"),
+        F.when(F.col("depth") == F.size(segments), F.col("kind")).otherwise(FOLDER).alias("kind"),
+        "depth",
+        is_file.cast("long").alias("files"),
+        "bytes",
+        "line_count",
+    )
+    root = small_frame(entries.sparkSession, [("", FOLDER, 0, 0, 0, 0)], credited.schema.toDDL())
+    return (
+        credited.union(root)
+        .groupBy("path", "kind", "depth", F.col("path").rlike(HIDDEN_SEGMENT).alias("hidden"))
+        .agg(*(F.sum(name).alias(name) for name in ("files", "bytes", "line_count")))
+        .replace("", ROOT_FOLDER, "path")
+    )
+
+
 def dataset_totals(inventory: DataFrame) -> DataFrame:
     """``(dataset, files, line_count)`` over the files of each dataset."""
     return inventory.groupBy("dataset").agg(

@@ -4,13 +4,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelode.operators.inventory import dataset_totals, folder_totals
+from tunelode.operators.inventory import dataset_totals, folder_totals, tree_totals
 from tunelode.plans.base import Output, job
 from tunelode.sources.delimited import export_csv
-from tunelode.sources.file_tree import list_data_files, restore_tree, take_inventory
+from tunelode.sources.file_tree import (
+    count_lines,
+    list_data_files,
+    restore_tree,
+    take_inventory,
+    walk_tree,
+)
+from tunelode.sources.filesystem import qualified
 from tunelode.sources.tables import read_table
 
 
+def restore_archive(spark: SparkSession, data_dir: str, output: Output) -> str:
+    """Lay the archived files out under ``tree``, byte for byte, and return that folder."""
+    root = output.path("tree")
+    restore_tree(read_table(spark, data_dir, "archive_files"), root)
+    return root
+
+
+def inventory_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """List all files and folders in ``folder``, hidden and empty ones too, with sizes and lines.
+
+    The listing is left as CSV in ``listing``. The folder itself isn't touched, so it can't hold that.
+    """
+    output = Output(spark, output_dir)
+    if qualified(spark, output.path("listing")).startswith(f"{qualified(spark, folder)}/"):
+        raise ValueError(f"the report can't be written inside {folder}")
+    totals = tree_totals(count_lines(walk_tree(spark, folder), folder))
+    return export_csv(totals, output.path("listing"), header=True)
+
+
+@job
+def inventory_existing_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Take stock of every folder and file, hidden, empty and half-copied ones too."""
+    output = Output(spark, output_dir)
+    return inventory_folder(spark, restore_archive(spark, data_dir, output), output.folder)
+
+
 @job
 def archive_inventory(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -20,7 +55,7 @@ def archive_inventory(
     The listing is left as CSV in ``inventory``.
     """
     output = Output(spark, output_dir)
-    inventory = take_inventory(spark, _restore(spark, data_dir, output))
+    inventory = take_inventory(spark, restore_archive(spark, data_dir, output))
     return export_csv(inventory, output.path("inventory"), header=True)
 
 
@@ -33,14 +68,14 @@ def dataset_line_counts(
     The totals are left as CSV in ``line_counts``.
     """
     output = Output(spark, output_dir)
-    totals = dataset_totals(take_inventory(spark, _restore(spark, data_dir, output)))
+    totals = dataset_totals(take_inventory(spark, restore_archive(spark, data_dir, output)))
     return export_csv(totals, output.path("line_counts"), header=True)
 
 
 @job
 def folder_sizes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show how many data files and stored bytes lie beneath every folder; the root is ``.``."""
-    root = _restore(spark, data_dir, Output(spark, output_dir))
+    root = restore_archive(spark, data_dir, Output(spark, output_dir))
     return folder_totals(list_data_files(spark, root))
 
 
@@ -54,9 +89,3 @@ SELECT if(depth = 0, '.', array_to_string(segments[1:depth], '/')) AS folder, de
     count(*) AS files, sum(bytes)::BIGINT AS bytes
 FROM ancestors GROUP BY ALL
 """
-
-
-def _restore(spark: SparkSession, data_dir: str, output: Output) -> str:
-    root = output.path("tree")
-    restore_tree(read_table(spark, data_dir, "archive_files"), root)
-    return root

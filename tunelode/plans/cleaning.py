@@ -24,7 +24,7 @@ from tunelode.session import run_concurrently
 from tunelode.sources.delimited import (
     TAB,
     export_csv,
-    read_delimited,
+    read_delivery,
     read_lines,
     write_delimited,
     write_lines,
@@ -32,20 +32,25 @@ from tunelode.sources.delimited import (
 from tunelode.sources.tables import SCHEMAS, read_table
 
 
+def read_mismatch_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(song_id, track_id)`` for each line of the mismatch list in a file or folder."""
+    return parse_fixed_width(read_lines(spark, path), MISMATCH_LAYOUT)
+
+
 def clean_play_files(
     spark: SparkSession,
     plays_path: str,
     mismatch_path: str,
     output_dir: str | None = None,
-    splittable: bool = False,
+    exported: bool = False,
 ) -> DataFrame:
     """The plays in tab-separated files whose song isn't in the mismatch files; reports how many.
 
-    Set ``splittable`` if the plays come in a few very large files; see ``read_delimited``.
+    Set ``exported`` if this library wrote the files; see ``read_delivery``.
     """
     output = Output(spark, output_dir)
-    plays = read_delimited(spark, plays_path, SCHEMAS["plays"], TAB, splittable=splittable)
-    cleaned = remove_songs(plays, _read_mismatch_files(spark, mismatch_path))
+    plays = read_delivery(spark, plays_path, SCHEMAS["plays"], TAB, exported)
+    cleaned = remove_songs(plays, read_mismatch_files(spark, mismatch_path))
     output.report(rows_left=cleaned.count())
     return cleaned
 
@@ -55,12 +60,12 @@ def clean_genre_files(
     genres_path: str,
     mismatch_path: str,
     output_dir: str | None = None,
-    splittable: bool = False,
+    exported: bool = False,
 ) -> DataFrame:
     """Export to ``genres`` the tab-separated labels whose track isn't in the mismatch files."""
     output = Output(spark, output_dir)
-    genres = read_delimited(spark, genres_path, SCHEMAS["track_genres"], TAB, splittable=splittable)
-    cleaned = remove_tracks(genres, _read_mismatch_files(spark, mismatch_path))
+    genres = read_delivery(spark, genres_path, SCHEMAS["track_genres"], TAB, exported)
+    cleaned = remove_tracks(genres, read_mismatch_files(spark, mismatch_path))
     exported = export_csv(cleaned, output.path("genres"))
     output.report(distinct_tracks=exported.agg(F.count_distinct("track_id")).first()[0])
     return exported
@@ -70,7 +75,8 @@ def clean_genre_files(
 def clean_plays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Remove the plays of wrongly matched songs, working from files in the delivery format."""
     output = Output(spark, output_dir)
-    return clean_play_files(spark, *_deliver(spark, data_dir, "plays", output), output.folder)
+    paths = _deliver(spark, data_dir, "plays", output)
+    return clean_play_files(spark, *paths, output.folder, exported=True)
 
 
 CLEAN_PLAYS_SQL = f"WITH {MISMATCHES} SELECT * FROM plays ANTI JOIN mismatches USING (song_id)"
@@ -81,7 +87,7 @@ def clean_genres(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Export the labels of well-matched tracks, working from files in the delivery format."""
     output = Output(spark, output_dir)
     paths = _deliver(spark, data_dir, "track_genres", output)
-    return clean_genre_files(spark, *paths, output.folder)
+    return clean_genre_files(spark, *paths, output.folder, exported=True)
 
 
 CLEAN_GENRES_SQL = f"""
@@ -224,10 +230,6 @@ FROM marked WHERE user_id IS NOT NULL GROUP BY user_id HAVING removed_rows > 0
 """
 
 
-def _read_mismatch_files(spark: SparkSession, path: str) -> DataFrame:
-    return parse_fixed_width(read_lines(spark, path), MISMATCH_LAYOUT)
-
-
 def _deliver(spark: SparkSession, data_dir: str, table: str, output: Output) -> tuple[str, str]:
     """Write a table and the mismatch list in the format of a delivery; return their folders."""
     table_path, list_path = output.path(f"raw/{table}"), output.path("raw/mismatches")

@@ -85,7 +85,7 @@ FROM inspected
 def profile_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the type, fill and range of every column of every feature set."""
     lines = read_table(spark, data_dir, "feature_lines")
-    return profile_attributes(lines, _read_feature_sets(spark, data_dir))
+    return profile_attributes(lines, read_table(spark, data_dir, "feature_attributes"))
 
 
 PROFILE_FEATURE_SETS_SQL = f"""
@@ -122,7 +122,7 @@ def export_rhythm_features(
     measurements = read_table(spark, data_dir, "audio_features")
     write_delimited(measurements.select([a.name for a in attributes]), data_path)
     write_attribute_file(spark, attributes, attribute_path)
-    return read_with_attributes(spark, attribute_path, data_path)
+    return read_with_attributes(spark, attribute_path, data_path, exported=True)
 
 
 EXPORT_RHYTHM_FEATURES_SQL = f"SELECT {COMPONENT_LIST}, instance_name FROM audio_features"

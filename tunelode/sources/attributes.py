@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
-from tunelode.sources.delimited import DIALECT, read_delimited
+from tunelode.sources.delimited import DIALECT, read_delivery
 from tunelode.sources.filesystem import create_file, literal_path
 from tunelode.sources.tables import InvalidInputError
 
@@ -84,12 +84,17 @@ def read_attribute_file(spark: SparkSession, path: str, feature_set: str) -> Dat
     )
 
 
+def load_attribute_file(spark: SparkSession, path: str) -> list[Attribute]:
+    """The attributes in one file, in column order."""
+    feature_sets = load_feature_sets(read_attribute_file(spark, path, path))
+    if not feature_sets:
+        raise InvalidInputError(f"{path} lists no attributes")
+    return feature_sets[path]
+
+
 def read_with_attributes(
-    spark: SparkSession, attribute_path: str, data_path: str, splittable: bool = False
+    spark: SparkSession, attribute_path: str, data_path: str, exported: bool = False
 ) -> DataFrame:
-    """``read_delimited`` for feature files, typed by their attribute file; ``?`` becomes null."""
-    feature_sets = load_feature_sets(read_attribute_file(spark, attribute_path, attribute_path))
-    if not feature_sets:
-        raise InvalidInputError(f"{attribute_path} lists no attributes")
-    schema = schema_of(feature_sets[attribute_path])
-    return read_delimited(spark, data_path, schema, splittable=splittable)
+    """``read_delivery`` for feature files, typed by their attribute file; ``?`` becomes null."""
+    schema = schema_of(load_attribute_file(spark, attribute_path))
+    return read_delivery(spark, data_path, schema, ",", exported)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from tunelode.functions.numbers import quoted
 from tunelode.sources.filesystem import literal_path, require_absent
 
 TAB = "\t"
+# Readers take this character for an encoding mark, and drop it, at the very start of a file.
+BYTE_ORDER_MARK = "\ufeff"
 
 # Quotes are doubled as in RFC 4180, and nothing is trimmed. Null is written as an empty field and
 # the empty string as a pair of quotes.
@@ -29,8 +34,13 @@ MAX_FILE_ROWS = 2_000_000
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False) -> None:
     """Write a folder of files. A sorted DataFrame stays sorted across them in name order."""
     require_absent(df.sparkSession, path)
-    writer = df.write.options(**DIALECT, maxRecordsPerFile=MAX_FILE_ROWS)
-    writer.csv(path, sep=sep, header=header, lineSep="\n")
+    if header or not isinstance(df.schema[0].dataType, StringType):
+        writer = df.write.options(**DIALECT, maxRecordsPerFile=MAX_FILE_ROWS)
+        writer.csv(path, sep=sep, header=header, lineSep="\n")
+    else:
+        # These files begin with a text value, and Spark's writer can't be told to quote a mark.
+        rows = df.select(F.concat_ws(sep, *(_field(name, sep) for name in df.columns)))
+        rows.write.option("maxRecordsPerFile", MAX_FILE_ROWS).text(path)
 
 
 def read_delimited(
@@ -39,39 +49,75 @@ def read_delimited(
     schema: StructType | str | None = None,
     sep: str = ",",
     header: bool = False,
-    splittable: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read delimited files without inferring any type; an unreadable number becomes null.
 
     With a header and no schema, every column is text. With both, a header that disagrees with the
     schema is an error.
 
-    By default each file is parsed by one task, which gives back exactly what ``write_delimited``
-    wrote, line breaks inside values included. Set ``splittable`` for very large files from
-    elsewhere: many tasks then share a file, any line ending ends a row, and blank rows are skipped.
+    Any line ending ends a row, so a stray quote can't affect other rows, and many tasks share a
+    large file. Blank rows are skipped. Set ``multiline`` to get back exactly what ``write_delimited``
+    wrote, line breaks inside values included; each file is then parsed by one task.
     """
     if schema is None and not header:
         raise ValueError("files without a header need a schema")
     reader = spark.read.options(**DIALECT, nullValue=UNUSED_NULL_MARKER, enforceSchema=False)
-    if not splittable:
+    if multiline:
         reader = reader.options(multiLine=True, lineSep="\n")
     return reader.csv(literal_path(path), schema=schema, sep=sep, header=header)
 
 
+def read_delivery(
+    spark: SparkSession, path: str, schema: StructType | str, sep: str, exported: bool = False
+) -> DataFrame:
+    """Headerless files by ``split_fields``; or, if they were ``exported`` here, as they were written."""
+    if exported:
+        return read_delimited(spark, path, schema, sep, multiline=True)
+    return split_fields(read_lines(spark, path), schema, sep)
+
+
+def split_fields(lines: DataFrame, schema: StructType | str, sep: str) -> DataFrame:
+    """A typed row for each line that isn't blank, split at every separator.
+
+    Quotes are ordinary characters. Missing, empty and unreadable fields become null, and extra
+    fields are ignored.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = F.split("line_text", re.escape(sep), len(schema) + 1).alias("_fields")
+    columns = [
+        f"try_cast(nullif(get(_fields, {i}), '') AS {f.dataType.simpleString()}) AS {quoted(f.name)}"
+        for i, f in enumerate(schema)
+    ]
+    return lines.where(F.col("line_text").rlike(r"[^ \t]")).select(fields).selectExpr(*columns)
+
+
 def export_csv(df: DataFrame, path: str, header: bool = False) -> DataFrame:
     """Write ``df`` as CSV and return the written rows, with the types they had."""
     write_delimited(df, path, header=header)
-    return read_delimited(df.sparkSession, path, df.schema, header=header)
+    return read_delimited(df.sparkSession, path, df.schema, header=header, multiline=True)
 
 
 def write_lines(lines: DataFrame, path: str, packed: bool = False) -> None:
     """Write the ``line_text`` column as text files, gzip-packed on request. Null is no line."""
     require_absent(lines.sparkSession, path)
-    text = lines.select("line_text").dropna()
-    text.write.text(path, compression="gzip" if packed else "none")
+    text = F.col("line_text")
+    # Each partition is one file. If its first line begins with a mark, readers get another to drop.
+    is_first = F.monotonically_increasing_id() % 2**33 == 0
+    extra_mark = F.when(is_first & text.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    marked = lines.where(text.isNotNull()).select(F.concat_ws("", extra_mark, text))
+    marked.write.option("maxRecordsPerFile", 0).text(path, compression="gzip" if packed else "none")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all packed and plain files under ``path``, as a ``line_text`` column."""
     lines = spark.read.text(literal_path(path), recursiveFileLookup=True)
     return lines.select(F.col("value").alias("line_text"))
+
+
+def _field(name: str, sep: str) -> Column:
+    """A column's value in the ``DIALECT``."""
+    text = F.col(quoted(name)).cast("string")
+    needs_quotes = text.rlike(rf'\A\z|\A{BYTE_ORDER_MARK}|["\r\n]|{re.escape(sep)}')
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(needs_quotes, in_quotes).otherwise(F.coalesce(text, F.lit("")))

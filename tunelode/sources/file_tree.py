@@ -1,30 +1,46 @@
 """Delivery trees: folders of packed and plain text files, grouped into datasets.
 
 A data file has at least one byte and no path segment that starts with ``_`` or ``.``. Its dataset
-is the first segment of its path below the root.
+is the first segment of its path below the root. Only a name ending in ``.gz`` means packed. LF, CRLF
+or CR ends a line; blank lines count, and so does a last line without an ending.
+
+Executors list and read the trees. Spark's file sources would hold the whole listing in one process,
+and silently pass over empty, hidden and half-copied files.
 """
 
 from __future__ import annotations
 
+import codecs
+import io
 import re
+import sys
 import uuid
+from collections import deque
 from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelode.functions.numbers import or_zero
-from tunelode.sources.filesystem import literal_path, make_folder, qualified, require_absent
+from tunelode.session import materialize, small_frame
+from tunelode.sources.filesystem import exists, make_folder, qualified, require_absent
+
+# Tasks carry what they use of this module with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
+FILE, FOLDER, UNLISTED = "file", "folder", "unlisted"
+ENTRY_SCHEMA = "file_path string, kind string, bytes bigint"
 HIDDEN_SEGMENT = r"(^|/)[_.]"
 
-# Only `.gz` means packed in a delivery, but Spark's text source would also unpack these.
-OTHER_CODEC_SUFFIX = r"(?i)\.(?:bz2|deflate|gzip|lz4|snappy|zst|zstd)$|\.(?-i:GZ|Gz|gZ)$"
-LINE_PATTERN = r"[^\r\n]*+(?:\r\n|\r|\n)|[^\r\n]++"
+# A task that has listed this many entries hands its remaining folders on, to be spread over others.
+TASK_ENTRIES = 5000
+# A plain file is read in ranges of this size, each by a task of its own.
+RANGE_BYTES = 64 * 2**20
+READ_BYTES = 4 * 2**20
 
 
 def restore_tree(files: DataFrame, root: str) -> None:
@@ -35,7 +51,7 @@ def restore_tree(files: DataFrame, root: str) -> None:
     spark = files.sparkSession
     require_absent(spark, root)
     make_folder(spark, root)
-    root_uri = quote(re.sub("^s3[an]:", "s3:", qualified(spark, root)), safe="/:@")
+    root_uri = _uri(spark, root)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(root_uri)
@@ -55,56 +71,135 @@ def restore_tree(files: DataFrame, root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def walk_tree(spark: SparkSession, root: str, task_entries: int = TASK_ENTRIES) -> DataFrame:
+    """``(file_path, kind, bytes)`` of every file and folder below ``root``, each listed once."""
+    if not exists(spark, root):
+        raise FileNotFoundError(f"{root} doesn't exist")
+    root_uri = _uri(spark, root)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(root_uri)
+        waiting = deque(path for batch in batches for path in batch["file_path"].to_pylist())
+        given, listed = len(waiting), 0
+        while waiting and (given > 0 or listed < task_entries):
+            folder, entries = waiting.popleft(), []
+            for info in system.get_file_info(FileSelector(f"{base}/{folder}")):
+                path = f"{folder}/{info.base_name}".lstrip("/")
+                kind = FOLDER if info.type == FileType.Directory else FILE
+                entries.append({"file_path": path, "kind": kind, "bytes": info.size or 0})
+            waiting.extend(entry["file_path"] for entry in entries if entry["kind"] == FOLDER)
+            given, listed = given - 1, listed + len(entries)
+            yield from pa.Table.from_pylist(entries).to_batches()
+        left = [{"file_path": path, "kind": UNLISTED, "bytes": 0} for path in waiting]
+        yield from pa.Table.from_pylist(left).to_batches()
+
+    listings, unlisted, count = [], small_frame(spark, [("",)], "file_path string"), 1
+    while count:
+        spread = unlisted.repartition(min(count, 4 * spark.sparkContext.defaultParallelism))
+        listings.append(materialize(spread.mapInArrow(list_folders, ENTRY_SCHEMA)))
+        unlisted = listings[-1].where(F.col("kind") == UNLISTED)
+        count = unlisted.count()
+    return reduce(DataFrame.union, listings).where(F.col("kind") != UNLISTED)
+
+
 def list_data_files(spark: SparkSession, root: str) -> DataFrame:
     """``(file_path, dataset, depth, bytes)`` of each data file, without opening any."""
-    return _describe_files(_scan(spark, root, "binaryFile"), _relative_path(spark, root))
+    is_data = (F.col("kind") == FILE) & (F.col("bytes") > 0)
+    return (
+        walk_tree(spark, root)
+        .where(is_data & ~F.col("file_path").rlike(HIDDEN_SEGMENT))
+        .select(
+            "file_path",
+            F.substring_index("file_path", "/", 1).alias("dataset"),
+            F.size(F.split("file_path", "/")).alias("depth"),
+            "bytes",
+        )
+    )
 
 
 def take_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """The data files with their ``line_count`` after unpacking.
+    """The data files with their ``line_count``."""
+    return count_lines(list_data_files(spark, root), root)
 
-    LF, CRLF or CR ends a line. Blank lines count, and so does a last line without an ending.
-    """
-    file_path = _relative_path(spark, root)
-    whole_files = _scan(spark, root, "binaryFile")
-    misleading_name = F.col("_metadata.file_name").rlike(OTHER_CODEC_SUFFIX)
-    by_reading_lines = (
-        _scan(spark, root, "text")
-        .where(~misleading_name)
-        .groupBy("uri")
-        .agg(F.count("*").alias("line_count"))
-    )
-    by_reading_bytes = whole_files.where(misleading_name).select(
-        "uri",
-        F.regexp_count(F.col("content").cast("string"), F.lit(LINE_PATTERN)).alias("line_count"),
-    )
-    line_counts = by_reading_lines.unionByName(by_reading_bytes).select(file_path, "line_count")
-    return (
-        _describe_files(whole_files, file_path)
-        .join(line_counts, "file_path", "left")
-        .withColumn("line_count", or_zero("line_count"))
-    )
 
+def count_lines(files: DataFrame, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Add ``line_count`` to listed files. It is null for a packed file that can't be unpacked."""
+    root_uri = _uri(files.sparkSession, root)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(root_uri)
+        for batch in batches:
+            counts = [_count_lines(system, base, part) for part in batch.to_pylist()]
+            yield batch.append_column("lines", pa.array(counts, pa.int64()))
+
+    parts = _byte_ranges(files, range_bytes)
+    counted = parts.mapInArrow(count, f"{parts.schema.toNullable().toDDL()}, lines bigint")
+    return counted.groupBy(files.columns).agg(F.sum("lines").alias("line_count"))
+
+
+def read_delivered_lines(
+    spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """``(file_path, line_text)`` for all data files, without a file's leading byte order mark."""
+    root_uri = _uri(spark, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(root_uri)
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            mark = b"" if part["start"] else codecs.BOM_UTF8
+            for block in _whole_lines(system, base, part):
+                lines, mark = pa.array(block.removeprefix(mark).splitlines(), pa.binary()), b""
+                paths = pa.repeat(part["file_path"], len(lines))
+                yield pa.record_batch({"file_path": paths, "line_text": lines})
 
-def _scan(spark: SparkSession, root: str, source: str) -> DataFrame:
-    files = spark.read.load(literal_path(root), format=source, recursiveFileLookup=True)
-    return files.withColumn("uri", F.col("_metadata.file_path"))
+    parts = _byte_ranges(list_data_files(spark, root), range_bytes)
+    lines = parts.mapInArrow(read, "file_path string, line_text binary")
+    return lines.withColumn("line_text", F.make_valid_utf8(F.col("line_text").cast("string")))
 
 
-def _relative_path(spark: SparkSession, root: str) -> Column:
-    root_depth = re.sub(SCHEME_AND_HOST, "", qualified(spark, root)).rstrip("/").count("/")
-    below_root = F.regexp_replace("uri", rf"{SCHEME_AND_HOST}(?:/[^/]+){{{root_depth}}}/", "")
-    return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("file_path")
+def _uri(spark: SparkSession, root: str) -> str:
+    return quote(re.sub("^s3[an]:", "s3:", qualified(spark, root)), safe="/:@")
 
 
-def _describe_files(whole_files: DataFrame, file_path: Column) -> DataFrame:
+def _byte_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
+    """``files`` with a ``start`` and ``end``, spread over tasks. A packed file is one open range."""
+    size, is_packed = F.col("bytes"), F.col("file_path").endswith(".gz")
+    last_start = F.when(is_packed | (size == 0), 0).otherwise(size - 1)
+    starts = F.sequence(F.lit(0).cast("long"), last_start, F.lit(range_bytes).cast("long"))
+    total = files.agg(F.sum(size)).first()[0] or 0
     return (
-        whole_files.select(file_path, F.col("length").alias("bytes"))
-        .where((F.col("bytes") > 0) & ~F.col("file_path").rlike(HIDDEN_SEGMENT))
-        .select(
-            "file_path",
-            F.substring_index("file_path", "/", 1).alias("dataset"),
-            F.size(F.split("file_path", "/")).alias("depth"),
-            "bytes",
-        )
+        files.withColumn("start", F.explode(starts))
+        .withColumn("end", F.when(is_packed, sys.maxsize).otherwise(F.col("start") + range_bytes))
+        .repartition(max(total // range_bytes, files.sparkSession.sparkContext.defaultParallelism))
     )
+
+
+def _whole_lines(system: FileSystem, base: str, part: dict) -> Iterator[bytes]:
+    """Blocks of the lines that begin after ``start``, or at 0, and no later than ``end``."""
+    if not part["bytes"]:
+        return
+    path, position = f"{base}/{part['file_path']}", part["start"]
+    if path.endswith(".gz"):
+        stream = system.open_input_stream(path, compression="gzip")
+    else:
+        stream = system.open_input_file(path)
+        stream.seek(position)
+    # Latin-1 makes characters and bytes the same, while the wrapper finds all three line endings.
+    with io.TextIOWrapper(stream, "latin-1", newline="") as text:
+        position += len(text.readline()) if position else 0
+        while position <= part["end"]:
+            block = text.read(min(READ_BYTES, part["end"] - position)) + text.readline()
+            if not block:
+                return
+            position += len(block)
+            yield block.encode("latin-1")
+
+
+def _count_lines(system: FileSystem, base: str, part: dict) -> int | None:
+    try:
+        return sum(len(block.splitlines()) for block in _whole_lines(system, base, part))
+    except OSError as error:
+        # Arrow reports damaged content with the same exception as a failure to reach the file.
+        if not re.search("zlib|Truncated compressed", str(error)):
+            raise
+        return None
