@@ -78,15 +78,17 @@ def drop_copies(docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS) ->
 
 def refine(docs: DataFrame, prefix_characters: int) -> tuple[DataFrame, DataFrame]:
     """The rows that need their full hash, and those that length or beginning proves unique."""
+    length = F.octet_length("text")
     outlines = docs.select(doc_id(), normalized_text().alias("text")).select(
         "doc_id",
-        F.octet_length("text").alias("length"),
-        F.xxhash64(F.substring("text", 1, prefix_characters)).alias("prefix"),
+        length.alias("length"),
+        # A key of its own keeps this step from reusing the partitions of a crowded length.
+        F.xxhash64(length, F.substring("text", 1, prefix_characters)).alias("prefix"),
     )
     survivors = materialize(outlines)
-    for keys in (["length"], ["length", "prefix"]):
-        shared = survivors.groupBy(keys).count().where(F.col("count") > 1)
-        survivors = lookup(survivors, shared.select(keys), keys, "left_semi")
+    for key in ("length", "prefix"):
+        shared = survivors.groupBy(key).count().where(F.col("count") > 1)
+        survivors = lookup(survivors, shared.select(key), key, "left_semi")
     return split_by_ids(docs, survivors)
 
 
