@@ -62,7 +62,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (-(2**63), edited(common, 100)),
         (2**63 - 1, common),
         (6, "12 + 34 = 46"),
-        (7, "naïve café \U0001f3b5 \x00 漢字かな İ ß <|endoftext|>"),
+        (7, "naïve café \U0001f3b5 \x00 漢字かな\u2003İ ß <|endoftext|>"),
         (8, "x" * 100_000),
         (9, "la " * 3000),
         (10, long),

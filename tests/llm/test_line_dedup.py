@@ -37,7 +37,7 @@ def are_candidates(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.text("abé\U0001f3b5", max_size=25), st.text("abé", max_size=25), st.sampled_from([1, 4, 99]))
+@given(st.text("ab é\U0001f3b5"), st.text("ab é"), st.sampled_from([1, 4, 99]))
 def test_edit_distance_equals_the_full_table(left, right, strip):
     row = list(range(len(right) + 1))
     for a in left:
@@ -47,6 +47,8 @@ def test_edit_distance_equals_the_full_table(left, right, strip):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(edits, "STRIP_CHARACTERS", strip)
         assert edits.edit_distance(left, right) == row[-1]
+    assert edits.cost_by_words(left, right) >= row[-1]
+    assert edits.are_similar(left, right, 0.5) == (2 * row[-1] <= max(len(left), len(right)))
 
 
 def test_most_lines_with_one_word_changed_become_candidates():
@@ -80,11 +82,11 @@ def test_one_occurrence_of_each_connected_group_stays(spark):
     # The same words in another order have the same fingerprint, but aren't similar.
     lines += [" ".join(chance.sample(banner.split(), 300)) for _ in range(3)]
     lines += [prose(number, 12) for number in range(10)]
-    assert edits.edit_similarity(lines[30], lines[79]) < MIN_SIMILARITY
+    assert not edits.are_similar(lines[30], lines[79], MIN_SIMILARITY)
     similar = [
         (n, n + 1)
         for n in range(len(lines) - 1)
-        if edits.edit_similarity(lines[n], lines[n + 1]) >= MIN_SIMILARITY
+        if edits.are_similar(lines[n], lines[n + 1], MIN_SIMILARITY)
     ]
     groups = classes_of(len(lines), similar)
 

@@ -22,7 +22,7 @@ from tunelode.llm.tokenizer import Encoder, tokenizer_path
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0 　.,'!7aZséΣİж漢́\x00\U0001f3b5",
+    *" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,'!7aZséΣİж漢\u0301\x00\U0001f3b5",
     *("  ", " the", "'re", "<|endoftext|>", "<|startoftext|>", "<|end"),
 ]
 

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 # Arrays with an entry per byte or word of this much text stay in the processor's cache.
 SLICE_BYTES = 2**19
 
-PACKED_SCHEMA = "group long, records binary"
+PACKED_SCHEMA = "group int, records binary"
 
 
 class Shared:
@@ -103,7 +103,7 @@ def pack_by_group(groups: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     bounds = run_bounds(groups[order])
     return pa.record_batch(
         {
-            "group": groups[order[bounds[:-1]]].astype(np.int64),
+            "group": groups[order[bounds[:-1]]].astype(np.int32),
             "records": binary_array(records.take(order), bounds),
         }
     )

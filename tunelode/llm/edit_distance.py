@@ -2,17 +2,44 @@
 
 from __future__ import annotations
 
+import math
 import os
+from itertools import product
 
 import numpy as np
 
 # Rows of the distance table are computed this many at a time, which bounds memory for any length.
 STRIP_CHARACTERS = 2**15
+# How many words of either string are skipped, fewest first, in search of where they agree again.
+SKIPS = sorted(product(range(5), repeat=2), key=sum)[1:]
 
 
-def edit_similarity(left: str, right: str) -> float:
-    """One minus the edit distance in code points, as a share of the longer string."""
-    return 1 - edit_distance(left, right) / max(len(left), len(right), 1)
+def are_similar(left: str, right: str, threshold: float) -> bool:
+    """Whether one minus the edit distance, as a share of the longer string, reaches ``threshold``.
+
+    The distance counts code points. It is computed only if two bounds on it leave the answer open.
+    """
+    allowed = math.floor(round((1 - threshold) * max(len(left), len(right)), 6))
+    if abs(len(left) - len(right)) > allowed:
+        return False
+    return cost_by_words(left, right) <= allowed or edit_distance(left, right) <= allowed
+
+
+def cost_by_words(left: str, right: str) -> int:
+    """An upper bound on the distance in linear time: words that differ are replaced whole."""
+    ours, theirs = left.split(" "), right.split(" ")
+    here = there = cost = 0
+    while here < len(ours) or there < len(theirs):
+        if ours[here : here + 1] == theirs[there : there + 1]:
+            here, there = here + 1, there + 1
+            continue
+        for own, other in SKIPS:
+            if ours[here + own : here + own + 2] == theirs[there + other : there + other + 2]:
+                break
+        skipped = ours[here : here + own], theirs[there : there + other]
+        cost += max(len(words) + sum(map(len, words)) for words in skipped)
+        here, there = here + own, there + other
+    return cost
 
 
 def edit_distance(left: str, right: str) -> int:

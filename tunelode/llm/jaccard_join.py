@@ -138,20 +138,22 @@ def _classify(
     linked = linking.link_candidates(
         texts.withColumn("payload", full_set("text")),
         members,
-        linking.Measure(_jaccard, _jaccard_links, settings.threshold),
+        linking.Measure(_is_close, _jaccard_links, settings.threshold),
         count_links,
         settings.block_bytes,
     )
     return sketches, linking.describe_classes(nodes, linked)
 
 
-def _jaccard(left: bytes, right: bytes) -> float:
+def _is_close(left: bytes, right: bytes, threshold: float) -> bool:
     both = np.sort(np.frombuffer(left + right, np.uint64))
     common = np.count_nonzero(both[1:] == both[:-1])
-    return common / (len(both) - common)
+    return common / (len(both) - common) >= threshold
 
 
-def _jaccard_links(left: Sequence[bytes], right: Sequence[bytes], threshold: float) -> np.ndarray:
+def _jaccard_links(
+    left: Sequence[bytes], right: Sequence[bytes], asked: np.ndarray, threshold: float
+) -> np.ndarray:
     """Which sets are similar enough, from the postings of the n-grams that both sides have."""
     left_ngrams, left_bounds, left_sets = _postings(left)
     right_ngrams, right_bounds, right_sets = _postings(right)
@@ -177,7 +179,7 @@ def _jaccard_links(left: Sequence[bytes], right: Sequence[bytes], threshold: flo
         np.add.at(common.reshape(-1), rows * len(right) + columns, 1.0)
 
     sizes = np.bincount(left_sets)[:, None] + np.bincount(right_sets)
-    return common / (sizes - common) >= threshold
+    return asked & (common / (sizes - common) >= threshold)
 
 
 def _postings(sets: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

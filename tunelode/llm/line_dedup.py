@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tunelode.llm import linking
 from tunelode.llm.batches import batch_slices, binary_array, owners_of, text_slices
 from tunelode.llm.corpus import DOCUMENT_KEY, first_per_key, keyed, with_notes, with_texts
-from tunelode.llm.edit_distance import edit_similarity
+from tunelode.llm.edit_distance import are_similar
 from tunelode.llm.simhash import (
     FINGERPRINT_BYTES,
     GROUP_ENTRIES,
@@ -36,13 +36,15 @@ from tunelode.llm.words import fold_words, hash_sequences, hash_words, join_word
 from tunelode.session import materialize
 
 MIN_SIMILARITY = 0.85
+# Edit distances are costly, so a tile holds about 256 lines on either side.
+BLOCK_BYTES = 2**19
 
 
 def dedup_lines(
     docs: DataFrame,
     min_similarity: float = MIN_SIMILARITY,
     group_entries: int = GROUP_ENTRIES,
-    block_bytes: int = linking.BLOCK_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``(doc_id, n_lines, n_removed, text)`` for every row; other columns are ignored.
 
@@ -60,7 +62,7 @@ def dedup_lines(
     linked = linking.link_candidates(
         _with_payloads(linking.candidate_nodes(nodes, members), docs),
         members,
-        linking.Measure(_similarity, _spanning_links, min_similarity),
+        linking.Measure(_is_close, _spanning_links, min_similarity),
         count_links=False,
         block_bytes=block_bytes,
     )
@@ -118,27 +120,27 @@ def _with_payloads(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     return documents.select(F.inline_outer(picked)).select("entry.*", payload)
 
 
-def _similarity(left: bytes, right: bytes) -> float:
-    return edit_similarity(left[FINGERPRINT_BYTES:].decode(), right[FINGERPRINT_BYTES:].decode())
+def _is_close(left: bytes, right: bytes, threshold: float) -> bool:
+    return are_similar(*(one[FINGERPRINT_BYTES:].decode() for one in (left, right)), threshold)
 
 
-def _spanning_links(left: Sequence[bytes], right: Sequence[bytes], threshold: float) -> np.ndarray:
+def _spanning_links(
+    left: Sequence[bytes], right: Sequence[bytes], asked: np.ndarray, threshold: float
+) -> np.ndarray:
     """Verify the pairs with close fingerprints, skipping those that are connected already."""
     numbers = {payload: number for number, payload in enumerate({*left, *right})}
     heads = b"".join(payload[:FINGERPRINT_BYTES] for payload in numbers)
     prints = np.frombuffer(heads, np.uint64).reshape(len(numbers), -1)
     columns = np.array([numbers[payload] for payload in right])
-    group, done = np.arange(len(numbers)), np.zeros(len(numbers), bool)
-    linked = np.zeros((len(left), len(right)), bool)
+    group, linked = np.arange(len(numbers)), np.zeros_like(asked)
     for row, payload in enumerate(left):
         own = numbers[payload]
         close = differing_bits(prints[columns], prints[own]) <= MAX_DIFFERING_BITS
-        for column in np.flatnonzero(close & ~done[columns] & (group[columns] != group[own])):
+        for column in np.flatnonzero(asked[row] & close & (group[columns] != group[own])):
             other = group[columns[column]]
-            if other != group[own] and _similarity(payload, right[column]) >= threshold:
+            if other != group[own] and _is_close(payload, right[column], threshold):
                 linked[row, column] = True
                 group[group == other] = group[own]
-        done[own] = True
     return linked
 
 

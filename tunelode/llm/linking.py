@@ -6,16 +6,19 @@ bucket are candidates. A bucket may hold a third of all nodes, so the work is la
 1. A node's *home* is the least node of its buckets, which brings near copies together. The node of
    a home that lies in the fullest buckets is its *pivot*.
 2. Nodes close to the pivot form the home's *core*. They need no comparison with one another.
-3. The core and the rest of a home are two *cells*, each cut into blocks of bounded size. A node
-   visits the blocks of every cell that it shares a bucket with, and each pair of blocks, a *tile*,
+3. The core and the rest of a home are two *cells*. A node is a *guest* of every larger cell that it
+   shares a bucket with, and of its own unless that is a core. So the few go to the many.
+4. A cell and its guests are each cut into blocks of bounded size. Every pair of blocks, a *tile*,
    is verified by one call that returns only link counts and a spanning forest.
 
-Every candidate pair meets in exactly one tile or core, and none is dropped.
+Every candidate pair is judged in exactly one tile or core, and none is dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -31,18 +34,22 @@ from tunelode.session import materialize
 BLOCK_BYTES = 2 * 2**20
 # A node counts as at least this large, which bounds the nodes of a block at about 1,024.
 MIN_NODE_BYTES = 2048
+RESULT_ROWS = 10_000
+
+TILE_KEY = ("host", "host_block", "guest_block")
 
 
 class Measure(NamedTuple):
     """How the binary payloads of nodes are compared.
 
-    ``links(left, right, threshold)`` gives a matrix with a row per left payload. It may leave out
-    links between nodes that it has already connected, unless links are to be counted. Counting also
-    requires one minus the ``similarity`` to obey the triangle inequality.
+    ``is_close(left, right, threshold)`` judges one pair. ``links(lefts, rights, asked, threshold)``
+    judges those that are true in a matrix with a row per left payload. It may leave out links
+    between nodes that it has already connected, unless links are to be counted. Counting also
+    requires one minus the similarity to be a metric.
     """
 
-    similarity: Callable[[bytes, bytes], float]
-    links: Callable[[Sequence[bytes], Sequence[bytes], float], np.ndarray]
+    is_close: Callable[[bytes, bytes, float], bool]
+    links: Callable[[Sequence[bytes], Sequence[bytes], np.ndarray, float], np.ndarray]
     threshold: float
 
 
@@ -95,11 +102,10 @@ def link_candidates(
     candidates = materialize(candidates.select("node", "copies", "home", "centrality", "payload"))
     # Within half the allowed distance of the pivot, any two nodes are linked to each other too.
     closeness = (1 + measure.threshold) / 2 if count_links else measure.threshold
-    placed = materialize(_place_in_cells(candidates, measure.similarity, closeness))
+    placed = materialize(_place_in_cells(candidates, measure, closeness))
     cells = materialize(
         placed.groupBy("cell").agg(
-            F.ceil(F.sum("bytes") / block_bytes).cast("int").alias("blocks"),
-            F.sum("copies").alias("cell_copies"),
+            _blocks(block_bytes).alias("blocks"), F.sum("copies").alias("cell_copies")
         )
     )
     placed = materialize(placed.join(cells, "cell"))
@@ -107,14 +113,19 @@ def link_candidates(
         "node", F.col("pivot").alias("root"), (F.col("cell_copies") - F.col("copies")).alias("links")
     )
 
-    def verify(key: tuple, tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, measure, diagonal=key[:2] == key[2:])
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        visitors = chain.from_iterable(batch.to_pylist() for batch in batches)
+        tiles = groupby(visitors, itemgetter(*TILE_KEY))
+        edges = (edge for _, tile in tiles for edge in _verify_tile(list(tile), measure))
+        while some := list(islice(edges, RESULT_ROWS)):
+            yield pa.RecordBatch.from_pylist(some)
 
     in_tiles = (
-        _visits(members, placed)
+        _tiles(_guests(members, placed), placed, block_bytes)
         .join(candidates.select("node", "copies", "payload"), "node")
-        .groupBy("left_cell", "left_block", "right_cell", "right_block")
-        .applyInArrow(verify, "node long, root long, links long")
+        .repartition(*TILE_KEY)
+        .sortWithinPartitions(*TILE_KEY)
+        .mapInArrow(verify, "node long, root long, links long")
     )
     found = materialize(in_cores.union(in_tiles).where(F.col("links") > 0))
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -142,13 +153,11 @@ def describe_classes(nodes: DataFrame, linked: DataFrame) -> DataFrame:
     return lookup(related, classes, "root").select("digest", "class_first", "class_size", "n_links")
 
 
-def _place_in_cells(
-    candidates: DataFrame, similarity: Callable[[bytes, bytes], float], closeness: float
-) -> DataFrame:
+def _place_in_cells(candidates: DataFrame, measure: Measure, closeness: float) -> DataFrame:
     @F.arrow_udf("boolean")
     def is_close(payloads: pa.Array, pivots: pa.Array) -> pa.Array:
         pairs = ((a.as_py(), b.as_py()) for a, b in zip(payloads, pivots, strict=True))
-        return pa.array([a == b or similarity(a, b) >= closeness for a, b in pairs], pa.bool_())
+        return pa.array([a == b or measure.is_close(a, b, closeness) for a, b in pairs])
 
     pivots = top_rows_per_key(candidates, "home", [F.desc("centrality"), "node"], 1).select(
         "home", F.col("node").alias("pivot"), F.col("payload").alias("pivot_payload")
@@ -166,47 +175,63 @@ def _place_in_cells(
     )
 
 
-def _visits(members: DataFrame, placed: DataFrame) -> DataFrame:
-    """The tiles that each node goes to, and whether it belongs to the left block there."""
-    located = materialize(
-        members.join(placed, "node").select("bucket", "node", "cell", "blocks", "in_core")
-    )
-    hosts = located.groupBy(
-        "bucket", F.col("cell").alias("host"), F.col("blocks").alias("host_blocks")
-    ).count()
-    is_open = (F.col("cell") != F.col("host")) | (~F.col("in_core") & (F.col("count") > 1))
-    own = F.struct("cell", F.pmod(F.hash("node"), "blocks").alias("block"))
-    other = F.struct(F.col("host").alias("cell"), F.col("host_block").alias("block"))
-    left, right = F.least(own, other), F.greatest(own, other)
+def _guests(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each node once for every ``host`` cell that it has to be compared with."""
+    located = materialize(members.select("bucket", "node").join(placed.drop("pivot"), "node"))
+    hosts = located.groupBy("bucket", "cell", "cell_copies", "blocks").count()
+    hosts = hosts.toDF("bucket", "host", "host_copies", "host_blocks", "host_members")
     return (
         lookup(located, hosts, "bucket")
-        .where(is_open)
-        .select("node", "cell", "blocks", "host", "host_blocks")
+        .where(
+            "CASE WHEN cell = host THEN NOT in_core AND host_members > 1 "
+            "ELSE array(cell_copies, cell) < array(host_copies, host) END"
+        )
+        .select("node", "cell", "bytes", "host", "host_blocks")
         .distinct()
-        .withColumn("host_block", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1)))
-        .select(
+    )
+
+
+def _tiles(guests: DataFrame, placed: DataFrame, block_bytes: int) -> DataFrame:
+    """The tiles that each node goes to: one block of its own side with every block of the other."""
+    guests = materialize(guests)
+    visited = materialize(guests.groupBy("host").agg(_blocks(block_bytes).alias("guest_blocks")))
+    residents = placed.withColumns({"host": F.col("cell"), "host_blocks": F.col("blocks")})
+
+    def spread(nodes: DataFrame, own: str, other: str) -> DataFrame:
+        return nodes.join(visited, "host").select(
             "node",
-            (own == left).alias("is_left"),
-            left["cell"].alias("left_cell"),
-            left["block"].alias("left_block"),
-            right["cell"].alias("right_cell"),
-            right["block"].alias("right_block"),
+            "cell",
+            "host",
+            F.lit(own == "guest").alias("is_guest"),
+            F.pmod(F.hash("node"), f"{own}_blocks").alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
         )
-    )
+
+    return spread(guests, "guest", "host").unionByName(spread(residents, "host", "guest"))
 
 
-def _verify_tile(tile: pa.Table, measure: Measure, diagonal: bool) -> pa.Table:
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    payloads, is_left = tile["payload"].to_numpy(), tile["is_left"].to_numpy()
-    left = np.flatnonzero(is_left)
-    right = left if diagonal else np.flatnonzero(~is_left)
-    if not (len(left) and len(right)):
-        return pa.table({})
-    linked = measure.links(payloads[left], payloads[right], measure.threshold)
-    linked &= left[:, None] != right
-    links = np.zeros(len(nodes), np.int64)
-    links[left] = linked @ copies[right]
-    links[right] = np.maximum(links[right], copies[left] @ linked)
+def _blocks(block_bytes: int) -> Column:
+    return F.ceil(F.sum("bytes") / block_bytes).cast("int")
+
+
+def _verify_tile(visitors: list[dict], measure: Measure) -> Iterator[dict]:
+    """Each node's ``links`` in this tile, and the ``root`` that they connect it to."""
+    nodes, copies, cells, is_guest = (
+        np.array([visitor[name] for visitor in visitors])
+        for name in ("node", "copies", "cell", "is_guest")
+    )
+    left, right = np.flatnonzero(is_guest), np.flatnonzero(~is_guest)
+    # Two nodes of the host cell itself are each other's guests, and are judged one way round.
+    asked = (cells[left, None] != cells[right]) | (nodes[left, None] < nodes[right])
+    if not asked.any():
+        return
+    payloads = ([visitors[row]["payload"] for row in side] for side in (left, right))
+    linked = measure.links(*payloads, asked, measure.threshold)
+    if not linked.any():
+        return
+    links = np.zeros_like(copies)
+    links[left], links[right] = linked @ copies[right], copies[left] @ linked
     rows, columns = np.nonzero(linked)
-    roots = least_connected(len(nodes), left[rows], right[columns])
-    return pa.table({"node": nodes, "root": nodes[roots], "links": links})
+    roots = least_connected(len(visitors), left[rows], right[columns])
+    for node, root, count in zip(nodes, nodes[roots], links, strict=True):
+        yield {"node": node, "root": root, "links": count}

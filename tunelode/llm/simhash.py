@@ -27,6 +27,7 @@ from tunelode.llm.words import GOLDEN, Words, mix
 from tunelode.session import materialize
 
 BLOCKS = 12
+FIRST_BLOCKS = BLOCKS - 1
 FINGERPRINT_WORDS = BLOCKS // 4
 FINGERPRINT_BYTES = 2 * BLOCKS
 # Unrelated texts differ in about 96 bits; within a bucket, those beyond this met by chance.
@@ -83,7 +84,7 @@ def pigeonhole_buckets(nodes: DataFrame, group_entries: int = GROUP_ENTRIES) ->
     """
     count = nodes.count()
     partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = min(math.ceil(max(count / group_entries, partitions / (BLOCKS - 1))), 2**16)
+    parts = min(math.ceil(max(count / group_entries, partitions / FIRST_BLOCKS)), 2**16)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +93,7 @@ def pigeonhole_buckets(nodes: DataFrame, group_entries: int = GROUP_ENTRIES) ->
             bits = raw_bytes(batch["fingerprint"])[0]
             entries["fingerprint"] = bits.view("<u8").reshape(-1, FINGERPRINT_WORDS)
             for first, values in enumerate(_blocks(entries)[:-1]):
-                yield pack_by_group(values % parts * BLOCKS + first, entries)
+                yield pack_by_group(values % parts * FIRST_BLOCKS + first, entries)
 
     def screen(packed: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_members(packed, screened=True))
@@ -107,7 +108,7 @@ def pigeonhole_buckets(nodes: DataFrame, group_entries: int = GROUP_ENTRIES) ->
     sizes = routed.groupBy("group").agg(F.sum(F.length("records")).alias("bytes"))
     # There are at most 2^16 groups per block.
     crowded = F.broadcast(materialize(sizes.where(F.col("bytes") > limit)))
-    usual = routed.join(crowded, "group", "left_anti")
+    usual = routed.join(crowded, "group", "left_anti").repartitionById(parts * FIRST_BLOCKS, "group")
     members = usual.groupBy("group").applyInArrow(screen, MEMBER_SCHEMA)
     if not crowded.isEmpty():
         unscreened = routed.join(crowded, "group", "left_semi").mapInArrow(pass_on, MEMBER_SCHEMA)
@@ -121,7 +122,7 @@ def _blocks(entries: np.ndarray) -> np.ndarray:
 
 def _members(packed: pa.Table | pa.RecordBatch, screened: bool) -> Iterator[pa.RecordBatch]:
     """The buckets that one group's first block forms with each later block."""
-    first, entries = packed["group"][0].as_py() % BLOCKS, unpack(packed, ENTRY)
+    first, entries = packed["group"][0].as_py() % FIRST_BLOCKS, unpack(packed, ENTRY)
     blocks = _blocks(entries)
     for second in range(first + 1, BLOCKS):
         keys = blocks[first] << 16 | blocks[second]
