@@ -20,6 +20,8 @@ DOCUMENT_KEY = ("doc_id", "variant")
 # The id filter is broadcast as at most 2^21 rows of two longs, whatever the size of the corpus.
 ID_FILTER_BITS = 2**27
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``benchmark`` or ``pages`` with all its stored columns."""
@@ -42,6 +44,22 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), F.xxhash64(text).alias("variant"), text.alias("text"))
 
 
+def finish_phase(result: DataFrame) -> DataFrame:
+    """``materialize``, and have Spark drop the shuffles that led there at once.
+
+    They would otherwise stay until some later garbage collection, and add to those of the next phase.
+    """
+    settings = result.sparkSession.conf
+    if settings.get(SHUFFLE_CLEANUP, None) is not None:
+        return materialize(result)
+    settings.set(SHUFFLE_CLEANUP, "true")
+    try:
+        # A DataFrame takes the setting when it is made.
+        return materialize(result.select("*"))
+    finally:
+        settings.unset(SHUFFLE_CLEANUP)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | list[str], how: str = "inner"
 ) -> DataFrame:

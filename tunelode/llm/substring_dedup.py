@@ -35,10 +35,9 @@ from tunelode.llm.batches import (
     run_bounds,
     unpack,
 )
-from tunelode.llm.corpus import DOCUMENT_KEY, keyed, lookup, with_notes, with_texts
+from tunelode.llm.corpus import DOCUMENT_KEY, finish_phase, keyed, with_notes, with_texts
 from tunelode.llm.suffix_tree import LEAF, PrefixPartition, Subtree, Suffixes
 from tunelode.llm.words import Words, hash_ngrams, hash_words, join_words, ngram_starts, split_words
-from tunelode.session import materialize
 
 WINDOW_WORDS = 50
 GROUP_SUFFIXES = 400_000
@@ -66,9 +65,9 @@ def dedup_substrings(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    passages = materialize(_candidate_passages(docs.where(F.isnotnull("doc_id")), window))
+    passages = finish_phase(_candidate_passages(docs.where(F.isnotnull("doc_id")), window))
     marks = _repeat_marks(passages, window, group_suffixes)
-    notes = materialize(marks.groupBy(*DOCUMENT_KEY).agg(F.collect_set("start").alias("marks")))
+    notes = finish_phase(marks.groupBy(*DOCUMENT_KEY).agg(F.collect_set("start").alias("marks")))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_without_marked(batch, window) for batch in batch_slices(batches))
@@ -89,11 +88,11 @@ def _candidate_passages(docs: DataFrame, window: int) -> DataFrame:
     stretches = keyed(docs).mapInArrow(anchor, f"{MARK_SCHEMA}, windows int, anchor long")
     shared = stretches.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
     wanted = (
-        lookup(stretches, shared.where("shared").select("anchor"), "anchor", "left_semi")
+        stretches.join(finish_phase(shared.where("shared").select("anchor")), "anchor", "left_semi")
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_set(F.struct("start", "windows")).alias("stretches"))
     )
-    passages = with_texts(materialize(wanted), docs)
+    passages = with_texts(finish_phase(wanted), docs)
     return passages.mapInArrow(cut, f"{MARK_SCHEMA}, suffixes long, text string")
 
 
@@ -126,7 +125,7 @@ def _repeat_marks(passages: DataFrame, window: int, group_suffixes: int) -> Data
             repeats = leaves[leaves["doc_id"] > first_docs[nodes]]
             yield pa.record_batch(_marks(_thinned(repeats, window)))
 
-    routed = passages.mapInArrow(route, PACKED_SCHEMA)
+    routed = passages.mapInArrow(route, PACKED_SCHEMA).repartitionById(groups, "group")
     marks = routed.groupBy("group").applyInArrow(read_subtree, MARK_SCHEMA)
     if len(first_docs):
         marks = marks.union(passages.mapInArrow(read_crowded_nodes, MARK_SCHEMA))
