@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tunelode.llm.batches import Shared, bounds_of, list_array, run_bounds
 from tunelode.llm.corpus import lookup
-from tunelode.session import materialize
+from tunelode.session import materialize, materialize_as_table
 
 T = TypeVar("T")
 
@@ -56,7 +56,9 @@ def capture_histories(captures: DataFrame, range_captures: int = RANGE_CAPTURES)
     the archives.
     """
     keyed = captures.drop("payload").withColumn("url_key", url_key(F.col("url")))
-    ordered = materialize(_merge_externally(keyed.withColumn("key", _sort_key()), range_captures))
+    merged = _merge_externally(keyed.withColumn("key", _sort_key()), range_captures)
+    # Spark would take the captures to be as few as the files they came from, and broadcast them.
+    ordered = materialize_as_table(merged)
     histories = ordered.groupBy("url_key").agg(
         F.min("position").alias("first_position"), F.count("*").alias("n_captures")
     )
