@@ -31,7 +31,8 @@ def prose(seed: object, words: int, language: str = "ka") -> str:
     """Words of an invented language; the same seed gives the same words."""
     chance = random.Random(str(seed))
     syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text: str, *places: int) -> str:

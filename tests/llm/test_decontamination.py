@@ -75,4 +75,5 @@ def test_the_job_equals_brute_force_without_a_shuffle(spark, sample_dir):
     listed = [",".join(str(item_id) for item_id, _ in leaks) for leaks in expected]
     result = queries.benchmark_decontamination(spark, sample_dir)
     assert "Exchange" not in plan_of(result)
-    assert_rows(result.select("doc_id", "items"), zip((row[0] for row in rows), listed, strict=True))
+    doc_ids = [doc_id for doc_id, _ in rows]
+    assert_rows(result.select("doc_id", "items"), zip(doc_ids, listed, strict=True))

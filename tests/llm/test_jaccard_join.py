@@ -55,7 +55,9 @@ def crowded_rows() -> list[tuple]:
     return [*odd_documents(), *enumerate(texts, 100)]
 
 
-@pytest.mark.parametrize(("similarity", "recall"), [(0.8, 0.9999), (0.5, 0.95), (0.05, 0.999), (1, 0.9)])
+@pytest.mark.parametrize(
+    ("similarity", "recall"), [(0.8, 0.9999), (0.5, 0.95), (0.05, 0.999), (1, 0.9)]
+)
 def test_banding_reaches_the_recall_with_no_band_to_spare(similarity, recall):
     bands, rows = Banding.for_recall(similarity, recall)
     band_misses = 1 - similarity**rows
@@ -84,7 +86,8 @@ def test_the_job_equals_brute_force(spark, sample_dir):
 def test_components_that_span_many_tasks(spark):
     chance = random.Random(4)
     path = chance.sample(range(24), 24)
-    edges = [*zip(path, path[1:], strict=False), *((59, n) for n in range(30, 59)), (61, 60), (62, 62)]
+    star = [(59, node) for node in range(30, 59)]
+    edges = [*zip(path, path[1:], strict=False), *star, (61, 60), (62, 62)]
     labels = classes_of(63, edges)
     found = connected_components(small_frame(spark, edges, "node long, root long"), task_edges=20)
     assert_rows(found, [(node, root) for node, root in enumerate(labels) if node != root])

@@ -114,7 +114,7 @@ def test_odd_rows(spark):
         notice.lower(): "",
     }
     expected = [
-        (i, len(text.split("\n")) if text else 0, int(text in changed), changed.get(text, text or ""))
-        for i, text in rows
+        (i, text.count("\n") + bool(text), int(text in changed), changed.get(text, text))
+        for i, text in ((i, text or "") for i, text in rows)
     ]
     assert_rows(dedup_lines(documents(spark, rows)), expected)

@@ -16,7 +16,9 @@ from tunelode.llm.corpus import read_corpus_table
 from tunelode.llm.secret_scan import RandomnessModel, labelled_samples, scan_secrets
 from tunelode.session import small_frame
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 PATTERNS = {
     "assign": (ASSIGNMENT, 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
@@ -59,7 +61,8 @@ def test_pattern_spans_are_exact(spark):
     texts += ["token:token:abcdefgh", "token=" + "0a" * 12, "\U0001f3b5 passwd=madeup " * 20_000]
     rows = [*odd_documents(), *enumerate(texts, 100)]
     one_label = [("abc", False), (None, True), ("Zq7", None)]
-    untrained = RandomnessModel.fit(small_frame(spark, one_label, "token string, is_random boolean"))
+    samples = small_frame(spark, one_label, "token string, is_random boolean")
+    untrained = RandomnessModel.fit(samples)
     found = scan_secrets(documents(spark, rows), untrained).collect()
     assert_rows(found, [(doc_id, pattern_spans(text)) for doc_id, text in rows])
 
@@ -70,7 +73,8 @@ def test_unseen_random_strings_are_told_from_unseen_identifiers(spark, model):
     keys = ["".join(chance.choices(alphabet, k=40)) for alphabet in alphabets for _ in range(100)]
     rows = list(enumerate(f"é {token}, then" for token in [*keys, *IDENTIFIERS]))
     spans = dict(scan_secrets(documents(spark, rows), model).collect())
-    assert sum(spans[number] == [("random", 2, 42)] for number in range(len(keys))) >= 0.95 * len(keys)
+    found = sum(spans[number] == [("random", 2, 42)] for number in range(len(keys)))
+    assert found >= 0.95 * len(keys)
     assert [text for number, text in rows[len(keys) :] if spans[number]] == []
 
 

@@ -25,7 +25,8 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
         for start in range(len(words) - window + 1):
             if doc_id is not None and earliest[words[start : start + window]] < doc_id:
                 gone.update(range(start, start + window))
-        runs = [list(run) for is_gone, run in groupby(range(len(words)), gone.__contains__) if is_gone]
+        stretches = groupby(range(len(words)), gone.__contains__)
+        runs = [list(run) for is_gone, run in stretches if is_gone]
         kept = " ".join(word for place, word in enumerate(words) if place not in gone)
         results.append((doc_id, len(words), len(gone), kept, [(r[0], r[-1] + 1) for r in runs]))
     return results

@@ -59,7 +59,7 @@ def test_round_trip(spark, tmp_path, min_revisit_bytes):
     assert_rows(captures.select(columns), expected)
     for capture in captures.collect():
         member = (folder / capture.file).read_bytes()[capture.offset :][: capture.stored_bytes]
-        assert gzip.decompress(member).endswith(b"\r\n\r\n" + (capture.payload or b"") + b"\r\n\r\n")
+        assert gzip.decompress(member).endswith(b"\r\n\r\n%b\r\n\r\n" % (capture.payload or b""))
     with pytest.raises(FileExistsError):
         write_archives(pages, str(folder))
 
@@ -107,6 +107,7 @@ def test_histories_are_ordered_across_ranges_even_for_a_hot_url(spark, tmp_path)
     totals, so_far, expected = Counter(row[0] for row in rows), Counter(), []
     for position, (path, seen, page_id) in enumerate(sorted(rows)):
         so_far[path] += 1
-        expected.append((position, page_id, f"{seen:%Y-%m-%dT%H:%M:%SZ}", so_far[path], totals[path]))
+        date = f"{seen:%Y-%m-%dT%H:%M:%SZ}"
+        expected.append((position, page_id, date, so_far[path], totals[path]))
     columns = ["position", "page_id", "captured_at", "capture_number", "n_captures"]
     assert_rows(histories.select(columns), expected)

@@ -52,8 +52,8 @@ def capture_histories(captures: DataFrame, range_captures: int = RANGE_CAPTURES)
     """Add ``url_key``, ``position``, ``capture_number`` and ``n_captures`` to read captures.
 
     ``position`` counts from 0 through the whole index, and ``capture_number`` from 1 within a URL
-    key. Captures at the same time are ordered by ``page_id``, nulls last, and then by their place in
-    the archives.
+    key. Captures at the same time are ordered by ``page_id``, nulls last, and then by their place
+    in the archives.
     """
     keyed = captures.drop("payload").withColumn("url_key", url_key(F.col("url")))
     merged = _merge_externally(keyed.withColumn("key", _sort_key()), range_captures)
@@ -144,7 +144,8 @@ def _merge_externally(rows: DataFrame, range_captures: int) -> DataFrame:
 def _splitters(rows: DataFrame, range_captures: int) -> list[str]:
     """Keys that cut the order into even ranges, from a sample of a few keys per range."""
     total = rows.count()
-    ranges = max(math.ceil(total / range_captures), rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    ranges = max(math.ceil(total / range_captures), cores)
     stride = max(total // (ranges * SAMPLES_PER_RANGE), 1)
     sample = rows.where(F.pmod(F.xxhash64("key"), F.lit(stride)) == 0).select("key").toArrow()
     return sample["key"].sort().to_pylist()[SAMPLES_PER_RANGE - 1 :: SAMPLES_PER_RANGE]

@@ -47,7 +47,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 def finish_phase(result: DataFrame) -> DataFrame:
     """``materialize``, and have Spark drop the shuffles that led there at once.
 
-    They would otherwise stay until some later garbage collection, and add to those of the next phase.
+    They would otherwise stay until a later garbage collection, and add to those of the next phase.
     """
     settings = result.sparkSession.conf
     if settings.get(SHUFFLE_CLEANUP, None) is not None:
@@ -102,7 +102,7 @@ def with_texts(notes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def with_notes(docs: DataFrame, notes: DataFrame) -> DataFrame:
-    """Every ``keyed`` row with its materialized ``notes`` or nulls; only noted rows are shuffled."""
+    """Each ``keyed`` row with its materialized ``notes`` or nulls. Only noted rows are shuffled."""
     noted, others = split_by_ids(docs, notes)
     joined = _join_documents(keyed(noted), notes, "left")
     return joined.unionByName(keyed(others), allowMissingColumns=True)

@@ -86,7 +86,8 @@ class SizePartition(NamedTuple):
         plausible = np.flatnonzero(self.occupied.take(top_bits))
         firsts = self.keys.searchsorted(keys[plausible])
         counts = self.keys.searchsorted(keys[plausible], "right") - firsts
-        return np.repeat(plausible % signatures.shape[1], counts), self.items[ranges(firsts, counts)]
+        windows = np.repeat(plausible % signatures.shape[1], counts)
+        return windows, self.items[ranges(firsts, counts)]
 
 
 class ItemIndex:
@@ -122,7 +123,8 @@ class ItemIndex:
     def _partition(self, items: np.ndarray, level: int) -> SizePartition:
         sizes, window = self._sizes[items], 2 * SMALLEST_PARTITION << level
         common = self._settings.threshold * sizes.min()
-        banding = Banding.for_recall(common / (window + sizes.min() - common), self._settings.recall)
+        least_similarity = common / (window + sizes.min() - common)
+        banding = Banding.for_recall(least_similarity, self._settings.recall)
         shingles = self._shingles[ranges(self._bounds[items], sizes)]
         signatures = signatures_of(shingles, bounds_of(sizes), banding.permutations)
         return SizePartition.of(banding, items, signatures)
@@ -174,10 +176,11 @@ class ItemIndex:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """``(doc_id, leaks)`` for every row, with the sorted ``(item_id, containment)`` of its leaks."""
+    """``(doc_id, leaks)`` for every row; the leaks are sorted ``(item_id, containment)`` pairs."""
     found = docs.select(doc_id(), "text", F.array().cast(LEAKS_TYPE).alias("leaks"))
     for number, leaks in enumerate(_searches(benchmark, settings)):
-        found = (materialize(found) if number else found).withColumn("leaks", F.concat("leaks", leaks))
+        found = materialize(found) if number else found
+        found = found.withColumn("leaks", F.concat("leaks", leaks))
     return found.select("doc_id", F.sort_array("leaks").alias("leaks"))
 
 
@@ -195,7 +198,8 @@ def _searches(benchmark: DataFrame, settings: SearchSettings) -> Iterator[Column
 
     Callers materialize between blocks, so that a task never holds more than one.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
+    columns = F.col("item_id").cast("long"), text_or_empty().alias("text")
+    items = benchmark.select(*columns).distinct()
     size = items.agg(F.sum(2 * F.octet_length("text").cast("long") + ITEM_BYTES)).first()[0] or 0
     blocks = math.ceil(size / settings.block_bytes)
     for block in range(blocks):

@@ -71,7 +71,7 @@ def mark_copies(
 
 
 def drop_copies(docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS) -> DataFrame:
-    """The rows that stay, with all their columns. Rows that were ruled out early aren't shuffled."""
+    """The rows that stay, with all their columns. Those proved unique early aren't shuffled."""
     suspects, unique = refine(docs, prefix_characters)
     return unique.union(first_per_key(suspects, text_digest(), _precedence()))
 

@@ -65,8 +65,8 @@ class JoinSettings:
 def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """``(doc_id, class_id, class_size, n_links)`` for every row; other columns are ignored.
 
-    ``class_id`` is the least id of the class, and ``n_links`` counts the other rows that are similar
-    enough to this one, its copies included.
+    ``class_id`` is the least id of the class, and ``n_links`` counts the other rows that are
+    similar enough to this one, its copies included.
     """
     sketches, classes = _classify(docs, settings, count_links=True)
     return sketches.join(classes, "digest", "left").select(

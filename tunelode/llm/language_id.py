@@ -41,6 +41,7 @@ TRAINING_DOCUMENTS = 5000
 MIN_SCORE = 0.4
 
 NGRAM_BYTES = (2, 3, 4)
+FIBONACCI_MULTIPLIER = np.uint32(0x9E3779B1)
 BUCKET_BITS = 18
 # With very many languages, each gets fewer buckets, so the model that is broadcast stays bounded.
 MODEL_CELL_BITS = 24
@@ -84,7 +85,8 @@ class LanguageModel:
         bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
         names = pa.array(self.languages, pa.string()).take(languages)
         leaders = names.take(pa.array(bounds[:-1], mask=np.diff(bounds) == 0))
-        parts = pa.StructArray.from_arrays([names, proportions[rows, languages]], ["lang", "proportion"])
+        shown = [names, proportions[rows, languages]]
+        parts = pa.StructArray.from_arrays(shown, ["lang", "proportion"])
         return pa.StructArray.from_arrays(
             [leaders.fill_null(UNDETERMINED), scores.clip(0, 1), list_array(parts, bounds)],
             ["lang_pred", "score", "mixture"],
@@ -118,7 +120,8 @@ def fit_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(LETTER)).select(
         F.col("lang").cast("string"), "text", F.xxhash64("text").alias("lot")
     )
-    cutoffs = materialize(_sample_cutoffs(materialize(usable.drop("text").distinct()), max_documents))
+    lots = materialize(usable.drop("text").distinct())
+    cutoffs = materialize(_sample_cutoffs(lots, max_documents))
     buckets = 2 ** max(min(BUCKET_BITS, MODEL_CELL_BITS - cutoffs.count().bit_length()), 1)
     sample = usable.join(broadcast_if_small(cutoffs), "lang").where(F.col("lot") <= F.col("cutoff"))
 
@@ -137,7 +140,8 @@ def fit_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
     counts = np.zeros((buckets, len(languages)), np.float32)
     columns = pc.index_in(counted["lang"], languages).to_numpy()
     counts[counted["bucket"].to_numpy(), columns] = counted["n"].to_numpy()
-    smoothed = (1 - UNIFORM_SHARE) * counts / counts.sum(axis=0, dtype=float) + UNIFORM_SHARE / buckets
+    frequencies = counts / counts.sum(axis=0, dtype=float)
+    smoothed = (1 - UNIFORM_SHARE) * frequencies + UNIFORM_SHARE / buckets
     return LanguageModel(tuple(languages.to_pylist()), np.log(smoothed, dtype=np.float32))
 
 
@@ -248,7 +252,7 @@ def _ngram_buckets(vocabulary: pa.Array, buckets: int) -> tuple[list[np.ndarray]
     counts = np.diff(bounds) - 3
     four_bytes = np.ndarray(len(data) - 3, "<u4", data, strides=(1,))[ranges(bounds[:-1], counts)]
     scrambled = (
-        ((four_bytes >> 8 * (4 - length)) * np.uint32(2 * length + 1) + length) * np.uint32(0x9E3779B1)
+        ((four_bytes >> 8 * (4 - length)) * (2 * length + 1) + length) * FIBONACCI_MULTIPLIER
         for length in NGRAM_BYTES
     )
     return [values >> 33 - buckets.bit_length() for values in scrambled], bounds_of(counts)

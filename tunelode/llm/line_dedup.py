@@ -155,5 +155,5 @@ def _rewrite(noted: DataFrame) -> DataFrame:
         "doc_id",
         F.size("lines").cast("long").alias("n_lines"),
         F.size("removed").cast("long").alias("n_removed"),
-        F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n").alias("text"),
+        F.array_join(F.transform(numbers, lambda n: F.col("lines")[n]), "\n").alias("text"),
     )

@@ -72,7 +72,7 @@ def distinct_nodes(occurrences: DataFrame, *carried: str) -> DataFrame:
 
 
 def shared_buckets(memberships: DataFrame) -> DataFrame:
-    """The rows of ``(bucket, node)`` that aren't alone, with the bucket's ``size`` and ``least``."""
+    """The ``(bucket, node)`` rows that aren't alone, with their bucket's ``size`` and ``least``."""
     buckets = memberships.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min("node").alias("least")
     )
@@ -110,7 +110,7 @@ def link_candidates(
     )
     placed = materialize(placed.join(cells, "cell"))
     in_cores = placed.where("in_core").select(
-        "node", F.col("pivot").alias("root"), (F.col("cell_copies") - F.col("copies")).alias("links")
+        "node", F.col("pivot").alias("root"), F.expr("cell_copies - copies").alias("links")
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -211,7 +211,7 @@ def _matches(text: Column, rule: Rule) -> Column:
 
 
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running sums or maxima by doubling strides; appending one by one would take quadratic time."""
+    """Running sums or maxima by doubling strides; appending one by one takes quadratic time."""
 
     def widen(totals: Column, level: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), level)

@@ -108,7 +108,8 @@ def pigeonhole_buckets(nodes: DataFrame, group_entries: int = GROUP_ENTRIES) ->
     sizes = routed.groupBy("group").agg(F.sum(F.length("records")).alias("bytes"))
     # There are at most 2^16 groups per block.
     crowded = F.broadcast(materialize(sizes.where(F.col("bytes") > limit)))
-    usual = routed.join(crowded, "group", "left_anti").repartitionById(parts * FIRST_BLOCKS, "group")
+    usual = routed.join(crowded, "group", "left_anti")
+    usual = usual.repartitionById(parts * FIRST_BLOCKS, "group")
     members = usual.groupBy("group").applyInArrow(screen, MEMBER_SCHEMA)
     if not crowded.isEmpty():
         unscreened = routed.join(crowded, "group", "left_semi").mapInArrow(pass_on, MEMBER_SCHEMA)

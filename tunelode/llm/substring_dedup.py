@@ -153,7 +153,7 @@ def _partition_by_prefix(
 def _count_prefixes(
     passages: DataFrame, window: int, partition: PrefixPartition, length: int
 ) -> DataFrame:
-    """``(prefix, suffixes, first_doc)`` at ``length`` words, for suffixes that aren't placed yet."""
+    """``(prefix, suffixes, first_doc)`` at ``length`` words, for the suffixes not yet placed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches, ROUTING_SLICE_BYTES):

@@ -82,7 +82,8 @@ class PrefixPartition:
         prefixes, unplaced = np.zeros(len(suffixes), np.int64), np.arange(len(suffixes))
         for length, crowded in zip(self.lengths, self.crowded, strict=True):
             prefixes[unplaced] = longer = suffixes.prefixes(length, unplaced)
-            unplaced = unplaced[crowded.searchsorted(longer) < crowded.searchsorted(longer, "right")]
+            is_crowded = crowded.searchsorted(longer) < crowded.searchsorted(longer, "right")
+            unplaced = unplaced[is_crowded]
         return prefixes, unplaced
 
 

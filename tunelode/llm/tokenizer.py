@@ -48,9 +48,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """The ids that the library gives a whole text, with no added tokens, truncation or padding.
 
-    The file is read where the job is submitted and travels with the encoder. If its tokenizer treats
-    every word on its own, the library is asked once per different word, which is several times
-    faster and gives the same ids.
+    The file is read where the job is submitted and travels with the encoder. If its tokenizer
+    treats every word on its own, the library is asked once per different word, which is several
+    times faster and gives the same ids.
     """
 
     def __init__(self, path: str) -> None:
@@ -129,7 +129,8 @@ def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, text_bounds = raw_bytes(texts)
     second_last, last, following = data[:-2], data[1:-1], data[2:]
     # Neither printable ASCII nor the two-byte characters from U+00C0 on include any white space.
-    is_solid = (last > ord(" ")) & (last <= ord("~")) | (second_last >= 0xC3) & (second_last <= 0xDF)
+    is_solid = (last > ord(" ")) & (last <= ord("~"))
+    is_solid |= (second_last >= 0xC3) & (second_last <= 0xDF)
     is_letter = (last >= ord("a")) & (last <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[2:-1] = is_solid & ((following == ord(" ")) | (following == ord("\n")))
