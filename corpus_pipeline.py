@@ -21,7 +21,7 @@ from tunelode.sources.tables import read_parquet
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages; drop null texts and those with no letter or no main language."""
+    """Learn the labelled languages; drop texts that are null or lack letters or a main language."""
     return keep_identified(docs, fit_languages(docs))
 
 
