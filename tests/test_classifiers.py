@@ -64,7 +64,8 @@ def test_electronic_is_recognised(
     reported = report_in(tmp_path)["test"]
     assert reported["accuracy"] == pytest.approx(accuracy)
     assert reported["weighted_recall"] == pytest.approx(accuracy)
-    assert reported["weighted_precision"] == pytest.approx(test.label.map(precisions).fillna(0).mean())
+    weighted = test.label.map(precisions).fillna(0).mean()
+    assert reported["weighted_precision"] == pytest.approx(weighted)
 
 
 def test_held_out_tracks_have_no_influence_on_the_model(spark, odd_dir, tmp_path):
@@ -172,7 +173,8 @@ def test_a_lone_example_is_trained_on_even_if_it_was_drawn_for_testing(spark, od
     data_dir = write_tables(
         tmp_path, audio_features=[(f"'{held_out}", *[1.0] * 60)], track_genres=[(held_out, "Pop")]
     )
-    assert_rows(classify_genres_one_vs_rest(spark, data_dir), [(held_out, "Pop", 0, "train", "Pop")])
+    classified = classify_genres_one_vs_rest(spark, data_dir)
+    assert_rows(classified, [(held_out, "Pop", 0, "train", "Pop")])
     assert_rows(logistic_electronic(spark, data_dir), [(held_out, "Pop", 0, "train", 0.0, 0)])
     untested = [(penalty, 1, 1, 0, None, penalty == 0.001) for penalty in (0.001, 0.01, 0.1)]
     assert_rows(tune_electronic_classifier(spark, data_dir), untested)

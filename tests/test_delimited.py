@@ -25,7 +25,8 @@ def test_nothing_is_lost_in_files(spark, tmp_path, sep, header):
     df = small_frame(spark, rows, "a string, b string, c double")
     path = str(tmp_path / "odd [name]*")
     write_delimited(df, path, sep, header)
-    assert_rows(read_delimited(spark, path, df.schema, sep, header, multiline=True), rows, tolerance=0)
+    reloaded = read_delimited(spark, path, df.schema, sep, header, multiline=True)
+    assert_rows(reloaded, rows, tolerance=0)
 
 
 def test_a_first_value_keeps_what_looks_like_a_byte_order_mark(spark, tmp_path):

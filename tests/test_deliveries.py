@@ -81,13 +81,14 @@ def test_archived_measurements_are_sorted_by_whether_they_have_a_label(spark, tm
         feature_attributes=odd_tables()["feature_attributes"],
         mismatch_lines=[(1, MISMATCH_LINE)],
     )
-    expected = [(track(2), "Rock", -15), (track(2), " Pop", -15), (track(1), None, 2), ("x", None, 3)]
+    usable = [(track(2), "Rock"), (track(2), " Pop")]
+    expected = [*((*label, -15) for label in usable), (track(1), None, 2), ("x", None, 3)]
     assert_rows(
         import_delivered_tracks(spark, data_dir, f"{tmp_path}/out"),
         [(path, track_id, genre, [first, *[0] * 59]) for track_id, genre, first in expected],
     )
     assert read_table(spark, f"{tmp_path}/out", "audio_features").dropna().count() == 3
-    assert_rows(read_table(spark, f"{tmp_path}/out", "track_genres"), [row[:2] for row in expected[:2]])
+    assert_rows(read_table(spark, f"{tmp_path}/out", "track_genres"), usable)
     assert report_in(tmp_path / "out") == {
         "labelled_lines": 1,
         "unlabelled_lines": 2,

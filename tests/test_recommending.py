@@ -121,7 +121,7 @@ def test_best_songs_equal_brute_force_however_they_are_sharded(spark, shard_song
 
     # Each user has heard twice as many of their best songs as their number, some of them all.
     orders = np.argsort(-users @ songs.T)
-    pairs = [(str(user), str(song)) for user, order in enumerate(orders) for song in order[: 2 * user]]
+    pairs = [(str(user), str(song)) for user in range(60) for song in orders[user, : 2 * user]]
     heard = small_frame(spark, [*pairs, *pairs, ("0", "unknown")], "user_id string, song_id string")
     expected = [
         (str(user), rank + 1, str(song), users[user] @ songs[song])
@@ -252,7 +252,7 @@ def test_users_get_personal_lists_of_well_rated_songs(
     assert mean_ratings[result.song_id].mean() > mean_ratings.mean()
 
 
-def test_evaluation_equals_its_definitions_and_beats_chance(spark, learnable_dir, ratings, tmp_path):
+def test_evaluation_is_as_defined_and_beats_chance(spark, learnable_dir, ratings, tmp_path):
     [figures] = train_and_evaluate_recommender(spark, learnable_dir, str(tmp_path)).collect()
     assert figures.train_rows + figures.test_rows == len(ratings)
     assert figures.train_rows / len(ratings) == pytest.approx(0.8, abs=0.03)

@@ -76,7 +76,13 @@ TABLES = {
         ("bob", entries((S4, 0.5), (S1, math.nan))),
         ("cy", None),
     ],
-    "archive_files": [("a/b/x", b"123"), ("a/y", b"45"), ("z", b"6"), ("a/_t/x", b"7"), ("e/x", b"")],
+    "archive_files": [
+        ("a/b/x", b"123"),
+        ("a/y", b"45"),
+        ("z", b"6"),
+        ("a/_t/x", b"7"),
+        ("e/x", b""),
+    ],
 }
 
 EXPECTED = {
@@ -102,7 +108,12 @@ EXPECTED = {
     "matched_genre_tracks": [(T3,), (T4,), (T6,), (None,)],
     "mismatch_impact_by_user": [("ann", 4, 2, 10, 8, 0.8)],
     "distinct_users_and_songs": [(9, 4, 6)],
-    "user_activity": [("ann", 10, 3, 1, 1), ("bob", 8, 2, 2, 2), (None, 4, 1, 3, 3), ("cy", 0, 1, 4, 3)],
+    "user_activity": [
+        ("ann", 10, 3, 1, 1),
+        ("bob", 8, 2, 2, 2),
+        (None, 4, 1, 3, 3),
+        ("cy", 0, 1, 4, 3),
+    ],
     "top_songs_after_cleaning": [(1, S3, 5), (2, S4, 5), (3, S5, 4)],
     "activity_distributions": [
         ("user_plays", 0, 1, 1 / 3),
@@ -133,7 +144,11 @@ EXPECTED = {
     ],
     "electronic_class_balance": [(0, 3, 2, 0.75), (1, 1, 1, 0.25)],
     "prediction_counts": [("a", "Rock", 2), ("a", "Pop", 0), ("b", "Rock", 1)],
-    "top_rated_scores": [(1, "dee", S1, 10.0, 8.0), (2, "ann", S1, 4.0, 1.0), (3, "ann", S2, 4.0, 8.0)],
+    "top_rated_scores": [
+        (1, "dee", S1, 10.0, 8.0),
+        (2, "ann", S1, 4.0, 1.0),
+        (3, "ann", S2, 4.0, 8.0),
+    ],
     "rank_recommendations": [
         ("ann", 1, S3, 2.0),
         ("ann", 2, S4, 1.0),
@@ -186,7 +201,8 @@ def test_the_feature_profile_and_its_two_files(spark, worked_dir, tmp_path):
     )
     assert (matrix.count(), matrix.dropna().count()) == (60 * 60, 3 * 3)
     value = 9 / math.sqrt(14 * 6)
-    assert_rows(high, [("component_1", "component_2", value), ("component_2", "component_1", value)])
+    a, b = "component_1", "component_2"
+    assert_rows(high, [(a, b, value), (b, a, value)])
 
 
 def test_pruning_reports_its_cutoffs(spark, worked_dir, tmp_path):

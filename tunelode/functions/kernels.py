@@ -35,8 +35,8 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 def hinge_sums(features: np.ndarray, classes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The summed gradient, hinge loss and row count of each linear classifier, in one last axis.
 
-    ``weights`` is indexed by trial and class, and ends with the intercept. A row is positive for the
-    class that ``classes`` gives it, and negative for all others.
+    ``weights`` is indexed by trial and class, and ends with the intercept. A row is positive for
+    the class that ``classes`` gives it, and negative for all others.
     """
     trials, known, width = weights.shape
     flat, own = weights.reshape(-1, width), np.tile(np.arange(known), trials)

@@ -1,7 +1,7 @@
 """Taste factors from explicit ratings, by alternating least squares.
 
-The ratings are laid out twice, in blocks by user and in blocks by song. In each step, every block of
-one side solves its ids and sends the factors to the blocks of the other side that need them.
+The ratings are laid out twice, in blocks by user and in blocks by song. In each step, every block
+of one side solves its ids and sends the factors to the blocks of the other side that need them.
 
 ``pyspark.ml``'s ALS keeps all ratings of an id in one task, which a hit song would overwhelm, and
 seeds its factors per block. Here a hot id is spread over blocks, which send their parts of its
@@ -43,7 +43,7 @@ CHECKPOINT_ITERATIONS = 4
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """How ratings are factorized. ``block_ratings`` sizes the tasks and doesn't affect the model."""
+    """How ratings are factorized. ``block_ratings`` only sizes the tasks."""
 
     rank: int = 10
     iterations: int = 10

@@ -1,8 +1,9 @@
 """A classifier over all genres: one linear support vector classifier per genre against the rest.
 
-``pyspark.ml``'s ``OneVsRest`` scans the examples a dozen times or more for each genre. Here one scan
-per iteration serves a whole block of genres, and tries every step length of their line searches too.
-Only one block is ever held outside the executors, so there may be any number of genres.
+``pyspark.ml``'s ``OneVsRest`` scans the examples a dozen times or more for each genre. Here one
+scan per iteration serves a whole block of genres, and tries every step length of their line
+searches too. Only one block is ever held outside the executors, so there may be any number of
+genres.
 """
 
 from __future__ import annotations
@@ -150,11 +151,12 @@ def _minimize(
     return weights
 
 
-def _newton_steps(gradients: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _newton_steps(gradients: np.ndarray, history: list[tuple[np.ndarray, ...]]) -> np.ndarray:
     """The two-loop recursion over earlier moves and changes of gradient."""
 
     def ratio(above: np.ndarray, below: np.ndarray, otherwise: float = 0) -> np.ndarray:
-        return np.divide(above, below, np.full(len(above), otherwise, float), where=below > 0)[:, None]
+        quotients = np.full(len(above), otherwise, float)
+        return np.divide(above, below, quotients, where=below > 0)[:, None]
 
     steps, shares = gradients, []
     for move, change in reversed(history):
@@ -163,5 +165,6 @@ def _newton_steps(gradients: np.ndarray, history: list[tuple[np.ndarray, np.ndar
     for move, change in history[-1:]:
         steps = steps * ratio(np.vecdot(move, change), np.vecdot(change, change), otherwise=1)
     for move, change in history:
-        steps = steps + (shares.pop() - ratio(np.vecdot(change, steps), np.vecdot(move, change))) * move
+        correction = shares.pop() - ratio(np.vecdot(change, steps), np.vecdot(move, change))
+        steps = steps + correction * move
     return steps

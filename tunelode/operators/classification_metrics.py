@@ -123,7 +123,7 @@ def threshold_curve(rows: DataFrame, steps: int = 20) -> DataFrame:
 
 
 def area_under_roc(rows: DataFrame, by: str) -> DataFrame:
-    """The exact ``auc`` of ``score`` for the 0/1 ``label``, per value of ``by``, which has only a few.
+    """The exact ``auc`` of ``score`` for the 0/1 ``label``, for each of the few values of ``by``.
 
     It is the share of pairs of a positive and a negative row in which the positive scores higher,
     with ties counting half, and null where a class is missing.
@@ -134,4 +134,5 @@ def area_under_roc(rows: DataFrame, by: str) -> DataFrame:
     )
     ranked = running_total(cut_into_bands(levels, [by, "score"]), by, "score", "negatives")
     won = F.sum(F.col("positives") * (F.col("running") - F.col("negatives") / 2))
-    return ranked.groupBy(by).agg(F.try_divide(won, F.sum("positives") * F.max("total")).alias("auc"))
+    pairs = F.sum("positives") * F.max("total")
+    return ranked.groupBy(by).agg(F.try_divide(won, pairs).alias("auc"))

@@ -66,13 +66,14 @@ def correlation_matrix(vectors: DataFrame, width: int) -> np.ndarray:
 def rank_features(vectors: DataFrame, band_cells: int = BAND_CELLS) -> DataFrame:
     """Replace each value by its rank within its feature; equal values share their mean position.
 
-    The values are shuffled twice: into sorted bands of about ``band_cells``, and back to their rows.
-    A value that fills much of a column spans several bands, and only the two runs of equal values at
-    the ends of each band are collected to settle such ties.
+    The values are shuffled twice: into sorted bands of about ``band_cells``, and back to their
+    rows. A value that fills much of a column spans several bands, and only the two runs of equal
+    values at the ends of each band are collected to settle such ties.
     """
     numbered = materialize(vectors.select(F.monotonically_increasing_id().alias("row"), "features"))
     rows, cell_count = numbered.agg(F.count("*"), or_zero(F.sum(F.size("features")))).first()
-    bands = max(math.ceil(cell_count / band_cells), vectors.sparkSession.sparkContext.defaultParallelism)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    bands = max(math.ceil(cell_count / band_cells), cores)
     cells = materialize(
         numbered.select("row", F.posexplode("features").alias("feature", "value"))
         .repartitionByRange(bands, "feature", "value", "row")
@@ -90,7 +91,8 @@ def rank_features(vectors: DataFrame, band_cells: int = BAND_CELLS) -> DataFrame
             bounds = runs_of(band := pa.Table.from_batches(parts))
             starts, ends = bounds[[0, -2]], bounds[[1, -1]]
             runs = band.take(starts).select(["band", "feature", "value"])
-            yield from runs.append_column("start", [starts]).append_column("end", [ends]).to_batches()
+            runs = runs.append_column("start", [starts]).append_column("end", [ends])
+            yield from runs.to_batches()
 
     schema = "band int, feature int, value double, start long, end long"
     placing = _place_bands(cells.mapInArrow(outer_runs, schema).collect())

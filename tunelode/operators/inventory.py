@@ -31,7 +31,8 @@ def tree_totals(entries: DataFrame) -> DataFrame:
     """
     segments = F.split("file_path", "/")
     is_file = F.col("kind") == FILE
-    credited = entries.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(segments)))).select(
+    every_depth = F.explode(F.sequence(F.lit(0), F.size(segments)))
+    credited = entries.withColumn("depth", every_depth).select(
         F.array_join(F.slice(segments, 1, F.col("depth")), "/").alias("path"),
         F.when(F.col("depth") == F.size(segments), F.col("kind")).otherwise(FOLDER).alias("kind"),
         "depth",

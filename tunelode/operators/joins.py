@@ -32,7 +32,7 @@ JOIN_TYPES = ("inner", "left", *FILTERING_JOINS)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure whether ``df`` is within the session's broadcast threshold, or 64 MB if it set none."""
+    """Measure whether ``df`` is within the session's broadcast threshold, by default 64 MB."""
     spark, limit = df.sparkSession, BROADCAST_BYTES
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
         limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

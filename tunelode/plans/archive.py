@@ -28,7 +28,7 @@ def restore_archive(spark: SparkSession, data_dir: str, output: Output) -> str:
 def inventory_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """List all files and folders in ``folder``, hidden and empty ones too, with sizes and lines.
 
-    The listing is left as CSV in ``listing``. The folder itself isn't touched, so it can't hold that.
+    The listing is left as CSV in ``listing``, which can't lie inside the inspected folder.
     """
     output = Output(spark, output_dir)
     if qualified(spark, output.path("listing")).startswith(f"{qualified(spark, folder)}/"):

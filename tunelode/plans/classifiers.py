@@ -130,7 +130,8 @@ def tune_electronic_classifier(
     chosen = best_penalty(trials)
     Detector.fit(logistic(penalty=chosen), examples).save(output.path("model"))
     output.report(penalty=chosen)
-    return small_frame(spark, [(*trial, trial.penalty == chosen) for trial in trials], TUNING_SCHEMA)
+    rows = [(*trial, trial.penalty == chosen) for trial in trials]
+    return small_frame(spark, rows, TUNING_SCHEMA)
 
 
 @job

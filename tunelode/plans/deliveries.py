@@ -1,6 +1,6 @@
 """Turning folders that others have delivered into the tables that the other jobs read.
 
-Delivered lines are split at every separator: quotes are ordinary characters, and nothing is trimmed.
+Lines are split at every separator: quotes are ordinary characters, and nothing is trimmed.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelode.functions.ids import track_id_of
-from tunelode.functions.numbers import present
 from tunelode.functions.text import matches
 from tunelode.operators.cleaning import flag_songs
 from tunelode.operators.examples import pack_features, usable_labels
@@ -139,7 +138,7 @@ def _store(rows: DataFrame, output: Output, table: str) -> DataFrame:
 
 
 def _deliver(data_dir: str, output: Output, *folders: str) -> list[str]:
-    """Lay out the archive and the mismatch list; gives the list's path, then those of ``folders``."""
+    """Lay out the archive and the mismatch list; gives the paths of the list and of ``folders``."""
     spark, list_path = output.spark, output.path("raw/mismatches")
     root, _ = run_concurrently(
         spark,

@@ -51,7 +51,7 @@ class CommitLog:
         return {n: path for n in range(self.latest() + 1) if (path := self.path(n))}
 
     def latest(self) -> int:
-        """The highest committed number, or -1. Once one is known, only later ones are looked for."""
+        """The highest committed number, or -1. Once one is known, only later ones are tried."""
         if self._latest < 0:
             numbers = map(int, filter(str.isdigit, reversed(list_names(self.spark, self.root))))
             self._latest = next(filter(self.path, numbers), -1)
@@ -78,8 +78,9 @@ class KeyedTable:
     ``buckets`` by a hash of the key. That number, by default one per core, is fixed at creation.
 
     An update adds a layer of changed rows to the partitions that it touches, and leaves all others
-    alone. A partition with over ``max_layers`` folds its newest ones, down to the first that is much
-    larger than they are, so what is rewritten follows the size of the changes and not of the table.
+    alone. A partition with over ``max_layers`` folds its newest ones, down to the first that is
+    much larger than they are, so what is rewritten follows the size of the changes and not of the
+    table.
     """
 
     def __init__(
@@ -159,7 +160,7 @@ class KeyedTable:
             return self._buckets, {}
         stored = read_file(self._log.spark, f"{self._log.path(version)}/{LAYERS_FILE}")
         buckets, partitions = json.loads(stored)
-        return buckets, {name: list(map(Layer._make, layers)) for name, layers in partitions.items()}
+        return buckets, {name: [Layer(*one) for one in own] for name, own in partitions.items()}
 
     def _partition(self, buckets: int) -> Column:
         if self._partition_by is not None:

@@ -57,8 +57,9 @@ def read_delimited(
     schema is an error.
 
     Any line ending ends a row, so a stray quote can't affect other rows, and many tasks share a
-    large file. Blank rows are skipped. Set ``multiline`` to get back exactly what ``write_delimited``
-    wrote, line breaks inside values included; each file is then parsed by one task.
+    large file. Blank rows are skipped. Set ``multiline`` to get back exactly what
+    ``write_delimited`` wrote, line breaks inside values included; each file is then parsed by one
+    task.
     """
     if schema is None and not header:
         raise ValueError("files without a header need a schema")
@@ -71,7 +72,7 @@ def read_delimited(
 def read_delivery(
     spark: SparkSession, path: str, schema: StructType | str, sep: str, exported: bool = False
 ) -> DataFrame:
-    """Headerless files by ``split_fields``; or, if they were ``exported`` here, as they were written."""
+    """Headerless files by ``split_fields``, or as they were written if ``exported`` here."""
     if exported:
         return read_delimited(spark, path, schema, sep, multiline=True)
     return split_fields(read_lines(spark, path), schema, sep)
@@ -86,7 +87,7 @@ def split_fields(lines: DataFrame, schema: StructType | str, sep: str) -> DataFr
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = F.split("line_text", re.escape(sep), len(schema) + 1).alias("_fields")
     columns = [
-        f"try_cast(nullif(get(_fields, {i}), '') AS {f.dataType.simpleString()}) AS {quoted(f.name)}"
+        f"try_cast(nullif(get(_fields, {i}), '') AS {f.dataType.simpleString()}) {quoted(f.name)}"
         for i, f in enumerate(schema)
     ]
     return lines.where(F.col("line_text").rlike(r"[^ \t]")).select(fields).selectExpr(*columns)

@@ -1,8 +1,8 @@
 """Delivery trees: folders of packed and plain text files, grouped into datasets.
 
 A data file has at least one byte and no path segment that starts with ``_`` or ``.``. Its dataset
-is the first segment of its path below the root. Only a name ending in ``.gz`` means packed. LF, CRLF
-or CR ends a line; blank lines count, and so does a last line without an ending.
+is the first segment of its path below the root. Only a name ending in ``.gz`` means packed. LF,
+CRLF or CR ends a line; blank lines count, and so does a last line without an ending.
 
 Executors list and read the trees. Spark's file sources would hold the whole listing in one process,
 and silently pass over empty, hidden and half-copied files.
@@ -162,7 +162,7 @@ def _uri(spark: SparkSession, root: str) -> str:
 
 
 def _byte_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
-    """``files`` with a ``start`` and ``end``, spread over tasks. A packed file is one open range."""
+    """``files`` with a ``start`` and ``end``, spread over tasks. A packed file is one range."""
     size, is_packed = F.col("bytes"), F.col("file_path").endswith(".gz")
     last_start = F.when(is_packed | (size == 0), 0).otherwise(size - 1)
     starts = F.sequence(F.lit(0).cast("long"), last_start, F.lit(range_bytes).cast("long"))

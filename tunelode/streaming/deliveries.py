@@ -15,7 +15,6 @@ from tunelode.operators.joins import broadcast_if_small
 from tunelode.operators.play_lines import parse_strictly, valid_plays
 from tunelode.session import materialize, run_concurrently
 from tunelode.sources.commits import CommitLog, KeyedTable
-from tunelode.sources.tables import read_parquet
 
 UNCHANGED, UPDATED, INSERTED = "unchanged", "updated", "inserted"
 
@@ -48,7 +47,7 @@ class PlayTotals:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = KeyedTable(spark, f"{folder}/totals", TOTALS_SCHEMA, PAIR)
-        # A copy keeps its `received_at`, so a delivery is compared only with the days that it covers.
+        # A copy keeps its `received_at`, so a delivery is compared only with its own days.
         self.journal = KeyedTable(
             spark, f"{folder}/journal", LINES_SCHEMA, ["line_id"], partition_by=F.col("received_at")
         )
