@@ -38,7 +38,8 @@ from tunelode.session import materialize
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 TRAINING_DOCUMENTS = 5000
-MIN_SCORE = 0.4
+# Low enough to keep a short text that is half boilerplate in another language.
+MIN_SCORE = 0.3
 
 NGRAM_BYTES = (2, 3, 4)
 FIBONACCI_MULTIPLIER = np.uint32(0x9E3779B1)
