@@ -29,7 +29,7 @@ from tunelode.llm.batches import (
     raw_bytes,
     text_slices,
 )
-from tunelode.llm.corpus import doc_id, text_or_empty
+from tunelode.llm.corpus import doc_id, first_per_key, text_or_empty
 from tunelode.llm.words import fold_words, word_strings
 from tunelode.operators.joins import broadcast_if_small
 from tunelode.operators.ordering import top_rows_per_key
@@ -124,12 +124,13 @@ def fit_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
     lots = materialize(usable.drop("text").distinct())
     cutoffs = materialize(_sample_cutoffs(lots, max_documents))
     buckets = 2 ** max(min(BUCKET_BITS, MODEL_CELL_BITS - cutoffs.count().bit_length()), 1)
-    sample = usable.join(broadcast_if_small(cutoffs), "lang").where(F.col("lot") <= F.col("cutoff"))
+    drawn = usable.join(broadcast_if_small(cutoffs), "lang").where(F.col("lot") <= F.col("cutoff"))
+    sample = first_per_key(drawn, F.struct("lang", "lot"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in batch["lang"].unique():
-                texts = batch["text"].filter(pc.equal(batch["lang"], language)).unique()
+                texts = batch["text"].filter(pc.equal(batch["lang"], language))
                 counts = sum(_count_ngrams(part, buckets) for part in text_slices(texts))
                 seen = np.flatnonzero(counts)
                 names = pa.repeat(language, len(seen))
