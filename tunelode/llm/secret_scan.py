@@ -110,7 +110,7 @@ def labelled_samples(
     Identifiers are ``words_per_document`` words from each of at most ``max_documents`` documents,
     in the usual naming styles. Random strings are digests of those words in the usual encodings.
     """
-    lot = F.pmod(F.xxhash64(doc_id()), F.lit(2**40))
+    lot = F.pmod(F.xxhash64(doc_id(), text_or_empty()), F.lit(2**40))
     words = F.regexp_extract_all(text_or_empty(), F.lit(r"(?<!\S)([A-Za-z]{2,24})[.,]?(?!\S)"))
     drawn = (
         docs.where(lot < 2**40 * min(1.0, 2 * max_documents / max(docs.count(), 1)))
