@@ -87,8 +87,8 @@ def write_archives(
             yield pa.RecordBatch.from_pylist([entry])
 
     records = _responses_and_revisits(_captures(pages, captured_at), min_revisit_bytes)
-    manifest = records.mapInArrow(write, MANIFEST_SCHEMA)
-    manifest.hint("rebalance").write.parquet(f"{folder}/{MANIFEST}")
+    # No shuffle may come in between: an attempt's files are committed together with its task.
+    records.mapInArrow(write, MANIFEST_SCHEMA).write.parquet(f"{folder}/{MANIFEST}")
 
 
 def read_archives(spark: SparkSession, folder: str, with_payloads: bool = False) -> DataFrame:
