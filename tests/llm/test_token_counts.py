@@ -54,7 +54,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
 
 
 def test_a_full_memory_of_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokenizer, "REMEMBERED_WORDS", 5)
+    monkeypatch.setattr(tokenizer, "MEMORY_BYTES", 3000)
     forgetful = Encoder(tokenizer_path(WORDS))
     for text in ("7q" * 200, prose(1, 50), prose(2, 50), prose(1, 50)):
         assert encoded(forgetful, [text]) == [library_ids(WORDS, text)]

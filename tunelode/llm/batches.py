@@ -17,10 +17,21 @@ from pyspark.sql import SparkSession
 
 # Arrays with an entry per byte or word of this much text stay in the processor's cache.
 SLICE_BYTES = 2**19
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 PACKED_SCHEMA = "group int, records binary"
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    Both sides hold copies of a batch outside the JVM's heap. The setting stays, because results are
+    computed only later; no result depends on it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 class Shared:
     """An object that is broadcast once, and that each Python worker keeps from task to task."""
 
@@ -83,6 +94,8 @@ def batch_slices(
     for batch in batches:
         for part in portions(_byte_sizes(batch["text"]), limit):
             yield batch[part]
+    # Workers outlive their tasks, and Arrow's allocator would keep its high-water mark.
+    pa.default_memory_pool().release_unused()
 
 
 def list_array(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tunelode.llm.batches import (
     Shared,
     bounds_of,
+    limit_batch_bytes,
     list_array,
     owners_of,
     portions,
@@ -198,6 +199,7 @@ def _searches(benchmark: DataFrame, settings: SearchSettings) -> Iterator[Column
 
     Callers materialize between blocks, so that a task never holds more than one.
     """
+    limit_batch_bytes(benchmark.sparkSession)
     columns = F.col("item_id").cast("long"), text_or_empty().alias("text")
     items = benchmark.select(*columns).distinct()
     size = items.agg(F.sum(2 * F.octet_length("text").cast("long") + ITEM_BYTES)).first()[0] or 0

@@ -27,6 +27,7 @@ from tunelode.llm.batches import (
     batch_slices,
     binary_array,
     bounds_of,
+    limit_batch_bytes,
     list_array,
     portions,
     ranges,
@@ -109,6 +110,7 @@ def _classify(
     docs: DataFrame, settings: JoinSettings, count_links: bool
 ) -> tuple[DataFrame, DataFrame]:
     """Every row's ``(digest, place)``, and the classes of the digests that aren't alone."""
+    limit_batch_bytes(docs.sparkSession)
     n, banding = settings.ngram_words, Banding.for_recall(settings.threshold, settings.recall)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,7 @@ from tunelode.llm.batches import (
     SLICE_BYTES,
     Shared,
     bounds_of,
+    limit_batch_bytes,
     list_array,
     ranges,
     raw_bytes,
@@ -118,6 +119,7 @@ def fit_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
     At most ``max_documents`` different texts per language are used, chosen by their hash, so a rare
     language keeps all of its own.
     """
+    limit_batch_bytes(labelled.sparkSession)
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(LETTER)).select(
         F.col("lang").cast("string"), "text", F.xxhash64("text").alias("lot")
     )
@@ -154,6 +156,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
     ``lang_pred`` is the first. ``score`` is its share when all languages may take part, times the
     share of words that any language explains. It is low for mixed texts and for unknown scripts.
     """
+    limit_batch_bytes(spark)
     shared = Shared(spark, model)
     slice_bytes = max(8 * SLICE_BYTES // max(len(model.languages), 4), 1)
 

@@ -21,7 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelode.llm import linking
-from tunelode.llm.batches import batch_slices, binary_array, owners_of, text_slices
+from tunelode.llm.batches import (
+    batch_slices,
+    binary_array,
+    limit_batch_bytes,
+    owners_of,
+    text_slices,
+)
 from tunelode.llm.corpus import DOCUMENT_KEY, first_per_key, keyed, with_notes, with_texts
 from tunelode.llm.edit_distance import are_similar
 from tunelode.llm.simhash import (
@@ -50,6 +56,7 @@ def dedup_lines(
 
     The lines that stay are unchanged. The last two parameters bound the size of a task's work.
     """
+    limit_batch_bytes(docs.sparkSession)
     occurrences = materialize(
         keyed(docs)
         .mapInArrow(_digest_lines, "doc_id long, variant long, line int, digest binary")

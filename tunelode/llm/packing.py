@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelode.llm.batches import Shared, batch_slices, binary_array, ranges
+from tunelode.llm.batches import Shared, batch_slices, binary_array, limit_batch_bytes, ranges
 from tunelode.llm.corpus import doc_id, text_or_empty
 from tunelode.llm.packing_plan import Layout, plan_sequences
 from tunelode.llm.tokenizer import ENCODING_SLICE_BYTES, Encoder
@@ -38,6 +38,7 @@ def cut_pieces(
     only ``end_id``. Every row gets its own pieces, also if its id is null or repeats; other columns
     are ignored.
     """
+    limit_batch_bytes(docs.sparkSession)
     encoder = Shared(docs.sparkSession, Encoder(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

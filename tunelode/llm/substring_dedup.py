@@ -28,6 +28,7 @@ from tunelode.llm.batches import (
     PACKED_SCHEMA,
     batch_slices,
     bounds_of,
+    limit_batch_bytes,
     list_array,
     owners_of,
     pack_by_group,
@@ -65,6 +66,7 @@ def dedup_substrings(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
+    limit_batch_bytes(docs.sparkSession)
     passages = finish_phase(_candidate_passages(docs.where(F.isnotnull("doc_id")), window))
     marks = _repeat_marks(passages, window, group_suffixes)
     notes = finish_phase(marks.groupBy(*DOCUMENT_KEY).agg(F.collect_set("start").alias("marks")))

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelode.llm.batches import Shared, batch_slices
+from tunelode.llm.batches import Shared, batch_slices, limit_batch_bytes
 from tunelode.llm.corpus import doc_id, first_per_key, lookup, split_by_ids, text_or_empty
 from tunelode.llm.tokenizer import ENCODING_SLICE_BYTES, Encoder
 from tunelode.session import materialize
@@ -31,6 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str) -> DataFr
     are ignored, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
+    limit_batch_bytes(spark)
     encoder = Encoder(tokenizer_file)
     folder = f"{cache_dir}/tokenizer={encoder.version}"
     n_bytes = F.octet_length(text_or_empty()).cast("long").alias("n_bytes")
@@ -82,7 +84,7 @@ def _missing_texts(docs: DataFrame, digests: DataFrame, contents: DataFrame) ->
 def _encode(texts: DataFrame, encoder: Shared) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches, ENCODING_SLICE_BYTES):
-            n_tokens = encoder.value.count(batch["text"])
-            yield pa.record_batch({"digest": batch["digest"], "n_tokens": n_tokens})
+            _, bounds = encoder.value.encode(batch["text"])
+            yield pa.record_batch({"digest": batch["digest"], "n_tokens": np.diff(bounds)})
 
     return texts.mapInArrow(count, CACHE_SCHEMA)

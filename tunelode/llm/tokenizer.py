@@ -14,15 +14,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tunelode.llm.batches import binary_array, bounds_of, raw_bytes, text_slices
+from tunelode.llm.words import Words, hash_words
 
+ID = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
-# The remembered words are hashed anew for each slice of texts, so slices should be large.
-ENCODING_SLICE_BYTES = 5 * 2**20
-REMEMBERED_WORDS = 750_000
+ENCODING_SLICE_BYTES = 2**20
+# What a worker spends on the words that it remembers: some 700,000 ordinary ones.
+MEMORY_BYTES = 40 * 2**20
 LIBRARY_CALL_BYTES = 2**13
 
 # The steps of a tokenizer file that never look across the end of a word.
@@ -45,6 +48,35 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
 
 
+class WordMemory:
+    """The ids of the words seen first. Frequent words turn up early, so none is evicted."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        # The words' hashes in order, and the row that each belongs to.
+        self._hashes, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of different ``words``; only unknown ones are passed to ``encode``."""
+        data, bounds = raw_bytes(words)
+        hashes = hash_words(Words(data, bounds[:-1], bounds[1:], bounds))
+        order = np.argsort(hashes)
+        places = self._hashes.searchsorted(hashes[order])
+        rows = pa.array(self._rows).take(pa.array(places, mask=places == len(self._rows)))
+        is_known = pc.equal(self._words.take(rows), words.take(order)).fill_null(False)
+        is_new = ~is_known.to_numpy(zero_copy_only=False)
+        new_words = words.take(order[is_new])
+        new_ids = encode(new_words)
+        ids = pc.replace_with_mask(self._ids.take(rows), pa.array(is_new), new_ids)
+        if self._words.nbytes + self._ids.nbytes + 12 * len(self._rows) < MEMORY_BYTES:
+            new_rows = len(self._rows) + np.arange(len(new_words))
+            self._rows = np.insert(self._rows, places[is_new], new_rows)
+            self._hashes = np.insert(self._hashes, places[is_new], hashes[order[is_new]])
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return ids.take(np.argsort(order))
+
+
 class Encoder:
     """The ids that the library gives a whole text, with no added tokens, truncation or padding.
 
@@ -60,9 +92,7 @@ class Encoder:
         self._file = Path(path).read_bytes()
         self._by_word = self._library == "tokenizers" and _is_word_local(json.loads(self._file))
         self._encode_texts = None
-        self._words = pa.array([], pa.string())
-        self._word_ids = np.zeros(0, "<u4")
-        self._word_bounds = np.zeros(1, np.int64)
+        self._memory = WordMemory()
 
     @property
     def version(self) -> str:
@@ -70,43 +100,26 @@ class Encoder:
         release = f"{self._library} {importlib.metadata.version(self._library)}\n"
         return hashlib.sha256(release.encode() + self._file).hexdigest()
 
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """The number of tokens of each text. None may be null."""
-        _, unit_bounds, units, bounds = self._units(texts)
-        return np.diff(bounds_of(np.diff(unit_bounds)[units])[bounds])
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text as a ragged array. None may be null."""
-        ids, unit_bounds, units, bounds = self._units(texts)
-        gathered, byte_bounds = raw_bytes(binary_array(ids, unit_bounds).take(units))
-        return gathered.view(ids.dtype), byte_bounds[bounds] // ids.itemsize
-
-    def _units(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """Two ragged arrays: the ids of each unit, a word or a text, and the units of each text."""
-        if not self._by_word:
-            return *self._ask_library(texts), np.arange(len(texts)), np.arange(len(texts) + 1)
-        words, bounds = _cut_after_words(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids, new_bounds = self._ask_library(coded.dictionary[known:])
-        ids = np.concatenate([self._word_ids, new_ids])
-        word_bounds = np.concatenate([self._word_bounds, new_bounds[1:] + len(self._word_ids)])
-        # Frequent words turn up early, so those that were seen first are the ones to keep.
-        self._words = coded.dictionary[:REMEMBERED_WORDS]
-        while word_bounds[len(self._words)] > 16 * REMEMBERED_WORDS:
-            self._words = self._words[: len(self._words) // 2]
-        self._word_bounds = word_bounds[: len(self._words) + 1]
-        self._word_ids = ids[: self._word_bounds[-1]]
-        return ids, word_bounds, coded.indices.to_numpy()[known:], bounds
-
-    def _ask_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._by_word:
+            words, bounds = _cut_after_words(texts)
+            coded = words.dictionary_encode()
+            units = self._memory.ids_of(coded.dictionary, self._ask_library).take(coded.indices)
+        else:
+            units, bounds = self._ask_library(texts), np.arange(len(texts) + 1)
+        data, byte_bounds = raw_bytes(units)
+        return data.view(ID), byte_bounds[bounds] // ID.itemsize
+
+    def _ask_library(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids as one binary value."""
         self._encode_texts = self._encode_texts or self._load()
-        ids, sizes = [np.zeros(0, "<u4")], []
+        ids, sizes = [np.zeros(0, ID)], []
         for part in text_slices(texts, LIBRARY_CALL_BYTES):
             encoded = self._encode_texts(part.to_pylist())
             sizes += map(len, encoded)
-            ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-        return np.concatenate(ids), bounds_of(np.array(sizes, np.int64))
+            ids.append(np.fromiter(chain.from_iterable(encoded), ID))
+        return binary_array(np.concatenate(ids), bounds_of(np.array(sizes, np.int64)))
 
     def _load(self) -> Callable[[list[str]], list[list[int]]]:
         library = importlib.import_module(self._library)

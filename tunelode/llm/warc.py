@@ -20,6 +20,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelode.llm.batches import limit_batch_bytes
 from tunelode.llm.corpus import first_per_key, lookup, split_by_ids, text_or_empty
 from tunelode.llm.warc_records import (
     CorruptArchiveError,
@@ -76,6 +77,7 @@ def write_archives(
     without one, or where it is null, records are dated 1970. Other columns are ignored.
     """
     spark = pages.sparkSession
+    limit_batch_bytes(spark)
     require_absent(spark, folder)
     make_folder(spark, folder)
     location = qualified(spark, folder)
