@@ -71,39 +71,41 @@ def lookup(
     return rows.join(materialize(table), keys, how)
 
 
-def split_by_ids(
-    rows: DataFrame, wanted: DataFrame, key: str = "doc_id"
-) -> tuple[DataFrame, DataFrame]:
-    """Part ``rows``, without a shuffle, into those whose id may be ``wanted`` and all others.
-
-    The ids are hashed into a bitmap of fixed size. The first part holds every wanted row, null ids
-    included, and a share of others that grows as the bitmap fills.
-    """
-
-    def place(df: DataFrame) -> tuple[Column, Column]:
-        slot = F.pmod(F.xxhash64(df[key].cast("long")), F.lit(ID_FILTER_BITS))
+class IdFilter:
+    """The ids of ``wanted``, hashed into a bitmap of fixed size."""
+
+    def __init__(self, wanted: DataFrame, key: str = "doc_id") -> None:
+        self._key = key
+        word, bit = self._place(wanted)
+        words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        self._bitmap = materialize(words)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Part ``rows``, without a shuffle, into those whose id may be wanted and all others.
+
+        The first part holds every wanted row, null ids included, and a share of others that grows
+        as the bitmap fills.
+        """
+        word, bit = self._place(rows)
+        is_set = (word == self._bitmap["word"]) & (self._bitmap["bits"].bitwiseAND(bit) != 0)
+        bitmap = F.broadcast(self._bitmap)
+        return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+    def _place(self, df: DataFrame) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(df[self._key].cast("long")), F.lit(ID_FILTER_BITS))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
         return F.shiftright(slot, 6), bit
 
-    word, bit = place(wanted)
-    bitmap = materialize(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
-    word, bit = place(rows)
-    is_set = (word == bitmap["word"]) & (bitmap["bits"].bitwiseAND(bit) != 0)
-    return (
-        rows.join(F.broadcast(bitmap), is_set, "left_semi"),
-        rows.join(F.broadcast(bitmap), is_set, "left_anti"),
-    )
-
 
 def with_texts(notes: DataFrame, docs: DataFrame) -> DataFrame:
     """Add ``text`` to materialized ``notes`` on some documents. Only their texts are shuffled."""
-    noted, _ = split_by_ids(docs, notes)
+    noted, _ = IdFilter(notes).split(docs)
     return _join_documents(keyed(noted), notes, "inner")
 
 
 def with_notes(docs: DataFrame, notes: DataFrame) -> DataFrame:
     """Each ``keyed`` row with its materialized ``notes`` or nulls. Only noted rows are shuffled."""
-    noted, others = split_by_ids(docs, notes)
+    noted, others = IdFilter(notes).split(docs)
     joined = _join_documents(keyed(noted), notes, "left")
     return joined.unionByName(keyed(others), allowMissingColumns=True)
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelode.llm.corpus import doc_id, first_per_key, lookup, split_by_ids, text_or_empty
+from tunelode.llm.corpus import IdFilter, doc_id, first_per_key, lookup, text_or_empty
 from tunelode.session import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -89,7 +89,7 @@ def refine(docs: DataFrame, prefix_characters: int) -> tuple[DataFrame, DataFram
     for key in ("length", "prefix"):
         shared = survivors.groupBy(key).count().where(F.col("count") > 1)
         survivors = lookup(survivors, shared.select(key), key, "left_semi")
-    return split_by_ids(docs, survivors)
+    return IdFilter(survivors).split(docs)
 
 
 def _precedence() -> list[Column]:

@@ -36,10 +36,10 @@ from tunelode.llm.batches import (
 )
 from tunelode.llm.corpus import (
     DOCUMENT_KEY,
+    IdFilter,
     doc_id,
     first_per_key,
     keyed,
-    split_by_ids,
     text_or_empty,
     with_texts,
 )
@@ -83,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     sketches, classes = _classify(docs, settings, count_links=False)
     is_first = (F.col("place") == F.col("class_first")).alias("is_first")
     related = materialize(sketches.join(classes, "digest").select("place.*", is_first))
-    suspects, unrelated = split_by_ids(docs, related)
+    suspects, unrelated = IdFilter(related).split(docs)
     document = F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("variant"))
     later = related.where(~F.col("is_first")).select(F.struct(*DOCUMENT_KEY).alias("document"))
     firsts = (

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelode.llm.batches import Shared, batch_slices, limit_batch_bytes
-from tunelode.llm.corpus import doc_id, first_per_key, lookup, split_by_ids, text_or_empty
+from tunelode.llm.corpus import IdFilter, doc_id, first_per_key, lookup, text_or_empty
 from tunelode.llm.tokenizer import ENCODING_SLICE_BYTES, Encoder
 from tunelode.session import materialize
 from tunelode.sources.filesystem import exists
@@ -71,10 +71,10 @@ def _missing_texts(docs: DataFrame, digests: DataFrame, contents: DataFrame) ->
     """
     is_miss = F.isnull("n_tokens")
     not_plain = contents.where(~is_miss | (F.col("copies") > 1)).select("digest")
-    doubtful_ids = digests.join(not_plain, "digest", "left_semi")
-    doubtful, plain = split_by_ids(docs.select(doc_id(), "text"), doubtful_ids)
-    misses = contents.where(is_miss)
-    doubtful, _ = split_by_ids(doubtful, misses)
+    doubts = IdFilter(digests.join(not_plain, "digest", "left_semi"))
+    doubtful, plain = doubts.split(docs.select(doc_id(), "text"))
+    misses, _ = doubts.split(contents.where(is_miss))
+    doubtful, _ = IdFilter(misses).split(doubtful)
     columns = (_digest().alias("digest"), text_or_empty().alias("text"))
     distinct = first_per_key(doubtful.select(*columns), F.col("digest"))
     missing = lookup(distinct, misses.select("digest"), "digest", "left_semi")

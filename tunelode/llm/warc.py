@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelode.llm.batches import limit_batch_bytes
-from tunelode.llm.corpus import first_per_key, lookup, split_by_ids, text_or_empty
+from tunelode.llm.corpus import IdFilter, first_per_key, lookup, text_or_empty
 from tunelode.llm.warc_records import (
     CorruptArchiveError,
     Record,
@@ -154,7 +154,7 @@ def _responses_and_revisits(captures: DataFrame, min_revisit_bytes: int) -> Data
     revisits = repeated.where(F.col("claim.serial") != F.col("original.serial")).drop("claim", "n")
     if repeated.isEmpty():
         return captures.unionByName(revisits.limit(0), allowMissingColumns=True)
-    suspects, unique = split_by_ids(captures, repeated, "page_id")
+    suspects, unique = IdFilter(repeated, "page_id").split(captures)
     originals = first_per_key(suspects.where(is_large), F.col("digest"), precedence)
     responses = unique.union(originals).union(suspects.where(~is_large))
     return responses.unionByName(revisits, allowMissingColumns=True)
