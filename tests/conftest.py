@@ -15,6 +15,12 @@ from tunelode.session import build_session
 SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
+    # Tiny jobs never repay the optimizing compiler, and Hadoop starts a process for each new file.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        "-Djdk.lang.Process.launchMechanism=vfork"
+    ),
+    "spark.driver.memory": "3g",
     # Lets queries share generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     # With batches this small, streams would spend most of their time on checkpoint files.

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.odd_tables import odd_tables, track, write_tables
-from tests.support import assert_rows, report_in, rows_of, run_sql
+from tests.support import assert_rows, file_states, report_in, rows_of, run_sql
 from tunelode.models.detectors import Detector, forest, logistic, svm
 from tunelode.models.tagger import GenreTagger
 from tunelode.operators import classification_metrics

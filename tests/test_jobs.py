@@ -20,6 +20,7 @@ STATEMENTS = {
 ROWS_WITHOUT_INPUT = {
     "approx_distinct_counts": 3,
     "compare_rating_predictors": 2,
+    "inventory_existing_folder": 1,
     "train_and_evaluate_recommender": 1,
 }
 

@@ -28,10 +28,10 @@ from tunelode.streaming.runner import STATE_SETTINGS, watch_folder
 def stop_before_commit(of_folder: str) -> Iterator[None]:
     """Expect the block to end at the worst moment: files written, but not yet marked complete."""
 
-    def create_or_stop(spark, path):
-        if of_folder in path:
+    def create_or_stop(spark, path, text=""):
+        if of_folder in path and path.endswith(commits.MARKER):
             raise OSError("stopped for the test")
-        create_file(spark, path)
+        create_file(spark, path, text)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the"):
         patch.setattr(commits, "create_file", create_or_stop)
