@@ -70,6 +70,16 @@ def test_classes_and_link_counts_are_exact_when_groups_span_many_tiles(spark):
     assert_rows(jaccard_join(documents(spark, rows), SMALL_BLOCKS), brute_force(rows)[0])
 
 
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a tile was verified")
+
+    monkeypatch.setattr("tunelode.llm.jaccard_join._jaccard_links", refuse)
+    base = prose("base", 120)
+    rows = [(n, edited(base, 4 + n % 110).replace("edit", f"own{n}")) for n in range(3000)]
+    assert_rows(jaccard_join(documents(spark, rows)), [(n, 0, 3000, 2999) for n in range(3000)])
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = crowded_rows()
     docs = documents(spark, rows)

@@ -140,7 +140,7 @@ def _classify(
     linked = linking.link_candidates(
         texts.withColumn("payload", full_set("text")),
         members,
-        linking.Measure(_is_close, _jaccard_links, settings.threshold),
+        linking.Measure(_is_close, _jaccard_links, settings.threshold, _majority),
         count_links,
         settings.block_bytes,
     )
@@ -153,6 +153,12 @@ def _is_close(left: bytes, right: bytes, threshold: float) -> bool:
     return common / (len(both) - common) >= threshold
 
 
+def _majority(sets: Sequence[bytes]) -> bytes:
+    """The n-grams that half the sets or more have: a point in the middle of near copies."""
+    ngrams, counts = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_counts=True)
+    return ngrams[2 * counts >= len(sets)].tobytes()
+
+
 def _jaccard_links(
     left: Sequence[bytes], right: Sequence[bytes], asked: np.ndarray, threshold: float
 ) -> np.ndarray:

@@ -3,13 +3,13 @@
 Documents and lines share this path. Equal occurrences become one *node*, and nodes that share a
 bucket are candidates. A bucket may hold a third of all nodes, so the work is laid out like this:
 
-1. A node's *home* is the least node of its buckets, which brings near copies together. The node of
-   a home that lies in the fullest buckets is its *pivot*.
+1. A node's *home* is the least node of its buckets, which brings near copies together. A home's
+   *pivot* is the node that lies in the fullest buckets, or a consensus of the first few.
 2. Nodes close to the pivot form the home's *core*. They need no comparison with one another.
 3. The core and the rest of a home are two *cells*. A node is a *guest* of every larger cell that it
    shares a bucket with, and of its own unless that is a core. So the few go to the many.
 4. A cell and its guests are each cut into blocks of bounded size. Every pair of blocks, a *tile*,
-   is verified by one call that returns only link counts and a spanning forest.
+   is verified by one task, which returns only link counts and spanning forests.
 
 Every candidate pair is judged in exactly one tile or core, and none is dropped.
 """
@@ -17,7 +17,7 @@ Every candidate pair is judged in exactly one tile or core, and none is dropped.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, product
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -26,14 +26,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelode.llm.batches import portions
 from tunelode.llm.components import connected_components, least_connected
 from tunelode.llm.corpus import lookup
 from tunelode.operators.ordering import top_rows_per_key
 from tunelode.session import materialize
 
-BLOCK_BYTES = 2 * 2**20
-# A node counts as at least this large, which bounds the nodes of a block at about 1,024.
+BLOCK_BYTES = 8 * 2**20
+# A task compares its two blocks in parts of this size.
+PART_BYTES = 2 * 2**20
+# A node counts as at least this large, which bounds the nodes of a part at about 1,024.
 MIN_NODE_BYTES = 2048
+CONSENSUS_NODES = 7
 RESULT_ROWS = 10_000
 
 TILE_KEY = ("host", "host_block", "guest_block")
@@ -45,12 +49,13 @@ class Measure(NamedTuple):
     ``is_close(left, right, threshold)`` judges one pair. ``links(lefts, rights, asked, threshold)``
     judges those that are true in a matrix with a row per left payload. It may leave out links
     between nodes that it has already connected, unless links are to be counted. Counting also
-    requires one minus the similarity to be a metric.
+    requires one minus the similarity to be a metric, and a ``consensus`` of several payloads.
     """
 
     is_close: Callable[[bytes, bytes, float], bool]
     links: Callable[[Sequence[bytes], Sequence[bytes], np.ndarray, float], np.ndarray]
     threshold: float
+    consensus: Callable[[Sequence[bytes]], bytes] | None = None
 
 
 def place_in_corpus(*within: str) -> Column:
@@ -100,18 +105,16 @@ def link_candidates(
     the same ``root``. With ``count_links``, ``links`` adds up the copies of all linked nodes.
     """
     candidates = materialize(candidates.select("node", "copies", "home", "centrality", "payload"))
-    # Within half the allowed distance of the pivot, any two nodes are linked to each other too.
-    closeness = (1 + measure.threshold) / 2 if count_links else measure.threshold
-    placed = materialize(_place_in_cells(candidates, measure, closeness))
+    placed = materialize(_place_in_cells(candidates, measure, count_links))
     cells = materialize(
         placed.groupBy("cell").agg(
-            _blocks(block_bytes).alias("blocks"), F.sum("copies").alias("cell_copies")
+            _blocks(block_bytes).alias("blocks"),
+            F.sum("copies").alias("cell_copies"),
+            F.min("node").alias("root"),
         )
     )
     placed = materialize(placed.join(cells, "cell"))
-    in_cores = placed.where("in_core").select(
-        "node", F.col("pivot").alias("root"), F.expr("cell_copies - copies").alias("links")
-    )
+    in_cores = placed.where("in_core").selectExpr("node", "root", "cell_copies - copies AS links")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         visitors = chain.from_iterable(batch.to_pylist() for batch in batches)
@@ -124,7 +127,7 @@ def link_candidates(
         _tiles(_guests(members, placed), placed, block_bytes)
         .join(candidates.select("node", "copies", "payload"), "node")
         .repartition(*TILE_KEY)
-        .sortWithinPartitions(*TILE_KEY)
+        .sortWithinPartitions(*TILE_KEY, "node")
         .mapInArrow(verify, "node long, root long, links long")
     )
     found = materialize(in_cores.union(in_tiles).where(F.col("links") > 0))
@@ -153,22 +156,31 @@ def describe_classes(nodes: DataFrame, linked: DataFrame) -> DataFrame:
     return lookup(related, classes, "root").select("digest", "class_first", "class_size", "n_links")
 
 
-def _place_in_cells(candidates: DataFrame, measure: Measure, closeness: float) -> DataFrame:
+def _place_in_cells(candidates: DataFrame, measure: Measure, count_links: bool) -> DataFrame:
+    """A core is connected through its pivot. For counting, all of its nodes must be linked.
+
+    They are if they lie within half the allowed distance of any one point, which needn't be a node.
+    """
+    closeness = (1 + measure.threshold) / 2 if count_links else measure.threshold
+
+    @F.arrow_udf("binary")
+    def consensus(payloads: pa.Array) -> pa.Array:
+        return pa.array([measure.consensus(few.as_py()) for few in payloads], pa.binary())
+
     @F.arrow_udf("boolean")
     def is_close(payloads: pa.Array, pivots: pa.Array) -> pa.Array:
         pairs = ((a.as_py(), b.as_py()) for a, b in zip(payloads, pivots, strict=True))
         return pa.array([a == b or measure.is_close(a, b, closeness) for a, b in pairs])
 
-    pivots = top_rows_per_key(candidates, "home", [F.desc("centrality"), "node"], 1).select(
-        "home", F.col("node").alias("pivot"), F.col("payload").alias("pivot_payload")
-    )
-    judged = lookup(candidates, pivots, "home").withColumn(
-        "in_core", is_close("payload", "pivot_payload")
-    )
+    few = CONSENSUS_NODES if count_links else 1
+    central = top_rows_per_key(candidates, "home", [F.desc("centrality"), "node"], few)
+    gathered = central.groupBy("home").agg(F.collect_list("payload").alias("payloads"))
+    pivot = consensus("payloads") if count_links else F.col("payloads")[0]
+    judged = lookup(candidates, gathered.select("home", pivot.alias("pivot")), "home")
+    judged = judged.withColumn("in_core", is_close("payload", "pivot"))
     return judged.select(
         "node",
         "copies",
-        "pivot",
         "in_core",
         (2 * F.col("home") + F.col("in_core").cast("long")).alias("cell"),
         F.greatest(F.length("payload"), F.lit(MIN_NODE_BYTES)).alias("bytes"),
@@ -177,7 +189,7 @@ def _place_in_cells(candidates: DataFrame, measure: Measure, closeness: float) -
 
 def _guests(members: DataFrame, placed: DataFrame) -> DataFrame:
     """Each node once for every ``host`` cell that it has to be compared with."""
-    located = materialize(members.select("bucket", "node").join(placed.drop("pivot"), "node"))
+    located = materialize(members.select("bucket", "node").join(placed.drop("root"), "node"))
     hosts = located.groupBy("bucket", "cell", "cell_copies", "blocks").count()
     hosts = hosts.toDF("bucket", "host", "host_copies", "host_blocks", "host_members")
     return (
@@ -201,6 +213,7 @@ def _tiles(guests: DataFrame, placed: DataFrame, block_bytes: int) -> DataFrame:
         return nodes.join(visited, "host").select(
             "node",
             "cell",
+            "bytes",
             "host",
             F.lit(own == "guest").alias("is_guest"),
             F.pmod(F.hash("node"), f"{own}_blocks").alias(f"{own}_block"),
@@ -215,7 +228,16 @@ def _blocks(block_bytes: int) -> Column:
 
 
 def _verify_tile(visitors: list[dict], measure: Measure) -> Iterator[dict]:
-    """Each node's ``links`` in this tile, and the ``root`` that they connect it to."""
+    def parts(is_guest: bool) -> list[list[dict]]:
+        side = [visitor for visitor in visitors if visitor["is_guest"] == is_guest]
+        return [side[part] for part in portions([one["bytes"] for one in side], PART_BYTES)]
+
+    for guests, hosts in product(parts(True), parts(False)):
+        yield from _verify_part(guests + hosts, measure)
+
+
+def _verify_part(visitors: list[dict], measure: Measure) -> Iterator[dict]:
+    """Each node's ``links`` to the other side, and the ``root`` that they connect it to."""
     nodes, copies, cells, is_guest = (
         np.array([visitor[name] for visitor in visitors])
         for name in ("node", "copies", "cell", "is_guest")
