@@ -9,7 +9,17 @@ import pytest
 from tests.support import assert_matches_sql, file_states, report_in, session_settings
 from tunelode.cli import all_jobs, main
 from tunelode.plans.ratings import RATING_BUCKETS_SQL, rating_buckets
-from tunelode.session import SHARED_FOLDER_SETTING, scratch_path, shared_folder
+from tunelode.session import SHARED_FOLDER_SETTING, LoopTable, scratch_path, shared_folder
+
+
+def test_a_loop_keeps_only_its_newest_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tunelode.session.shared_folder", lambda _: str(tmp_path))
+    (tmp_path / "table-of-another-run").mkdir()
+    table, state = LoopTable(), spark.range(1)
+    for _ in range(3):
+        state = table.replace(state.selectExpr("id + 1 AS id"))
+    assert state.first().id == 3
+    assert len(list(tmp_path.iterdir())) == 2
 
 
 def test_scratch_paths_are_new_and_lie_in_the_named_folder(spark, tmp_path):

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tunelode.sources.filesystem import locate
 from tunelode.sources.tables import read_parquet
 
 T = TypeVar("T")
@@ -83,9 +84,25 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which every join multiplies, and after some
     twenty passes planning stalls on the sheer length of that number. A table has its real size.
     """
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    return read_parquet(df.sparkSession, [path], df.schema)
+    return LoopTable().replace(df)
+
+
+class LoopTable:
+    """The state of a loop as a table in the shared folder, of which only the newest is kept."""
+
+    def __init__(self) -> None:
+        self._own_path: str | None = None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Store ``df``, then remove the table that the previous call stored and returned."""
+        spark = df.sparkSession
+        path = scratch_path(spark, "table")
+        df.write.parquet(path)
+        if self._own_path:
+            system, location = locate(spark, self._own_path)
+            system.delete(location, True)
+        self._own_path = path
+        return read_parquet(spark, [path], df.schema)
 
 
 def fill_cores(scan: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer.
 
 They go through the session's Hadoop configuration, so a path means here what it means to Spark.
-There is deliberately no way to delete, move or overwrite anything.
+There is deliberately no function to delete, move or overwrite anything.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -27,7 +27,7 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it doesn't exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -35,13 +35,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
 
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file that doesn't exist yet."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
@@ -51,7 +51,7 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_file(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -61,13 +61,13 @@ def read_file(spark: SparkSession, path: str) -> str:
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files below ``folder``."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     return system.getContentSummary(location).getLength()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in absolute form with its scheme, as in ``hdfs://host/data`` or ``file:/data``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
@@ -76,6 +76,7 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as its object."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
