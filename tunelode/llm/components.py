@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelode.llm.corpus import lookup
-from tunelode.session import materialize_as_table
+from tunelode.session import LoopTable
 
 TASK_EDGES = 1_000_000
 EDGE_SCHEMA = "node long, root long"
@@ -24,13 +24,14 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     of about ``task_edges`` edges contract their share to stars. While those overlap, a large-star
     and a small-star step draw them together, in a number of passes logarithmic in their size.
     """
+    table = LoopTable()
     while True:
         tasks = max(math.ceil(edges.count() / task_edges), 1)
         shares = edges.select("node", "root").repartition(tasks)
-        stars = materialize_as_table(shares.mapInArrow(_contract, EDGE_SCHEMA))
+        stars = table.replace(shares.mapInArrow(_contract, EDGE_SCHEMA))
         if tasks == 1 or _are_disjoint(stars):
             return stars
-        edges = materialize_as_table(_small_star(materialize_as_table(_large_star(stars))))
+        edges = table.replace(_small_star(table.replace(_large_star(stars))))
 
 
 def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

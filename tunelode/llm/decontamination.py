@@ -46,6 +46,7 @@ from tunelode.session import materialize
 
 # The first partition takes the items with up to this many shingles; each further one doubles it.
 SMALLEST_PARTITION = 8
+PROBED_WINDOWS = 4096
 VERIFIED_SHINGLES = 2**20
 # What an item costs in the index beyond its text, mostly for its band keys.
 ITEM_BYTES = 1024
@@ -148,9 +149,10 @@ class ItemIndex:
         for level in range(max(self._partitions) + 1):
             following = np.arange(len(rows)) + np.append(rows[1:] == rows[:-1], False)
             signatures = np.minimum(signatures, signatures.take(following, axis=1))
-            if level in self._partitions:
-                windows, items = self._partitions[level].probe(signatures)
-                yield rows[windows] * len(self._ids) + items
+            if partition := self._partitions.get(level):
+                for first in range(0, len(rows), PROBED_WINDOWS):
+                    windows, items = partition.probe(signatures[:, first : first + PROBED_WINDOWS])
+                    yield np.unique(rows[first + windows] * len(self._ids) + items)
             even = np.flatnonzero(places % 2 == 0)
             signatures, rows, places = signatures.take(even, axis=1), rows[even], places[even] // 2
 

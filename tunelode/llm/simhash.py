@@ -109,7 +109,7 @@ def pigeonhole_buckets(nodes: DataFrame, group_entries: int = GROUP_ENTRIES) ->
     # There are at most 2^16 groups per block.
     crowded = F.broadcast(materialize(sizes.where(F.col("bytes") > limit)))
     usual = routed.join(crowded, "group", "left_anti")
-    usual = usual.repartitionById(parts * FIRST_BLOCKS, "group")
+    usual = usual.repartitionById(min(parts * FIRST_BLOCKS, 2 * partitions), "group")
     members = usual.groupBy("group").applyInArrow(screen, MEMBER_SCHEMA)
     if not crowded.isEmpty():
         unscreened = routed.join(crowded, "group", "left_semi").mapInArrow(pass_on, MEMBER_SCHEMA)

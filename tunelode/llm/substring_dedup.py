@@ -127,7 +127,8 @@ def _repeat_marks(passages: DataFrame, window: int, group_suffixes: int) -> Data
             repeats = leaves[leaves["doc_id"] > first_docs[nodes]]
             yield pa.record_batch(_marks(_thinned(repeats, window)))
 
-    routed = passages.mapInArrow(route, PACKED_SCHEMA).repartitionById(groups, "group")
+    tasks = min(groups, 2 * partitions)
+    routed = passages.mapInArrow(route, PACKED_SCHEMA).repartitionById(tasks, "group")
     marks = routed.groupBy("group").applyInArrow(read_subtree, MARK_SCHEMA)
     if len(first_docs):
         marks = marks.union(passages.mapInArrow(read_crowded_nodes, MARK_SCHEMA))
