@@ -74,6 +74,14 @@ def test_the_pigeonhole_join_misses_no_close_pair(spark, group_entries):
     assert found >= {(a, b) for a, b in pairs if (bits[a] != bits[b]).sum() <= 10}
 
 
+def test_a_pair_is_listed_in_only_one_of_its_buckets(spark):
+    same = bytes(range(24))
+    nodes = small_frame(spark, [(1, same), (2, same)], "node long, fingerprint binary")
+    members = pigeonhole_buckets(nodes).collect()
+    assert sorted(member.node for member in members) == [1, 2]
+    assert members[0].bucket == members[1].bucket
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_one_occurrence_of_each_connected_group_stays(spark):
     chance, banner, chain = random.Random(6), prose("banner", 300), prose("chain", 200)

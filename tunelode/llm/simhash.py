@@ -77,8 +77,9 @@ def differing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def pigeonhole_buckets(nodes: DataFrame, group_entries: int = GROUP_ENTRIES) -> DataFrame:
-    """``(bucket, node)`` wherever a row of ``(node, fingerprint)`` has a close one in its bucket.
+    """``(bucket, node)`` for the rows of ``(node, fingerprint)`` that have a close partner.
 
+    Two close rows may share dozens of buckets, and are sure to be listed in the first of them.
     A group of first blocks that is far over ``group_entries`` is never gathered: its rows are
     passed on with all their buckets, straight from where they lie.
     """
@@ -127,20 +128,23 @@ def _members(packed: pa.Table | pa.RecordBatch, screened: bool) -> Iterator[pa.R
     blocks = _blocks(entries)
     for second in range(first + 1, BLOCKS):
         keys = blocks[first] << 16 | blocks[second]
-        kept = _with_close_partner(keys, entries["fingerprint"]) if screened else slice(None)
+        kept = _with_new_partner(keys, entries["fingerprint"], second) if screened else slice(None)
         buckets = keys[kept].astype(np.int64) | (first * BLOCKS + second) << 32
         yield pa.record_batch({"bucket": buckets, "node": entries["node"][kept]})
 
 
-def _with_close_partner(keys: np.ndarray, prints: np.ndarray) -> np.ndarray:
+def _with_new_partner(keys: np.ndarray, prints: np.ndarray, second: int) -> np.ndarray:
+    """Which rows are in a large bucket, or meet a close row that no earlier bucket gave them."""
     ordered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
     keys, rows = ordered >> 32, ordered.astype(np.uint32)
     kept = np.zeros(len(keys), bool)
     pairs = np.flatnonzero(keys[1:] == keys[:-1])
     for distance in range(1, SCREENED_BUCKET):
         left, right = rows[pairs], rows[pairs + distance]
-        close = differing_bits(prints[left], prints[right]) <= MAX_DIFFERING_BITS
-        kept[left[close]] = kept[right[close]] = True
+        ours, theirs = prints[left], prints[right]
+        is_first = (ours.view("<u2") == theirs.view("<u2"))[:, :second].sum(axis=1) == 1
+        new = is_first & (differing_bits(ours, theirs) <= MAX_DIFFERING_BITS)
+        kept[left[new]] = kept[right[new]] = True
         pairs = pairs[pairs + distance + 1 < len(keys)]
         pairs = pairs[keys[pairs] == keys[pairs + distance + 1]]
         if not len(pairs):
