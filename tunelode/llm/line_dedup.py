@@ -28,7 +28,14 @@ from tunelode.llm.batches import (
     owners_of,
     text_slices,
 )
-from tunelode.llm.corpus import DOCUMENT_KEY, first_per_key, keyed, with_notes, with_texts
+from tunelode.llm.corpus import (
+    DOCUMENT_KEY,
+    IdFilter,
+    first_per_key,
+    keyed,
+    with_notes,
+    with_texts,
+)
 from tunelode.llm.edit_distance import are_similar
 from tunelode.llm.simhash import (
     FINGERPRINT_BYTES,
@@ -66,15 +73,19 @@ def dedup_lines(
         "fingerprint", F.substring("digest", 1, FINGERPRINT_BYTES)
     )
     members = linking.shared_buckets(pigeonhole_buckets(nodes, group_entries))
+    # Most lines have neither a copy nor a candidate, and need no further shuffle.
+    near, alone = IdFilter(members, "node").split(nodes)
+    related = materialize(near.union(alone.where(F.col("copies") > 1)))
     linked = linking.link_candidates(
-        _with_payloads(linking.candidate_nodes(nodes, members), docs),
+        _with_payloads(linking.candidate_nodes(related, members), docs),
         members,
         linking.Measure(_is_close, _spanning_links, min_similarity),
         count_links=False,
         block_bytes=block_bytes,
     )
     removals = (
-        occurrences.join(linking.describe_classes(nodes, linked), "digest")
+        _occurrences_of(related, occurrences)
+        .join(linking.describe_classes(related, linked), "digest")
         .where(F.col("place") != F.col("class_first"))
         .groupBy("place.doc_id", "place.variant")
         .agg(F.collect_set("place.line").alias("removed"))
@@ -102,6 +113,14 @@ def _split_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({**columns, "line": numbers, "text": lines.flatten()})
 
 
+def _occurrences_of(nodes: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """``(digest, place)`` for every occurrence of ``nodes``, and a few more, without a shuffle."""
+    key = F.xxhash64("digest").alias("key")
+    copied = IdFilter(nodes.where(F.col("copies") > 1).select(key), "key")
+    repeats, _ = copied.split(occurrences.select("*", key))
+    return repeats.drop("key").union(nodes.where(F.col("copies") == 1).select("digest", "first"))
+
+
 def _with_payloads(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     """Add each candidate's fingerprint and normalized text, read from its first occurrence."""
 
