@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from itertools import product
+from itertools import product, repeat
 
 import numpy as np
 
@@ -47,19 +47,39 @@ def edit_distance(left: str, right: str) -> int:
     for _ in ("beginning", "end"):
         shared = len(os.path.commonprefix([left, right]))
         left, right = left[shared:][::-1], right[shared:][::-1]
+    left, right = sorted((left, right), key=len, reverse=True)
+    if len(left) <= STRIP_CHARACTERS:
+        return _in_one_strip(left, right)
     steps = [1] * len(right)
     for start in range(0, len(left), STRIP_CHARACTERS):
         _advance(left[start : start + STRIP_CHARACTERS], right, steps)
     return len(left) + sum(steps)
 
 
-def _advance(strip: str, text: str, steps: list[int]) -> None:
-    """Turn the differences along the table's row above ``strip`` into those along its last row."""
+def _places(strip: str) -> dict[str, int]:
+    """For each character, a bit for every place where ``strip`` has it."""
     codes = np.frombuffer(strip.encode("utf-32-le"), "<u4")
-    places = {
+    return {
         character: int.from_bytes(np.packbits(codes == ord(character), bitorder="little"), "little")
         for character in set(strip)
     }
+
+
+def _in_one_strip(strip: str, text: str) -> int:
+    """The distance, read off the table's last column; no row has to be handed to a next strip."""
+    rises = all_rows = (1 << len(strip)) - 1
+    falls = 0
+    for matches in map(_places(strip).get, text, repeat(0)):
+        diagonal = (((matches & rises) + rises) ^ rises) | matches | falls
+        gains = (falls | (diagonal | rises) ^ all_rows) << 1 | 1
+        falls = gains & diagonal
+        rises = ((rises & diagonal) << 1 | (gains | diagonal) ^ all_rows) & all_rows
+    return len(text) + rises.bit_count() - (falls & all_rows).bit_count()
+
+
+def _advance(strip: str, text: str, steps: list[int]) -> None:
+    """Turn the differences along the table's row above ``strip`` into those along its last row."""
+    places = _places(strip)
     last = len(strip) - 1
     rises = all_rows = (1 << len(strip)) - 1
     falls = 0
