@@ -89,12 +89,16 @@ def pigeonhole_buckets(nodes: DataFrame, group_entries: int = GROUP_ENTRIES) ->
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = np.empty(len(batch), ENTRY)
-            entries["node"] = batch["node"].to_numpy()
-            bits = raw_bytes(batch["fingerprint"])[0]
-            entries["fingerprint"] = bits.view("<u8").reshape(-1, FINGERPRINT_WORDS)
-            for first, values in enumerate(_blocks(entries)[:-1]):
-                yield pack_by_group(values % parts * FIRST_BLOCKS + first, entries)
+            entries = _entries(batch)
+            for groups in _groups(entries, parts):
+                yield pack_by_group(groups, entries)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(parts * FIRST_BLOCKS, np.int64)
+        for batch in batches:
+            totals += np.bincount(_groups(_entries(batch), parts).ravel(), minlength=len(totals))
+        used = np.flatnonzero(totals)
+        yield pa.record_batch({"group": used.astype(np.int32), "entries": totals[used]})
 
     def screen(packed: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_members(packed, screened=True))
@@ -104,11 +108,13 @@ def pigeonhole_buckets(nodes: DataFrame, group_entries: int = GROUP_ENTRIES) ->
             for row in range(len(batch)):
                 yield from _members(batch.slice(row, 1), screened=False)
 
-    routed = nodes.select("node", "fingerprint").mapInArrow(route, PACKED_SCHEMA)
-    limit = 3 * max(group_entries, count / parts) * ENTRY.itemsize
-    sizes = routed.groupBy("group").agg(F.sum(F.length("records")).alias("bytes"))
+    nodes = nodes.select("node", "fingerprint")
+    routed = nodes.mapInArrow(route, PACKED_SCHEMA)
+    limit = 3 * max(group_entries, count / parts)
+    tallies = nodes.mapInArrow(tally, "group int, entries long")
+    sizes = tallies.groupBy("group").agg(F.sum("entries").alias("entries"))
     # There are at most 2^16 groups per block.
-    crowded = F.broadcast(materialize(sizes.where(F.col("bytes") > limit)))
+    crowded = F.broadcast(materialize(sizes.where(F.col("entries") > limit)))
     usual = routed.join(crowded, "group", "left_anti")
     usual = usual.repartitionById(min(parts * FIRST_BLOCKS, 2 * partitions), "group")
     members = usual.groupBy("group").applyInArrow(screen, MEMBER_SCHEMA)
@@ -118,6 +124,21 @@ def pigeonhole_buckets(nodes: DataFrame, group_entries: int = GROUP_ENTRIES) ->
     return materialize(members)
 
 
+def _entries(batch: pa.RecordBatch) -> np.ndarray:
+    entries = np.empty(len(batch), ENTRY)
+    entries["node"] = batch["node"].to_numpy()
+    bits = raw_bytes(batch["fingerprint"])[0]
+    entries["fingerprint"] = bits.view("<u8").reshape(-1, FINGERPRINT_WORDS)
+    return entries
+
+
+def _groups(entries: np.ndarray, parts: int) -> np.ndarray:
+    """Each entry's group for each first block, in the narrowest type, which sorts fastest."""
+    firsts = np.arange(FIRST_BLOCKS, dtype=np.uint32)[:, None]
+    groups = _blocks(entries)[:-1] % parts * FIRST_BLOCKS + firsts
+    return groups.astype(np.min_scalar_type(parts * FIRST_BLOCKS))
+
+
 def _blocks(entries: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(entries["fingerprint"]).view("<u2").T.astype(np.uint32, order="C")
 
