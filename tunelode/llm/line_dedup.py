@@ -171,15 +171,21 @@ def _spanning_links(
 
 
 def _rewrite(noted: DataFrame) -> DataFrame:
+    """Only the texts that lose a line are taken apart."""
     split = noted.select(
         "doc_id",
-        F.when(F.col("text") == "", F.array()).otherwise(F.split("text", "\n")).alias("lines"),
+        F.when(F.isnull("removed"), F.col("text")).alias("untouched"),
+        F.when(F.isnotnull("removed"), F.split("text", "\n")).alias("lines"),
         F.coalesce("removed", F.array()).alias("removed"),
     )
     numbers = F.array_except(F.transform("lines", lambda _, number: number), "removed")
+    shortened = F.array_join(F.transform(numbers, lambda n: F.col("lines")[n]), "\n")
+    size = F.octet_length("untouched")
+    breaks = size - F.octet_length(F.replace("untouched", F.lit("\n")))
+    n_lines = F.coalesce(breaks + (size > 0).cast("int"), F.size("lines"))
     return split.select(
         "doc_id",
-        F.size("lines").cast("long").alias("n_lines"),
+        n_lines.cast("long").alias("n_lines"),
         F.size("removed").cast("long").alias("n_removed"),
-        F.array_join(F.transform(numbers, lambda n: F.col("lines")[n]), "\n").alias("text"),
+        F.coalesce("untouched", shortened).alias("text"),
     )
