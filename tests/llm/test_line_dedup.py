@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 from collections import defaultdict
 from itertools import combinations
 
@@ -15,6 +16,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import classes_of, documents, edited, odd_documents, prose
 from tests.support import assert_rows
 from tunelode.llm import edit_distance as edits
+from tunelode.llm import gram_search
 from tunelode.llm.line_dedup import MIN_SIMILARITY, dedup_lines
 from tunelode.llm.simhash import (
     MAX_DIFFERING_BITS,
@@ -108,6 +110,56 @@ def test_one_occurrence_of_each_connected_group_stays(spark):
     assert_rows(dedup_lines(documents(spark, rows), block_bytes=8000), expected)
 
 
+def mistyped(line: str, similarity: float) -> str:
+    """``line`` with as many typos, made up for the test, as ``similarity`` allows."""
+    chance, characters = random.Random(line), list(line)
+    for place in chance.sample(range(len(line)), int((1 - similarity) * len(line))):
+        letter = chance.choice(string.ascii_lowercase)
+        characters[place] = chance.choice([letter, "", characters[place] + letter])
+    return " ".join("".join(characters).split())
+
+
+@pytest.mark.parametrize("similarity", [MIN_SIMILARITY, 0.75])
+def test_short_and_much_edited_lines_are_removed_as_by_brute_force(spark, similarity):
+    lines, kinds = [], []
+    for words in (2, 4, 8, 15, 30, 60):
+        for number in range(20):
+            line = prose((words, number), words, ("ka", "or", "жи")[number % 3])
+            lines += [line, mistyped(line, similarity)]
+            kinds += [words] * 2
+    for number in range(20):
+        line, other = prose(("cut", number), 12), prose(("reworded", number), 10)
+        lines += [line, line[int((1 - similarity) * len(line)) :].strip(), other, edited(other, 4)]
+        kinds += ["cut"] * 2 + ["reworded"] * 2
+    pairs = combinations(range(len(lines)), 2)
+    similar = [(a, b) for a, b in pairs if edits.are_similar(lines[a], lines[b], similarity)]
+    expected = {n for n, first in enumerate(classes_of(len(lines), similar)) if n != first}
+
+    result = dedup_lines(documents(spark, enumerate(lines)), similarity)
+    removed = {row.doc_id for row in result.collect() if row.n_removed}
+    assert removed <= expected
+    for kind in set(kinds):
+        own = {n for n in expected if kinds[n] == kind}
+        assert len(own & removed) >= 0.9 * len(own) > 0, kind
+
+
+@pytest.mark.parametrize("group_entries", [400_000, 100], ids=["screened", "crowded"])
+def test_the_gram_search_connects_a_large_group(spark, monkeypatch, group_entries):
+    monkeypatch.setattr(gram_search, "PASS_BYTES", 2**21)
+    banner, others = prose("banner", 40), [prose(number, 20) for number in range(20)]
+    lines = [f"{banner} {number}" for number in range(300)]
+    lines += [*others, *(mistyped(line, 0.95) for line in others)]
+    search = gram_search.GramSearch.for_similarity(MIN_SIMILARITY)
+    sketches = search.sketches(pa.array(lines)).to_pylist()
+    nodes = small_frame(spark, enumerate(sketches), "node long, sketches binary")
+    members, firsts = search.buckets(nodes, group_entries).collect(), {}
+    links = {(firsts.setdefault(bucket, node), node) for bucket, node in members}
+    if group_entries < len(lines):
+        # Crowded groups are passed on unscreened, for the edit distance to decide.
+        links = [(a, b) for a, b in links if edits.are_similar(lines[a], lines[b], MIN_SIMILARITY)]
+    assert classes_of(len(lines), links) == [0] * 300 + [*range(300, 320)] * 2
+
+
 def test_odd_rows(spark):
     notice = "All rights reserved."
     formatted = [(30, f"\n{notice}\n---\n\n---\nALL  RIGHTS “reserved”\r\n"), (31, notice.lower())]

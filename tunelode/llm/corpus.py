@@ -6,7 +6,7 @@ of its text. Rows that agree in both are repeats of one document.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,18 +44,20 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), F.xxhash64(text).alias("variant"), text.alias("text"))
 
 
-def finish_phase(result: DataFrame) -> DataFrame:
-    """``materialize``, and have Spark drop the shuffles that led there at once.
+def finish_phase(
+    result: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """``store`` the result, and have Spark drop the shuffles that led there at once.
 
     They would otherwise stay until a later garbage collection, and add to those of the next phase.
     """
     settings = result.sparkSession.conf
     if settings.get(SHUFFLE_CLEANUP, None) is not None:
-        return materialize(result)
+        return store(result)
     settings.set(SHUFFLE_CLEANUP, "true")
     try:
         # A DataFrame takes the setting when it is made.
-        return materialize(result.select("*"))
+        return store(result.select("*"))
     finally:
         settings.unset(SHUFFLE_CLEANUP)
 

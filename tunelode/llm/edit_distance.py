@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 from itertools import product, repeat
 
@@ -14,12 +13,17 @@ STRIP_CHARACTERS = 2**15
 SKIPS = sorted(product(range(5), repeat=2), key=sum)[1:]
 
 
+def allowed_edits(length: int | np.ndarray, threshold: float) -> float | np.ndarray:
+    """The greatest distance of similar strings, of which the longer has this ``length``."""
+    return ((1 - threshold) * length + 5e-7) // 1
+
+
 def are_similar(left: str, right: str, threshold: float) -> bool:
     """Whether one minus the edit distance, as a share of the longer string, reaches ``threshold``.
 
     The distance counts code points. It is computed only if two bounds on it leave the answer open.
     """
-    allowed = math.floor(round((1 - threshold) * max(len(left), len(right)), 6))
+    allowed = allowed_edits(max(len(left), len(right)), threshold)
     if abs(len(left) - len(right)) > allowed:
         return False
     return cost_by_words(left, right) <= allowed or edit_distance(left, right) <= allowed

@@ -1,9 +1,9 @@
 """Removes lines that repeat, exactly or nearly, anywhere in the corpus.
 
 A line is normalized to its words in lower case without punctuation. Different normalized lines are
-candidates if their SimHash fingerprints share a pigeonhole bucket, and linked if their edit
-similarity reaches the threshold. Of each connected group, the first occurrence stays: the one with
-the least ``doc_id``, and there the earliest.
+candidates if their SimHash fingerprints share a pigeonhole bucket or ``gram_search`` brings them
+together, and linked if their edit similarity reaches the threshold. Of each connected group, the
+first occurrence stays: the one with the least ``doc_id``, and there the earliest.
 
 Lines end at ``\\n``. A line without words, such as a blank one or a rule, always stays. A null text
 is the empty text and has no lines, and a null id comes after all others. Rows that repeat in id and
@@ -13,6 +13,7 @@ text are one document and get the same result. An empty table gives an empty res
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,26 +32,25 @@ from tunelode.llm.batches import (
 from tunelode.llm.corpus import (
     DOCUMENT_KEY,
     IdFilter,
+    finish_phase,
     first_per_key,
     keyed,
     with_notes,
     with_texts,
 )
-from tunelode.llm.edit_distance import are_similar
-from tunelode.llm.simhash import (
-    FINGERPRINT_BYTES,
-    GROUP_ENTRIES,
-    MAX_DIFFERING_BITS,
-    differing_bits,
-    fingerprints,
-    pigeonhole_buckets,
-)
-from tunelode.llm.words import fold_words, hash_sequences, hash_words, join_words
+from tunelode.llm.edit_distance import allowed_edits, are_similar
+from tunelode.llm.gram_search import GramSearch
+from tunelode.llm.simhash import FINGERPRINT_BYTES, GROUP_ENTRIES, fingerprints, pigeonhole_buckets
+from tunelode.llm.words import fold_words, hash_ngrams, hash_sequences, hash_words, join_words
 from tunelode.session import materialize
 
 MIN_SIMILARITY = 0.85
 # Edit distances are costly, so a tile holds about 256 lines on either side.
 BLOCK_BYTES = 2**19
+# The size of the n-grams that rule out a pair ahead of its edit distance, and their largest bitmap.
+BOUND_GRAM, BOUND_BITS = 4, 2**18
+# Sketching passes over four bytes per character many times, so its slices are small.
+SKETCHED_BYTES = 2**17
 
 
 def dedup_lines(
@@ -64,6 +64,10 @@ def dedup_lines(
     The lines that stay are unchanged. The last two parameters bound the size of a task's work.
     """
     limit_batch_bytes(docs.sparkSession)
+    search = GramSearch.for_similarity(min_similarity)
+    texts = keyed(docs).select("text")
+    sketched = texts.mapInArrow(partial(_sketch_lines, search), "hash binary, sketches binary")
+    by_grams = search.buckets(sketched.withColumn("node", F.xxhash64("hash")), group_entries)
     occurrences = materialize(
         keyed(docs)
         .mapInArrow(_digest_lines, "doc_id long, variant long, line int, digest binary")
@@ -72,12 +76,14 @@ def dedup_lines(
     nodes = linking.distinct_nodes(occurrences).withColumn(
         "fingerprint", F.substring("digest", 1, FINGERPRINT_BYTES)
     )
-    members = linking.shared_buckets(pigeonhole_buckets(nodes, group_entries))
+    members = linking.shared_buckets(
+        pigeonhole_buckets(nodes, group_entries).union(_on_nodes(by_grams, nodes))
+    )
     # Most lines have neither a copy nor a candidate, and need no further shuffle.
     near, alone = IdFilter(members, "node").split(nodes)
     related = materialize(near.union(alone.where(F.col("copies") > 1)))
     linked = linking.link_candidates(
-        _with_payloads(linking.candidate_nodes(related, members), docs),
+        finish_phase(_with_payloads(linking.candidate_nodes(related, members), docs)),
         members,
         linking.Measure(_is_close, _spanning_links, min_similarity),
         count_links=False,
@@ -93,6 +99,29 @@ def dedup_lines(
     return _rewrite(with_notes(docs, materialize(removals)))
 
 
+def _sketch_lines(
+    search: GramSearch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each line with words, the hash that ends its digest, and its sketches."""
+    for batch in batch_slices(batches):
+        for lines in text_slices(pc.split_pattern(batch["text"], "\n").flatten(), SKETCHED_BYTES):
+            words = fold_words(lines)
+            if (has_words := np.diff(words.bounds) > 0).any():
+                whole = hash_sequences(hash_words(words), words.bounds)[has_words]
+                joined = join_words(words, np.arange(len(words.starts)), words.bounds)
+                hashes = binary_array(whole, np.arange(len(whole) + 1))
+                sketches = search.sketches(joined.filter(has_words))
+                yield pa.record_batch({"hash": hashes, "sketches": sketches})
+
+
+def _on_nodes(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(bucket, node)`` for members that are known only by the hash of their line."""
+    members = members.withColumnRenamed("node", "key")
+    key = F.xxhash64(F.substring("digest", FINGERPRINT_BYTES + 1, 8)).alias("key")
+    wanted, _ = IdFilter(members, "key").split(nodes.select("node", key))
+    return materialize(members.join(wanted, "key").select("bucket", "node"))
+
+
 def _digest_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each line with words, its fingerprint followed by a hash of the normalized line."""
     for lines in batch_slices(map(_split_lines, batch_slices(batches))):
@@ -122,7 +151,7 @@ def _occurrences_of(nodes: DataFrame, occurrences: DataFrame) -> DataFrame:
 
 
 def _with_payloads(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add each candidate's fingerprint and normalized text, read from its first occurrence."""
+    """Add each candidate's normalized text, read from its first occurrence."""
 
     @F.arrow_udf("binary")
     def normalized(lines: pa.Array) -> pa.Array:
@@ -130,7 +159,7 @@ def _with_payloads(candidates: DataFrame, docs: DataFrame) -> DataFrame:
         joined = [join_words(words, np.arange(len(words.starts)), words.bounds) for words in folded]
         return pa.concat_arrays(joined).cast(pa.binary())
 
-    entry = F.struct("first.line", "node", "copies", "home", "centrality", "fingerprint")
+    entry = F.struct("first.line", "node", "copies", "home", "centrality")
     wanted = candidates.groupBy("first.doc_id", "first.variant").agg(
         F.collect_list(entry).alias("entries")
     )
@@ -142,34 +171,52 @@ def _with_payloads(candidates: DataFrame, docs: DataFrame) -> DataFrame:
             "entries", lambda one: F.struct(one.alias("entry"), lines[one["line"]].alias("text"))
         ),
     )[0]
-    payload = F.concat("entry.fingerprint", normalized("text")).alias("payload")
+    payload = normalized("text").alias("payload")
     return documents.select(F.inline_outer(picked)).select("entry.*", payload)
 
 
 def _is_close(left: bytes, right: bytes, threshold: float) -> bool:
-    return are_similar(*(one[FINGERPRINT_BYTES:].decode() for one in (left, right)), threshold)
+    return are_similar(left.decode(), right.decode(), threshold)
 
 
 def _spanning_links(
     left: Sequence[bytes], right: Sequence[bytes], asked: np.ndarray, threshold: float
 ) -> np.ndarray:
-    """Verify the pairs with close fingerprints, skipping those that are connected already."""
+    """Verify the pairs, skipping those that are connected already or can't be similar.
+
+    An edit changes the length by one at most, and takes at most n of a line's n-grams away.
+    """
     numbers = {payload: number for number, payload in enumerate({*left, *right})}
-    heads = b"".join(payload[:FINGERPRINT_BYTES] for payload in numbers)
-    prints = np.frombuffer(heads, np.uint64).reshape(len(numbers), -1)
+    lines = [payload.decode() for payload in numbers]
+    lengths = np.array([len(line) for line in lines])
+    edits = allowed_edits(lengths, threshold)
+    bits = min(8 * int(lengths.max()), BOUND_BITS)
+    grams = cache(lambda number: _gram_bitmap(lines[number], bits))
     columns = np.array([numbers[payload] for payload in right])
     group, linked = np.arange(len(numbers)), np.zeros_like(asked)
     for row, payload in enumerate(left):
         own = numbers[payload]
-        close = differing_bits(prints[columns], prints[own]) <= MAX_DIFFERING_BITS
-        for column in np.flatnonzero(asked[row] & close & (group[columns] != group[own])):
-            other = group[columns[column]]
-            if other != group[own] and _is_close(payload, right[column], threshold):
+        allowed = np.maximum(edits[columns], edits[own])
+        fits = np.abs(lengths[columns] - lengths[own]) <= allowed
+        for column in np.flatnonzero(asked[row] & fits & (group[columns] != group[own])):
+            other = columns[column]
+            if (
+                group[other] != group[own]
+                and (grams(own) ^ grams(other)).bit_count() <= 2 * BOUND_GRAM * allowed[column]
+                and are_similar(lines[own], lines[other], threshold)
+            ):
                 linked[row, column] = True
-                group[group == other] = group[own]
+                group[group == group[other]] = group[own]
     return linked
 
 
+def _gram_bitmap(line: str, bits: int) -> int:
+    codes = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
+    present = np.zeros(bits, bool)
+    present[hash_ngrams(codes, BOUND_GRAM) % bits] = True
+    return int.from_bytes(np.packbits(present))
+
+
 def _rewrite(noted: DataFrame) -> DataFrame:
     """Only the texts that lose a line are taken apart."""
     split = noted.select(

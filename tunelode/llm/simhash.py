@@ -23,6 +23,7 @@ from tunelode.llm.batches import (
     run_bounds,
     unpack,
 )
+from tunelode.llm.corpus import finish_phase
 from tunelode.llm.words import GOLDEN, Words, mix
 from tunelode.session import materialize
 
@@ -121,7 +122,7 @@ def pigeonhole_buckets(nodes: DataFrame, group_entries: int = GROUP_ENTRIES) ->
     if not crowded.isEmpty():
         unscreened = routed.join(crowded, "group", "left_semi").mapInArrow(pass_on, MEMBER_SCHEMA)
         members = members.union(unscreened)
-    return materialize(members)
+    return finish_phase(members)
 
 
 def _entries(batch: pa.RecordBatch) -> np.ndarray:
