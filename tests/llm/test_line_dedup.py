@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import classes_of, documents, edited, odd_documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffle_bytes_left_by
 from tunelode.llm import edit_distance as edits
 from tunelode.llm import gram_search
 from tunelode.llm.line_dedup import MIN_SIMILARITY, dedup_lines
@@ -178,3 +178,12 @@ def test_odd_rows(spark):
         for i, text in ((i, text or "") for i, text in rows)
     ]
     assert_rows(dedup_lines(documents(spark, rows)), expected)
+
+
+def test_candidate_lines_leave_no_shuffle_files_behind(spark):
+    lines = [prose(number, 60) for number in range(100)]
+    docs = documents(spark, enumerate([*lines, *(edited(line, 9) for line in lines)]))
+    results = []
+    left = shuffle_bytes_left_by(spark, lambda: results.append(dedup_lines(docs)))
+    assert sum(row.n_removed for row in results[0].collect()) == len(lines)
+    assert left < sum(map(len, lines)) / 2

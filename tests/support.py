@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout, suppress
 from io import StringIO
 from pathlib import Path
 
@@ -71,6 +71,32 @@ def file_states(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def shuffle_bytes_left_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that ``action`` writes and doesn't free."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disk.localDirsString()]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (path for folder in folders for path in folder.rglob("shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for path, size in sizes().items() if path not in before)
+
+
+def many_plays(spark: SparkSession) -> DataFrame:
+    """Made-up plays: 300 users with 300 songs each, and 100 with one song of their own."""
+    return spark.range(90_100, numPartitions=2).selectExpr(
+        "md5(string(if(id < 90000, id div 300, id))) AS user_id",
+        "sha1(string(if(id < 90000, id % 300, id))) AS song_id",
+        "1 AS play_count",
+    )
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
