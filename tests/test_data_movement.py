@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_rows, shuffle_bytes_left_by
+from tests.support import assert_rows, many_plays, shuffle_bytes_left_by
 from tunelode.models.factorization import FactorSettings
 from tunelode.models.recommender import Recommender
+from tunelode.operators.pruning import find_active
 from tunelode.operators.ratings import Ratings, build_ratings
 from tunelode.session import small_frame
 
@@ -16,6 +17,12 @@ PAIR = ["user_id", "song_id"]
 PLAYS_SCHEMA = "user_id string, song_id string, play_count int"
 
 
+@pytest.fixture(scope="module")
+def one_shuffle(spark) -> int:
+    """The bytes that it takes to shuffle all plays by user."""
+    return shuffle_bytes_left_by(spark, many_plays(spark).repartition("user_id").toArrow)
+
+
 @pytest.fixture(scope="module")
 def ratings(spark) -> Ratings:
     plays = spark.range(20_000, numPartitions=2).selectExpr(
@@ -39,3 +46,11 @@ def test_factors_are_the_same_however_blocks_form_regions(spark, ratings):
         for sizes in ({}, {"block_ratings": 2500, "region_blocks": 2})
     )
     assert_rows(parted, whole)
+
+
+def test_pruning_shuffles_only_inactive_rows(spark, one_shuffle):
+    plays, kept = many_plays(spark), []
+    active = find_active(plays, cutoffs=(1, 1))
+    moved = shuffle_bytes_left_by(spark, lambda: kept.append(active.keep(plays).toArrow()))
+    assert len(kept[0]) == 90_000
+    assert moved < one_shuffle / 2

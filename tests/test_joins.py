@@ -51,3 +51,14 @@ def test_only_a_side_of_measured_size_is_broadcast(spark, monkeypatch):
 def test_join_types_that_slicing_would_get_wrong_are_refused(spark):
     with pytest.raises(ValueError, match="join type"):
         balanced_join(spark.range(1), spark.range(1), ["id"], "full")
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS], ids=["full", "roomy"])
+@pytest.mark.parametrize("how", JOIN_TYPES)
+def test_a_filtered_join_equals_a_plain_join(spark, monkeypatch, how, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    left = spark.range(2000).selectExpr("nullif(id % 1000, 7) AS key", "id")
+    right = spark.range(400).selectExpr("int(nullif(id % 300 * 5, 10)) AS key", "id AS other")
+    joined = balanced_join(left, right, ["key"], how, few_match=True)
+    assert_rows(joined, left.join(right, "key", how))
