@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, many_plays, shuffle_bytes_left_by
 from tunelode.models.factorization import FactorSettings
 from tunelode.models.recommender import Recommender
-from tunelode.operators.pruning import find_active
+from tunelode.operators.joins import aggregate_pairs
+from tunelode.operators.pruning import find_active, stable_core
 from tunelode.operators.ratings import Ratings, build_ratings
 from tunelode.session import small_frame
 
@@ -54,3 +56,17 @@ def test_pruning_shuffles_only_inactive_rows(spark, one_shuffle):
     moved = shuffle_bytes_left_by(spark, lambda: kept.append(active.keep(plays).toArrow()))
     assert len(kept[0]) == 90_000
     assert moved < one_shuffle / 2
+
+
+def test_pairs_are_summed_with_each_user_in_one_place(spark):
+    hot = spark.range(30_000).selectExpr("'hot'", "string(id % 50)", "2")
+    plays, total = many_plays(spark).union(hot), F.sum("play_count")
+    summed = aggregate_pairs(plays, total).withColumn("task", F.spark_partition_id()).toArrow()
+    assert_rows(summed.drop_columns("task"), plays.groupBy(PAIR).agg(total))
+    assert summed.to_pandas().groupby("user_id").task.nunique().drop("hot").max() == 1
+
+
+def test_the_stable_core_is_read_without_a_shuffle_of_its_rows(spark, one_shuffle):
+    core, kept = stable_core(many_plays(spark)), []
+    assert shuffle_bytes_left_by(spark, lambda: kept.append(core.toArrow())) < one_shuffle / 2
+    assert len(kept[0]) == 90_000
