@@ -12,6 +12,7 @@ from tunelode.operators.joins import aggregate_pairs
 from tunelode.operators.pruning import find_active, stable_core
 from tunelode.operators.ratings import Ratings, build_ratings
 from tunelode.session import small_frame
+from tunelode.sources.commits import LAYERS_FILE, KeyedTable
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -70,3 +71,27 @@ def test_the_stable_core_is_read_without_a_shuffle_of_its_rows(spark, one_shuffl
     core, kept = stable_core(many_plays(spark)), []
     assert shuffle_bytes_left_by(spark, lambda: kept.append(core.toArrow())) < one_shuffle / 2
     assert len(kept[0]) == 90_000
+
+
+def test_unchanged_stored_rows_are_read_without_a_shuffle(spark, tmp_path, one_shuffle):
+    table = KeyedTable(spark, str(tmp_path), PLAYS_SCHEMA, PAIR)
+    table.create(many_plays(spark))
+    user, song, _ = many_plays(spark).first()
+    change = small_frame(spark, [(user, song, 5)], PLAYS_SCHEMA)
+    table.upsert(change, 1)
+
+    def read() -> None:
+        assert_rows(table.read(only_keys=change), change)
+        assert len(table.read().toArrow()) == 90_100
+
+    assert shuffle_bytes_left_by(spark, read) < one_shuffle / 2
+
+
+def test_a_table_that_names_no_bucket_columns_keeps_its_buckets(spark, tmp_path):
+    rows = small_frame(spark, [("user", str(song), 1) for song in range(20)], PLAYS_SCHEMA)
+    KeyedTable(spark, str(tmp_path), PLAYS_SCHEMA, PAIR, buckets=4).create(rows)
+    [manifest] = tmp_path.rglob(LAYERS_FILE)
+    manifest.write_text(manifest.read_text().replace('[4, ["user_id", "song_id"]]', "4"))
+    manifest.with_name(f".{LAYERS_FILE}.crc").unlink(missing_ok=True)
+    reopened = KeyedTable(spark, str(tmp_path), PLAYS_SCHEMA, PAIR, bucket_by=["user_id"])
+    assert_rows(reopened.read(only_keys=rows), rows)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tunelode.operators.joins import balanced_join
 from tunelode.sources.filesystem import create_file, exists, folder_bytes, list_names, read_file
 from tunelode.sources.tables import read_parquet
 
@@ -71,11 +72,19 @@ class Layer(NamedTuple):
     bytes: int
 
 
+class Buckets(NamedTuple):
+    """How many buckets a table has, and the key columns whose hash chooses among them."""
+
+    number: int
+    columns: list[str]
+
+
 class KeyedTable:
     """A partitioned table with one row per key, updated in numbered versions. Keys are never null.
 
     Rows are partitioned by the date ``partition_by``, which a key must never change, or else into
-    ``buckets`` by a hash of the key. That number, by default one per core, is fixed at creation.
+    ``buckets`` by a hash of the key, or of its part ``bucket_by``. Both are fixed at creation, by
+    default with a bucket per core.
 
     An update adds a layer of changed rows to the partitions that it touches, and leaves all others
     alone. A partition with over ``max_layers`` folds its newest ones, down to the first that is
@@ -92,11 +101,13 @@ class KeyedTable:
         partition_by: Column | None = None,
         buckets: int | None = None,
         max_layers: int = 8,
+        bucket_by: Sequence[str] | None = None,
     ) -> None:
         self.schema = schema
         self.keys = list(keys)
         self._partition_by = partition_by
-        self._buckets = buckets or spark.sparkContext.defaultParallelism
+        number = buckets or spark.sparkContext.defaultParallelism
+        self._buckets = Buckets(number, list(bucket_by or keys))
         self._max_layers = max_layers
         self._log = CommitLog(spark, root)
 
@@ -134,11 +145,14 @@ class KeyedTable:
         if only_keys is None:
             bases = self._scan(layers[0] for layers in partitions.values())
             changes = self._scan(layer for layers in partitions.values() for layer in layers[1:])
-            rows = bases.join(changes, self.keys, "left_anti").unionByName(self._newest(changes))
+            unchanged = balanced_join(bases, changes, self.keys, "left_anti", few_match=True)
+            rows = unchanged.unionByName(self._newest(changes))
         else:
             touched = only_keys.select(self._partition(buckets)).distinct().collect()
             layers = [layer for (name,) in touched for layer in partitions.get(f"_part={name}", [])]
-            rows = self._newest(self._scan(layers).join(only_keys, self.keys, "left_semi"))
+            stored = self._scan(layers)
+            wanted = balanced_join(stored, only_keys, self.keys, "left_semi", few_match=True)
+            rows = self._newest(wanted)
         return rows.select(StructType.fromDDL(self.schema).names)
 
     def changes(self, version: int) -> DataFrame:
@@ -154,22 +168,24 @@ class KeyedTable:
         stored = [layer for folder in folders for layer in self._layers_in(folder).values()]
         return [f"{self._log.root}/{layer.folder}" for layer in stored if layer not in live]
 
-    def _state(self) -> tuple[int, dict[str, list[Layer]]]:
-        """The number of buckets, and each partition's layers from the oldest to the newest."""
+    def _state(self) -> tuple[Buckets, dict[str, list[Layer]]]:
+        """The buckets, and each partition's layers from the oldest to the newest."""
         if (version := self.version()) < 0:
             return self._buckets, {}
         stored = read_file(self._log.spark, f"{self._log.path(version)}/{LAYERS_FILE}")
         buckets, partitions = json.loads(stored)
+        # A table that names no bucket columns is hashed by its whole key.
+        buckets = Buckets(buckets, self.keys) if isinstance(buckets, int) else Buckets(*buckets)
         return buckets, {name: [Layer(*one) for one in own] for name, own in partitions.items()}
 
-    def _partition(self, buckets: int) -> Column:
+    def _partition(self, buckets: Buckets) -> Column:
         if self._partition_by is not None:
             return F.unix_date(self._partition_by.cast("date"))
-        return F.pmod(F.hash(*self.keys), F.lit(buckets))
+        return F.pmod(F.hash(*buckets.columns), F.lit(buckets.number))
 
-    def _write(self, rows: DataFrame, folder: str, buckets: int) -> dict[str, Layer]:
+    def _write(self, rows: DataFrame, folder: str, buckets: Buckets) -> dict[str, Layer]:
         parted = rows.withColumn("_part", self._partition(buckets)).hint("rebalance", "_part")
-        parted.write.partitionBy("_part").parquet(folder)
+        parted.sortWithinPartitions("_part", *self.keys).write.partitionBy("_part").parquet(folder)
         return self._layers_in(folder)
 
     def _layers_in(self, folder: str) -> dict[str, Layer]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tunelode.functions.numbers import or_zero
 from tunelode.operators.cleaning import complete_plays
 from tunelode.operators.indexing import index_ids, index_new_ids
-from tunelode.operators.joins import broadcast_if_small
+from tunelode.operators.joins import aggregate_pairs
 from tunelode.operators.play_lines import parse_strictly, valid_plays
 from tunelode.session import materialize, run_concurrently
 from tunelode.sources.commits import CommitLog, KeyedTable
@@ -46,7 +46,10 @@ class PlayTotals:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/totals", TOTALS_SCHEMA, PAIR)
+        # Rows that lie together by user store the user's id only once.
+        self.table = KeyedTable(
+            spark, f"{folder}/totals", TOTALS_SCHEMA, PAIR, bucket_by=["user_id"]
+        )
         # A copy keeps its `received_at`, so a delivery is compared only with its own days.
         self.journal = KeyedTable(
             spark, f"{folder}/journal", LINES_SCHEMA, ["line_id"], partition_by=F.col("received_at")
@@ -55,12 +58,9 @@ class PlayTotals:
 
     def create(self, plays: DataFrame) -> None:
         """Start from the complete rows of ``plays``, unless the totals exist."""
-        totals = (
-            complete_plays(plays)
-            .groupBy(PAIR)
-            .agg(F.sum("play_count").alias("play_count"), F.lit(UNCHANGED).alias("merge_action"))
-        )
-        self.table.create(totals)
+        if self.table.version() < 0:
+            totals = aggregate_pairs(complete_plays(plays), F.sum("play_count").alias("play_count"))
+            self.table.create(totals.withColumn("merge_action", F.lit(UNCHANGED)))
 
     def apply(self, delivery: DataFrame) -> None:
         """Add the valid lines that no earlier delivery had, and quarantine the invalid ones."""
@@ -95,7 +95,7 @@ class PlayTotals:
                 lambda: self.quarantine.commit(number, invalid.write.parquet),
             ],
         )
-        stored = self.table.read(only_keys=broadcast_if_small(additions.select(PAIR)))
+        stored = self.table.read(only_keys=additions.select(PAIR))
         was_in_plays = F.col("merge_action") != INSERTED
         merged = additions.join(stored, PAIR, "left").select(
             *PAIR,
