@@ -9,6 +9,7 @@ from tests.support import assert_rows, many_plays, shuffle_bytes_left_by
 from tunelode.models.factorization import FactorSettings
 from tunelode.models.recommender import Recommender
 from tunelode.operators.joins import aggregate_pairs
+from tunelode.operators.popularity import song_exposure
 from tunelode.operators.pruning import find_active, stable_core
 from tunelode.operators.ratings import Ratings, build_ratings
 from tunelode.session import small_frame
@@ -73,6 +74,17 @@ def test_the_stable_core_is_read_without_a_shuffle_of_its_rows(spark, one_shuffl
     assert len(kept[0]) == 90_000
 
 
+def test_exposure_shuffles_only_recommended_plays(spark, one_shuffle):
+    plays = many_plays(spark)
+    user, song, _ = plays.first()
+    offers = small_frame(spark, [(user, song, 3)], "user_id string, song_id string, rank int")
+
+    def compare() -> None:
+        assert_rows(song_exposure(offers, plays), [(song, 1, 3, 1, 300)])
+
+    assert shuffle_bytes_left_by(spark, compare) < one_shuffle / 2
+
+
 def test_unchanged_stored_rows_are_read_without_a_shuffle(spark, tmp_path, one_shuffle):
     table = KeyedTable(spark, str(tmp_path), PLAYS_SCHEMA, PAIR)
     table.create(many_plays(spark))
