@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, many_plays, shuffle_bytes_left_by
+from tests.support import assert_rows, many_plays, plan_of, shuffle_bytes_left_by
 from tunelode.models.factorization import FactorSettings
 from tunelode.models.recommender import Recommender
 from tunelode.operators.joins import aggregate_pairs
@@ -52,6 +52,11 @@ def test_factors_are_the_same_however_blocks_form_regions(spark, ratings):
     assert_rows(parted, whole)
 
 
+def test_played_songs_are_listed_without_a_join(ratings):
+    assert "Join" not in plan_of(ratings.plays)
+    assert_rows(ratings.plays, ratings.rows.select(*PAIR, "play_count"))
+
+
 def test_pruning_shuffles_only_inactive_rows(spark, one_shuffle):
     plays, kept = many_plays(spark), []
     active = find_active(plays, cutoffs=(1, 1))
