@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 import pytest
+from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, many_plays, plan_of, shuffle_bytes_left_by
+from tunelode.functions.least_squares import SolvedBlock
 from tunelode.models.factorization import FactorSettings
 from tunelode.models.recommender import Recommender
 from tunelode.operators.joins import aggregate_pairs
@@ -52,6 +57,28 @@ def test_factors_are_the_same_however_blocks_form_regions(spark, ratings):
     assert_rows(parted, whole)
 
 
+def test_a_block_is_solved_in_less_memory_than_its_ratings_take():
+    chance = np.random.default_rng(0)
+    known, count = chance.normal(size=(100, 10)), 1_000_000
+    layout = {
+        "ids": np.arange(2),
+        "is_split": np.zeros(2, bool),
+        "starts": np.array([0, 5]),
+        "ratings": chance.random(count),
+        "partners": chance.integers(0, 100, count),
+        "readers": np.zeros(2, int),
+        "read_ids": np.arange(2),
+    }
+    tracemalloc.start()
+    [message] = SolvedBlock(0, layout, known, 0.1).to_readers()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < layout["ratings"].nbytes
+    rows, rated = known[layout["partners"][5:]], layout["ratings"][5:]
+    solution = np.linalg.solve(rows.T @ rows + 0.1 * len(rows) * np.eye(10), rows.T @ rated)
+    assert_allclose(np.frombuffer(message["factors"][0].as_py())[10:], solution)
+
+
 def test_played_songs_are_listed_without_a_join(ratings):
     assert "Join" not in plan_of(ratings.plays)
     assert_rows(ratings.plays, ratings.rows.select(*PAIR, "play_count"))
