@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import string
+import tracemalloc
 from collections import defaultdict
 from itertools import combinations
 
@@ -187,3 +188,17 @@ def test_candidate_lines_leave_no_shuffle_files_behind(spark):
     left = shuffle_bytes_left_by(spark, lambda: results.append(dedup_lines(docs)))
     assert sum(row.n_removed for row in results[0].collect()) == len(lines)
     assert left < sum(map(len, lines)) / 2
+
+
+def test_pairs_are_screened_without_copying_all_their_samples():
+    search = gram_search.GramSearch.for_similarity(MIN_SIMILARITY)
+    entries = np.zeros(2000, search.entry())
+    entries["length"], entries["equal"] = 100, 12
+    entries["samples"] = np.random.default_rng(0).integers(0, 256, (1000, 64)).repeat(2, axis=0)
+    pairs, rows = gram_search._Pairs(entries, MIN_SIMILARITY), np.arange(2000, dtype=np.uint64)
+    tracemalloc.start()
+    pairs.connect(rows // 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (pairs.roots == rows - rows % 2).all()
+    assert peak < gram_search.SAMPLES * len(rows) * 99 / 2
