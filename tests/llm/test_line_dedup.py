@@ -15,9 +15,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import classes_of, documents, edited, odd_documents, prose
-from tests.support import assert_rows, shuffle_bytes_left_by
+from tests.support import assert_rows, session_settings, shuffle_bytes_left_by
 from tunelode.llm import edit_distance as edits
-from tunelode.llm import gram_search
+from tunelode.llm import gram_search, line_dedup
+from tunelode.llm.batches import bounds_of
+from tunelode.llm.corpus import SHUFFLE_CLEANUP
 from tunelode.llm.line_dedup import MIN_SIMILARITY, dedup_lines
 from tunelode.llm.simhash import (
     MAX_DIFFERING_BITS,
@@ -202,3 +204,58 @@ def test_pairs_are_screened_without_copying_all_their_samples():
     tracemalloc.stop()
     assert (pairs.roots == rows - rows % 2).all()
     assert peak < gram_search.SAMPLES * len(rows) * 99 / 2
+
+
+def test_the_gram_search_shuffles_under_three_kilobytes_per_long_line(spark):
+    lines = [prose(number, 80) for number in range(2000)]
+    search = gram_search.GramSearch.for_similarity(MIN_SIMILARITY)
+    sketches = search.sketches(pa.array(lines)).to_pylist()
+    nodes = small_frame(spark, enumerate(sketches), "node long, sketches binary")
+    with session_settings(spark, {SHUFFLE_CLEANUP: "false"}):
+        shuffled = shuffle_bytes_left_by(spark, lambda: search.buckets(nodes))
+    assert 0 < shuffled < 3000 * len(lines)
+
+
+def test_blocks_are_the_least_different_grams_even_of_repetitive_lines():
+    chance = np.random.default_rng(1)
+    pools = [chance.integers(0, 2**32, size, np.uint32) for size in (1, 5, 30, 5000)]
+    lines = [chance.choice(pool, size) for pool in pools for size in (3, 100, 20_000)]
+    bounds = bounds_of([len(line) for line in lines])
+    least = gram_search._least_distinct(np.concatenate(lines), bounds, 24).tolist()
+    for line, blocks in zip(lines, least, strict=True):
+        expected = np.unique(line)[:24].tolist()
+        assert blocks[: len(expected)] == expected
+        assert len(set(blocks)) == 24
+
+
+def test_unrelated_lines_are_ruled_out_without_their_edit_distance(monkeypatch):
+    monkeypatch.setattr(edits, "edit_distance", lambda *_: pytest.fail("a distance was computed"))
+    lines = ["".join(random.Random(n).choices(string.ascii_lowercase, k=300)) for n in range(10)]
+    for left, right in combinations(lines, 2):
+        assert not line_dedup._is_close(left.encode(), right.encode(), MIN_SIMILARITY)
+
+
+@pytest.mark.parametrize("length", [1, 3, 4, 7, 20, 100, 1000])
+def test_the_gram_bound_keeps_lines_whose_every_edit_breaks_new_grams(length):
+    line = "".join(chr(0x1F300 + place) for place in range(length))
+    allowed = int(edits.allowed_edits(length, MIN_SIMILARITY))
+    for changed in (allowed, allowed + 1):
+        places = range(min(3, length - 1), length, 4)[:changed]
+        other = "".join("x" if place in places else one for place, one in enumerate(line))
+        is_close = line_dedup._is_close(line.encode(), other.encode(), MIN_SIMILARITY)
+        assert is_close == (len(places) <= allowed)
+
+
+def test_long_lines_with_the_same_grams_elsewhere_need_no_edit_distance(monkeypatch):
+    monkeypatch.setattr(edits, "edit_distance", lambda *_: pytest.fail("a distance was computed"))
+    lines = [bytes(random.Random(n).choices(b"abcdefgh", k=3000)) for n in range(6)]
+    asked = np.ones((3, 3), bool)
+    assert not line_dedup._spanning_links(lines[:3], lines[3:], asked, MIN_SIMILARITY).any()
+
+
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.tuples(*[st.text("abc é", max_size=size) for size in (12, 3, 3)]), max_size=8))
+def test_the_gram_bound_never_exceeds_the_edit_distance(pieces):
+    left, right = ("".join(piece[0] + piece[side] for piece in pieces) for side in (1, 2))
+    similarity = 1 - edits.edit_distance(left, right) / max(len(left), len(right), 1)
+    assert line_dedup._share_enough_grams(left, right, similarity)
